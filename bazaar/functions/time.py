@@ -30,7 +30,7 @@ def strip_timezone(col: Column | str) -> Column:
 def parse_day(col: Column | str) -> Column:
     """``yyyy-MM-dd`` text (surrounding spaces allowed) as a date, else null."""
     s = strip(_c(col))
-    return F.when(s.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(s, F.lit("yyyy-MM-dd")))
+    return F.when(s.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(s, "yyyy-MM-dd"))
 
 
 def truncate_to_seconds(col: Column | str) -> Column:
