@@ -290,3 +290,37 @@ def fraud_share_by_source_job(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_daily_devices_job(spark: SparkSession, base: str) -> DataFrame:
     return approx_daily_devices(_Inputs(spark, base).events)
+
+
+# --------------------------------------------------------------------------- one daily load
+
+STORE_STATE_COLUMNS = STORE_COLUMNS + ["match_id"]
+
+
+def daily_load(clean: DataFrame, store: DataFrame, day_rows: DataFrame, day: dt.date,
+               retention: int = config.FRAUD_RETENTION_DAYS) -> tuple[DataFrame, DataFrame]:
+    """Apply one received day to (clean table, fraud store), step by step.
+
+    ``day_rows`` are the attribution rows received on ``day``; ``store`` has
+    ``STORE_STATE_COLUMNS``.  This is the incremental form of
+    ``clean_conversions`` / ``fraud_store`` used by the streaming job.
+    """
+    from bazaar.operators.maintenance import upsert
+
+    routes = routed_reports(day_rows)
+    routed = routed_rows(day_rows, routes)
+    events = activation_events(routed)
+    fraud = fraud_rows(routed)
+    flagged = store.select("match_id").unionByName(fraud.select("match_id")) \
+        .where(F.col("match_id").isNotNull()).distinct().withColumnRenamed("match_id", "device_id")
+    batch = events.join(flagged, "device_id", "left_anti")
+    batch = batch.groupBy("device_id", "date").agg(
+        F.max(F.struct("row_no", *CLEAN_COLUMNS[2:])).alias("r")) \
+        .select("device_id", "date", *[F.col(f"r.{c}").alias(c) for c in CLEAN_COLUMNS[2:]])
+    merged = upsert(clean.select(*CLEAN_COLUMNS), batch, ["device_id", "date"])
+    purged = merged.join(flagged, "device_id", "left_anti")
+    cutoff = F.lit(day).cast("timestamp_ntz") - F.expr(f"INTERVAL {retention} DAYS")
+    new_store = store.select(*STORE_STATE_COLUMNS).unionByName(fraud.select(*STORE_STATE_COLUMNS)) \
+        .where(F.col("install_time").isNull() | (F.col("install_time") >= cutoff))
+    still = new_store.select(F.col("match_id").alias("device_id")).where(F.col("device_id").isNotNull()).distinct()
+    return purged.join(still, "device_id", "left_anti"), new_store
