@@ -24,6 +24,9 @@ from bazaar.sources.tables import read_table
 TIKTOK_KEY = ["campaign_id", "ad_type", "stat_day"]
 TIKTOK_COLUMNS = ["id", "advertiser_id", "campaign_id", "campaign_name", "ad_type", "stat_day",
                   "impressions", "clicks", "spend", "conversion", "result", "currency", "source"]
+TIKTOK_COLUMNS_DDL = ("id bigint, advertiser_id string, campaign_id string, campaign_name string, ad_type string, "
+                      "stat_day date, impressions double, clicks double, spend double, conversion double, "
+                      "result double, currency string, source string")
 TIKTOK_ID_ORDER = ["stat_day", "campaign_id", "ad_type"]
 AMAZON_COLUMNS = ["date", "asin", "advertised_sku", "campaign_id", "campaign_name", "impressions", "clicks",
                   "spend", "purchases30d", "sales30d", "cost_per_click", "source"]

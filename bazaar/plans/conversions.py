@@ -295,6 +295,10 @@ def approx_daily_devices_job(spark: SparkSession, base: str) -> DataFrame:
 # --------------------------------------------------------------------------- one daily load
 
 STORE_STATE_COLUMNS = STORE_COLUMNS + ["match_id"]
+CLEAN_DDL = ("device_id string, date date, event_time timestamp_ntz, install_time timestamp_ntz, "
+             "media_source string, campaign_id string, country_code string, app_id string")
+STORE_STATE_DDL = ("device_id string, install_time timestamp_ntz, blocked_reason string, blocked_sub_reason string, "
+                   "media_source string, received_date date, match_id string")
 
 
 def daily_load(clean: DataFrame, store: DataFrame, day_rows: DataFrame, day: dt.date,

@@ -14,14 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.plans.conversions import CLEAN_COLUMNS, STORE_COLUMNS, STORE_STATE_COLUMNS, daily_load
+from bazaar.plans.conversions import (CLEAN_COLUMNS, CLEAN_DDL, STORE_COLUMNS, STORE_STATE_COLUMNS,
+                                      STORE_STATE_DDL, daily_load)
 from bazaar.sources.tables import table_path
 from bazaar.streaming.state import VersionedTable, file_stream, stream_root
 
-CLEAN_SCHEMA = ("device_id string, date date, event_time timestamp_ntz, install_time timestamp_ntz, "
-                "media_source string, campaign_id string, country_code string, app_id string")
-STORE_SCHEMA = ("device_id string, install_time timestamp_ntz, blocked_reason string, blocked_sub_reason string, "
-                "media_source string, received_date date, match_id string")
+CLEAN_SCHEMA = CLEAN_DDL
+STORE_SCHEMA = STORE_STATE_DDL
 
 
 def _apply_days(clean_t: VersionedTable, store_t: VersionedTable, clean: DataFrame, store: DataFrame,
