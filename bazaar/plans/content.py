@@ -30,6 +30,21 @@ RATING_COLUMNS = ["sku", "rating", "group_key", "group_name", "group_rating", "c
                   "description", "fulfilled"]
 
 
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+WATCHLIST_SKUS_SQL = """
+SELECT DISTINCT CAST(trim(cells[3]) AS BIGINT) AS sku
+FROM sheet_rows
+WHERE sheet = 'watchlist' AND row_no > 0 AND regexp_full_match(trim(cells[3]), '[+-]?[0-9]+')
+"""
+
+RATING_REQUEST_BATCHES_SQL = """
+WITH s AS (SELECT DISTINCT legal_entity, fbo_sku FROM product_catalog WHERE fbo_sku IS NOT NULL AND fbo_sku <> 0),
+n AS (SELECT *, CAST(row_number() OVER (PARTITION BY legal_entity ORDER BY fbo_sku) // 100 AS INTEGER) AS batch FROM s)
+SELECT legal_entity, batch, COUNT(*) AS sku_count,
+       string_agg(chr(39) || CAST(fbo_sku AS VARCHAR) || chr(39), ',' ORDER BY fbo_sku) AS sku_list
+FROM n GROUP BY 1, 2
+"""
+
 # --------------------------------------------------------------------------- Ozon rating
 
 def latest_rating_rows(pages: DataFrame) -> DataFrame:

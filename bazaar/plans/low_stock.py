@@ -41,6 +41,13 @@ WB_ONLY = ("wb_price", "wb_margin")
 OZON_ONLY = ("ozon_price", "ozon_margin")
 
 
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+MANAGER_EMAILS_SQL = """
+WITH s AS (SELECT DISTINCT split_part(manager, ' ', 1) AS last_name FROM product_catalog WHERE manager IS NOT NULL),
+c AS (SELECT DISTINCT trim(last_name) AS last_name, email FROM manager_contacts)
+SELECT DISTINCT s.last_name, c.email FROM s LEFT JOIN c USING (last_name)
+"""
+
 def latest_order_day(order_lines: DataFrame) -> DataFrame:
     """One-row frame with the latest order date of the whole table."""
     return order_lines.agg(F.max(F.to_date("order_ts")).alias("__latest"))

@@ -28,6 +28,58 @@ CLEAN_COLUMNS = ["line_id", "operation", "order_ts", "article", "barcode", "bran
                  "block", "mp_sku", "warehouse", "qty"]
 
 
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+_LINES_WITH_SKU_SQL = """
+WITH lines AS (SELECT DISTINCT ON (line_id) * FROM order_lines),
+sku AS (
+  SELECT *, CASE WHEN marketplace = 'WB' THEN trim(wb_sku) WHEN marketplace = 'OZON' THEN trim(ozon_sku) END AS sku_text
+  FROM lines)
+SELECT *, CASE WHEN regexp_full_match(sku_text, '[+-]?[0-9]+') AND CAST(sku_text AS BIGINT) <> 0
+               THEN CAST(sku_text AS BIGINT) END AS mp_sku
+FROM sku
+"""
+
+SALES_VELOCITY_SQL = """
+WITH l AS (""" + _LINES_WITH_SKU_SQL + """)
+SELECT marketplace, mp_sku, COALESCE(SUM(qty), 0) AS qty_sum,
+       CAST((COALESCE(SUM(qty), 0) * 20 + 3) // 6 AS DECIMAL(12, 0)) / 10 AS velocity
+FROM l WHERE mp_sku IS NOT NULL AND CAST(order_ts AS DATE) >= DATE '2026-08-28'
+GROUP BY 1, 2
+"""
+
+DAILY_SKU_ORDERS_SQL = """
+WITH l AS (""" + _LINES_WITH_SKU_SQL + """)
+SELECT marketplace, mp_sku, CAST(order_ts AS DATE) AS order_date, COUNT(*) AS lines, SUM(qty) AS qty
+FROM l
+WHERE operation = 'Заказ' AND article IS NOT NULL AND trim(article) <> '' AND mp_sku IS NOT NULL
+  AND qty IS NOT NULL AND qty > 0
+GROUP BY 1, 2, 3
+"""
+
+TOP_ARTICLES_BY_QTY_SQL = """
+WITH t AS (
+  SELECT marketplace, article, SUM(COALESCE(qty, 0)) AS qty
+  FROM (SELECT DISTINCT ON (line_id) * FROM order_lines)
+  WHERE operation = 'Заказ' AND article IS NOT NULL
+    AND CAST(order_ts AS DATE) BETWEEN DATE '2026-08-25' AND DATE '2026-08-31'
+  GROUP BY 1, 2)
+SELECT marketplace, CAST(rank AS INTEGER) AS rank, article, qty FROM (
+  SELECT *, row_number() OVER (PARTITION BY marketplace ORDER BY qty DESC, article) AS rank FROM t)
+WHERE rank <= 10
+"""
+
+SALES_TREND_SQL = """
+WITH d AS (
+  SELECT article, CAST(order_ts AS DATE) AS order_date, SUM(COALESCE(qty, 0)) AS qty
+  FROM (SELECT DISTINCT ON (line_id) * FROM order_lines)
+  WHERE operation = 'Заказ' AND article IS NOT NULL GROUP BY 1, 2)
+SELECT article, order_date, qty,
+  CASE WHEN lag(qty) OVER w IS NULL THEN 'Нейтрально'
+       WHEN qty > lag(qty) OVER w THEN 'Рост'
+       WHEN qty < lag(qty) OVER w THEN 'Падение' ELSE 'Нейтрально' END AS trend
+FROM d WINDOW w AS (PARTITION BY article ORDER BY order_date)
+"""
+
 def marketplace_sku(wb_sku: Column | str = "wb_sku", ozon_sku: Column | str = "ozon_sku",
                     marketplace: Column | str = "marketplace") -> Column:
     """The marketplace's own sku text read as a whole number; 0 or junk is null."""

@@ -24,6 +24,18 @@ LAST_MILE_MIN = Decimal("20")
 LAST_MILE_MAX = Decimal("500")
 
 
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+WB_EFFECTIVE_PRICE_SQL = """
+SELECT mp_sku AS wb_sku, price, discount, actual_ts,
+       CAST(price - price * discount / 100 AS DECIMAL(20, 6)) AS effective_price
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY mp_sku ORDER BY actual_ts DESC, price DESC) AS rn
+  FROM price_snapshots
+  WHERE marketplace = 'WB' AND mp_sku IS NOT NULL AND price IS NOT NULL AND price <> 0
+    AND CAST(actual_ts AS DATE) >= DATE '2026-08-28')
+WHERE rn = 1
+"""
+
 def wb_effective_price(prices: DataFrame, as_of: dt.date = config.AS_OF, days: int = 3) -> DataFrame:
     """Latest recent WB price per card with the seller discount applied."""
     since = days_before(as_of, days)

@@ -25,6 +25,14 @@ REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
 }
 
 
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+SHEET_RECORDS_SQL = """
+WITH h AS (SELECT sheet, cells AS header FROM sheet_rows WHERE row_no = 0),
+r AS (SELECT s.sheet, s.row_no, s.cells, h.header FROM sheet_rows s JOIN h USING (sheet) WHERE s.row_no > 0)
+SELECT sheet, row_no, CAST(i - 1 AS INTEGER) AS pos, header[i] AS column_name, COALESCE(cells[i], '') AS value
+FROM r, range(1, len(header) + 1) t(i)
+"""
+
 def headers(sheet_rows: DataFrame) -> DataFrame:
     """One header (cells of row 0) per sheet."""
     return sheet_rows.where(F.col("row_no") == 0) \
