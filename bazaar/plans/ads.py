@@ -114,8 +114,7 @@ def amazon_restated_rows(records: DataFrame) -> DataFrame:
     """(date, asin) delivered more than once whose numbers changed."""
     order = F.struct("fetched_at", "page_id", "pos")
     vals = F.struct(*[F.col(c) for c in AMAZON_MEASURES])
-    rec = records.where(F.col("asin").isNotNull() & F.col("date").isNotNull())
-    agg = rec.groupBy("date", "asin").agg(
+    agg = records.groupBy("date", "asin").agg(
         F.countDistinct("page_id").alias("deliveries"),
         F.min(F.struct(order.alias("o"), vals.alias("v"))).alias("first"),
         F.max(F.struct(order.alias("o"), vals.alias("v"))).alias("last"))

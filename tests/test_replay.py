@@ -197,6 +197,7 @@ def test_late_flag_purges_loaded_row(spark):
 def replay_conversions_in_python(events, fraud, days, retention=10):
     """The daily load, literally, over collected rows."""
     clean, store = {}, []
+    loaded_on, removed_on = {}, {}
     for day in days:
         todays_fraud = [f for f in fraud if f.received_date == day]
         flagged = {f.match_id for f in store + todays_fraud if f.match_id is not None}
@@ -205,13 +206,17 @@ def replay_conversions_in_python(events, fraud, days, retention=10):
             if e.device_id not in flagged:
                 batch[(e.device_id, e.date)] = e
         clean.update(batch)
+        for k in batch:
+            loaded_on.setdefault(k, day)
+        removed_on.update({k: day for k in clean if k[0] in flagged})
         clean = {k: v for k, v in clean.items() if k[0] not in flagged}
         cutoff = dt.datetime.combine(day, dt.time()) - dt.timedelta(days=retention)
         store = [f for f in store + todays_fraud if f.install_time is None or f.install_time >= cutoff]
         still = {f.match_id for f in store if f.match_id is not None}
         clean = {k: v for k, v in clean.items() if k[0] not in still}
+    removed = {(k[0], k[1], loaded_on[k], removed_on[k]) for k in removed_on if k not in clean}
     return ({(k[0], k[1]) + tuple(v[c] for c in conversions.CLEAN_COLUMNS[2:]) for k, v in clean.items()},
-            sorted((tuple(f[c] for c in conversions.STORE_COLUMNS) for f in store), key=repr))
+            sorted((tuple(f[c] for c in conversions.STORE_COLUMNS) for f in store), key=repr), removed)
 
 
 def test_clean_conversions_closed_form_matches_daily_loads(spark, data_dir):
@@ -222,8 +227,9 @@ def test_clean_conversions_closed_form_matches_daily_loads(spark, data_dir):
         events = conversions.activation_events(routed).collect()
         fraud = conversions.fraud_rows(routed).collect()
         days = sorted({r.received_date for r in routes.collect()})
-        clean, store, _ = closed_conversions(df)
-        want_clean, want_store = replay_conversions_in_python(events, fraud, days)
+        clean, store, removed = closed_conversions(df)
+        want_clean, want_store, want_removed = replay_conversions_in_python(events, fraud, days)
         assert set(rows(clean)) == want_clean, sf
         assert rows(store) == want_store, sf
+        assert set(rows(removed)) == want_removed, sf
 
