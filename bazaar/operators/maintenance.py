@@ -95,7 +95,7 @@ def assign_ids(target: DataFrame, batch: DataFrame, order_by: Sequence[Column |
     running sum of bucket sizes (one row per bucket) shifts the ranks.
     """
     orders = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    start = target.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("__start"))
+    start = target.select(F.coalesce(F.max(id_col), F.lit(0))).scalar()
     bucket = orders[0]
     staged = batch.withColumn("__bucket", bucket)
     ranked = staged.withColumn(
@@ -106,9 +106,7 @@ def assign_ids(target: DataFrame, batch: DataFrame, order_by: Sequence[Column |
         F.coalesce(F.sum("count").over(Window.orderBy(F.col("__bucket").asc_nulls_first())
                                        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     numbered = ranked.join(offsets.select("__bucket", "__offset"), ["__bucket"], "left") \
-        .withColumn("__one", F.lit(1)) \
-        .join(F.broadcast(start.withColumn("__one", F.lit(1))), "__one") \
-        .withColumn(id_col, (F.col("__start") + F.col("__offset") + F.col("__rank")).cast("bigint"))
+        .withColumn(id_col, (start + F.col("__offset") + F.col("__rank")).cast("bigint"))
     cols = [id_col] + [c for c in batch.columns if c != id_col]
     return numbered.select(*cols)
 

@@ -129,12 +129,12 @@ def _last_run_on_or_before(calendar: DataFrame) -> DataFrame:
 
 def flag_spans(fraud: DataFrame, calendar: DataFrame, retention: int = config.FRAUD_RETENTION_DAYS) -> DataFrame:
     """Per fraud row with an id: the runs [R, E] at which it flags its device."""
-    bounds = calendar.agg(F.min("run").alias("first_run"), F.max("run").alias("last_run")) \
-        .withColumn("__one", F.lit(1))
+    first_run = calendar.select(F.min("run")).scalar()
+    last_run = calendar.select(F.max("run")).scalar()
     lookup = _last_run_on_or_before(calendar)
     fr = fraud.where(F.col("match_id").isNotNull()) \
         .withColumn("x", F.to_date(F.col("install_time") + F.expr(f"INTERVAL {retention} DAYS"))) \
-        .withColumn("__one", F.lit(1)).join(F.broadcast(bounds), "__one") \
+        .withColumn("first_run", first_run).withColumn("last_run", last_run) \
         .withColumn("x_in", F.least("x", "last_run")) \
         .join(F.broadcast(lookup), F.col("x_in") == F.col("day"), "left")
     # Beyond the last run a flag stays in the store for good.
@@ -205,10 +205,9 @@ def late_flag_removals(events: DataFrame, fraud: DataFrame, routes: DataFrame,
 
 def fraud_store(fraud: DataFrame, routes: DataFrame, retention: int = config.FRAUD_RETENTION_DAYS) -> DataFrame:
     """Store rows left after the last run's expiry, repeats included."""
-    last = routes.agg(F.max("received_date").alias("__last")).withColumn("__one", F.lit(1))
-    cutoff = F.col("__last").cast("timestamp_ntz") - F.expr(f"INTERVAL {retention} DAYS")
-    kept = fraud.withColumn("__one", F.lit(1)).join(F.broadcast(last), "__one") \
-        .where(F.col("install_time").isNull() | (F.col("install_time") >= cutoff))
+    last = routes.select(F.max("received_date")).scalar()
+    cutoff = last.cast("timestamp_ntz") - F.expr(f"INTERVAL {retention} DAYS")
+    kept = fraud.where(F.col("install_time").isNull() | (F.col("install_time") >= cutoff))
     return kept.select(*STORE_COLUMNS)
 
 

@@ -58,10 +58,11 @@ def low_stock_alerts(order_lines: DataFrame, stock_levels: DataFrame, shipments:
                      blocks: Sequence[str] = config.LOW_STOCK_BLOCKS,
                      threshold: int = config.LOW_STOCK_THRESHOLD) -> DataFrame:
     """Alert rows: recent orders whose stock covers under ``threshold`` days."""
-    latest = latest_order_day(order_lines).withColumn("__one", F.lit(1))
+    # The window is anchored on the whole table's latest order date: a scalar
+    # subquery evaluated once.
+    latest = latest_order_day(order_lines).scalar()
     recent = order_lines.where((F.col("operation") == ORDER) & F.col("block").isin(*blocks)) \
-        .withColumn("__one", F.lit(1)).join(F.broadcast(latest), "__one") \
-        .where(F.to_date("order_ts") >= F.date_sub("__latest", 3)) \
+        .where(F.to_date("order_ts") >= F.date_sub(latest, 3)) \
         .withColumn("mp_sku", marketplace_sku())
     # Copies of a line share every column, so the earliest order per product
     # key needs no de-duplication; this is a partial (map-side) aggregate.

@@ -59,6 +59,59 @@ def routed_rows(rows: DataFrame, routes: DataFrame) -> DataFrame:
     return distinct_rows(rows).join(routes.select(*FILE_KEY, "received_date", "stem"), FILE_KEY, "inner")
 
 
+# --------------------------------------------------------------------------- mailbox
+
+ATTACHMENT_SCHEMA = ("message_id string, received_at timestamp_ntz, file_name string, attachment_id string, "
+                     "content binary")
+
+
+def select_messages(mail: DataFrame, day, ts: str = "received_at") -> DataFrame:
+    """Messages received in ``[day, day + 1)``; every one of them, no page cap."""
+    start = F.lit(day).cast("timestamp_ntz")
+    return mail.where((F.col(ts) >= start) & (F.col(ts) < start + F.expr("INTERVAL 1 DAY")))
+
+
+def extract_attachments(mail: DataFrame, name_filter: str = r"(?i)\.(csv|zip)$") -> DataFrame:
+    """Named parts with an attachment, at any depth of each message's part tree.
+
+    ``mail``: message_id, received_at, payload (JSON text of the message
+    payload: ``{filename, body: {attachmentId, data}, parts: [...]}``).  The
+    tree is recursive, so it is walked in Python per message
+    (``mapInPandas``); bodies are URL-safe base64 and decoded to bytes.
+    """
+    import re
+
+    pattern = re.compile(name_filter)
+    return mail.select("message_id", "received_at", "payload") \
+        .mapInPandas(lambda it: _walk_messages(it, pattern), ATTACHMENT_SCHEMA)
+
+
+def _walk_messages(batches, pattern):
+    import base64
+    import json
+
+    for pdf in batches:
+        out = []
+        for message_id, received_at, payload in pdf.itertuples(index=False):
+            try:
+                root = json.loads(payload) if payload else {}
+            except ValueError:
+                continue
+            stack = [root]
+            while stack:
+                part = stack.pop()
+                if not isinstance(part, dict):
+                    continue
+                name = part.get("filename") or ""
+                body = part.get("body") or {}
+                if name and body.get("attachmentId") and pattern.search(name):
+                    data = body.get("data")
+                    content = base64.urlsafe_b64decode(data + "=" * (-len(data) % 4)) if data else None
+                    out.append((message_id, received_at, name, body.get("attachmentId"), content))
+                stack.extend(reversed(part.get("parts") or []))
+        yield pd.DataFrame(out, columns=["message_id", "received_at", "file_name", "attachment_id", "content"])
+
+
 # --------------------------------------------------------------------------- raw attachments
 
 UNPACKED_SCHEMA = ("message_id string, received_at timestamp_ntz, file_name string, member string, "
