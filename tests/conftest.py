@@ -24,8 +24,3 @@ def data_dir():
 def tmp_dir():
     return tempfile.mkdtemp(prefix="bazaar-test-", dir="/tmp")
 
-
-def rows(df, order=None):
-    """Collect as sorted tuples for order-insensitive comparison."""
-    cols = order or df.columns
-    return sorted((tuple(r) for r in df.select(*cols).collect()), key=repr)

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from bazaar.operators.maintenance import (append_with_retention, assign_ids, key_violations, replace_by_key,
                                           replace_by_key_sets, replace_in_window, upsert)
-from conftest import rows
+from helpers import rows
 
 TARGET = [("a", 1), ("a", 2), ("b", 1), ("b", 2), ("c", 1)]
 BATCH = [("a", 1), ("b", 2)]

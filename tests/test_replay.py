@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bazaar.plans import ads, content, conversions
 from bazaar.sources import api_pages as ap
 from bazaar.sources.attachments import routed_reports, routed_rows
-from conftest import rows
+from helpers import rows
 
 PAGE_SCHEMA = ("page_id long, source string, endpoint string, account string, request_day date, page int, "
                "fetched_at timestamp_ntz, http_status int, body string")

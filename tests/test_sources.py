@@ -9,7 +9,7 @@ from bazaar.plans.cards import card_commissions, card_item_errors, card_json_rej
 from bazaar.sources import api_pages as ap
 from bazaar.sources.attachments import extract_attachments, routed_reports, select_messages, unpack_attachments
 from bazaar.sources.sheets import sheet_frame, sheet_missing_columns, sheet_records
-from conftest import rows
+from helpers import rows
 
 PAGE_SCHEMA = ("page_id long, source string, endpoint string, account string, request_day date, page int, "
                "fetched_at timestamp_ntz, http_status int, body string")

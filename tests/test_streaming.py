@@ -15,7 +15,7 @@ from bazaar.sources.attachments import routed_reports, routed_rows
 from bazaar.streaming.conversions import run_clean_conversions
 from bazaar.streaming.orders import run_daily_orders
 from bazaar.streaming.pages import review_windows, run_negative_reviews, run_tiktok_refresh
-from conftest import rows
+from helpers import rows
 
 
 def land(table: str, order: str, parts: int, folder: str) -> list[str]:
