@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 
 from bazaar.functions.text import strip
 
-_WHOLE = r"^[+-]?[0-9]+$"
 # Plain unsigned decimal text: digits with at most one dot ('12', '0.5').
 _PLAIN_UNSIGNED = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
 _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def parse_whole(col: Column | str) -> Column:
-    """Trimmed text read as a whole number (bigint); anything else is null."""
-    s = strip(_c(col).cast("string"))
-    return F.when(s.rlike(_WHOLE), s.try_cast("bigint"))
+    """Trimmed text read as a whole number (bigint); anything else is null.
+
+    The cast itself ignores surrounding white space and rejects fractions,
+    exponents and junk, so no pattern match is needed.
+    """
+    return _c(col).cast("string").try_cast("bigint")
 
 
 def parse_sku(col: Column | str) -> Column:

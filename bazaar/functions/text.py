@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading/trailing white space, tabs and line breaks included (Spark's trim
-# only removes the space character).
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space removed at both ends: space, tab, line breaks, form feed and
+# vertical tab (Spark's one-argument trim only removes the space character).
+_WHITE_SPACE = " \t\n\r\f\u000b"
 
 
 def strip(col: Column | str) -> Column:
-    """Remove white space of any kind at both ends."""
-    return F.regexp_replace(_c(col), _EDGE_SPACE, "")
+    """Remove white space at both ends (no regular expression involved)."""
+    return F.btrim(_c(col), F.lit(_WHITE_SPACE))
 
 
 def normalize_id(col: Column | str) -> Column:
