@@ -113,7 +113,10 @@ def flagged_ids(rows: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- replay
 
 def run_calendar(routes: DataFrame) -> DataFrame:
-    """Run days (received days with any routed file) with previous / next run."""
+    """Run days (received days with any routed file) with previous / next run.
+
+    One row per run day; the frame is small whatever the data volume.
+    """
     days = routes.select(F.col("received_date").alias("run")).distinct()
     w = Window.orderBy("run")
     return days.withColumn("prev_run", F.lag("run").over(w)).withColumn("next_run", F.lead("run").over(w))
@@ -128,7 +131,13 @@ def _last_run_on_or_before(calendar: DataFrame) -> DataFrame:
 
 
 def flag_spans(fraud: DataFrame, calendar: DataFrame, retention: int = config.FRAUD_RETENTION_DAYS) -> DataFrame:
-    """Per fraud row with an id: the runs [R, E] at which it flags its device."""
+    """Per fraud row with an id: the runs [R, E] at which it flags its device.
+
+    R is the run that appended the row (``arrived`` when given, else its
+    received day).  The day lookup is broadcast: one row per calendar day of
+    the run span.
+    """
+    arrived = F.col("arrived") if "arrived" in fraud.columns else F.col("received_date")
     first_run = calendar.select(F.min("run")).scalar()
     last_run = calendar.select(F.max("run")).scalar()
     lookup = _last_run_on_or_before(calendar)
@@ -139,11 +148,11 @@ def flag_spans(fraud: DataFrame, calendar: DataFrame, retention: int = config.FR
         .join(F.broadcast(lookup), F.col("x_in") == F.col("day"), "left")
     # Beyond the last run a flag stays in the store for good.
     reach = F.when(F.col("install_time").isNull(), F.col("last_run")) \
-        .when(F.col("x") < F.col("first_run"), F.col("received_date")) \
+        .when(F.col("x") < F.col("first_run"), arrived) \
         .when(F.col("covering_next").isNull(), F.col("last_run")) \
         .otherwise(F.col("covering_next"))
-    return fr.select(F.col("match_id").alias("device_id"), F.col("received_date").alias("flag_from"),
-                     F.greatest(F.col("received_date"), reach).alias("flag_to"))
+    return fr.select(F.col("match_id").alias("device_id"), arrived.alias("flag_from"),
+                     F.greatest(arrived, reach).alias("flag_to"))
 
 
 def _device_flag_runs(spans: DataFrame) -> DataFrame:
@@ -211,6 +220,35 @@ def fraud_store(fraud: DataFrame, routes: DataFrame, retention: int = config.FRA
     return kept.select(*STORE_COLUMNS)
 
 
+def continue_loads(events: DataFrame, fraud: DataFrame, routes: DataFrame, prior_clean: DataFrame | None = None,
+                   prior_store: DataFrame | None = None, prior_day: dt.date | None = None,
+                   retention: int = config.FRAUD_RETENTION_DAYS) -> tuple[DataFrame, DataFrame]:
+    """(clean table, store with match ids) after the daily loads of ``routes``'
+    days, starting from the state left by the load of ``prior_day``.
+
+    The prior state enters the same closed form as one more run: its clean
+    rows as loads of ``prior_day`` (overridden by any later load) and its
+    store rows as flags appended on ``prior_day``.
+    """
+    ev = events.select("device_id", "date", "received_date", "row_no", *CLEAN_COLUMNS[2:])
+    fr = fraud.select(*STORE_STATE_COLUMNS).withColumn("arrived", F.col("received_date"))
+    days = routes.select("received_date")
+    if prior_day is not None:
+        day = F.lit(prior_day).cast("date")
+        days = days.unionByName(days.sparkSession.range(1).select(day.alias("received_date")))
+        ev = ev.unionByName(prior_clean.select("device_id", "date", day.alias("received_date"),
+                                               F.lit(-1).cast("bigint").alias("row_no"), *CLEAN_COLUMNS[2:]))
+        fr = fr.unionByName(prior_store.select(*STORE_STATE_COLUMNS).withColumn("arrived", day))
+    calendar = run_calendar(days)
+    spans = flag_spans(fr, calendar, retention)
+    hist = _key_history(loaded_rows(ev, spans)).join(_device_reach(spans), "device_id", "left")
+    alive = hist.where(F.col("reach").isNull() | (F.col("reach") <= F.col("last_load")))
+    clean = alive.select("device_id", "date", *[F.col(f"last.{c}").alias(c) for c in CLEAN_COLUMNS[2:]])
+    cutoff = calendar.select(F.max("run")).scalar().cast("timestamp_ntz") - F.expr(f"INTERVAL {retention} DAYS")
+    store = fr.where(F.col("install_time").isNull() | (F.col("install_time") >= cutoff)).select(*STORE_STATE_COLUMNS)
+    return clean, store
+
+
 # --------------------------------------------------------------------------- reports
 
 def clean_activations_daily(clean: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 """Clean conversions kept current from attachment rows read as a stream.
 
 Rows arrive in receive-time order, so a received day is complete once a row
-of a later day has arrived.  Each micro-batch applies the days it completes,
-in order, with ``daily_load`` (upsert, purge, store append and expiry), and
-keeps the rows of the still-open day as pending state.  When the feed is
+of a later day has arrived.  Each micro-batch applies all the days it
+completes at once, continuing the closed-form replay from the stored clean
+table and fraud store (``continue_loads``), and keeps the rows of the
+still-open day as pending state.  When the feed is
 exhausted the open day is applied to the returned tables without being
 committed, so a restart that brings more rows of that day still sees it
 whole.
@@ -14,8 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.plans.conversions import (CLEAN_COLUMNS, CLEAN_DDL, STORE_COLUMNS, STORE_STATE_COLUMNS,
-                                      STORE_STATE_DDL, daily_load)
+from bazaar.plans.conversions import (CLEAN_DDL, STORE_COLUMNS, STORE_STATE_DDL, activation_events,
+                                      continue_loads, fraud_rows)
+from bazaar.sources.attachments import routed_reports, routed_rows
 from bazaar.sources.tables import table_path
 from bazaar.streaming.state import VersionedTable, file_stream, stream_root
 
@@ -23,14 +25,14 @@ CLEAN_SCHEMA = CLEAN_DDL
 STORE_SCHEMA = STORE_STATE_DDL
 
 
-def _apply_days(clean_t: VersionedTable, store_t: VersionedTable, clean: DataFrame, store: DataFrame,
-                rows: DataFrame, days: list, version: int) -> tuple[DataFrame, DataFrame]:
-    for step, day in enumerate(days):
-        day_rows = rows.where(F.to_date("received_at") == F.lit(day))
-        clean, store = daily_load(clean, store, day_rows, day)
-        clean = clean_t.write_work(clean.select(*CLEAN_COLUMNS), version, step)
-        store = store_t.write_work(store.select(*STORE_STATE_COLUMNS), version, step)
-    return clean, store
+APPLIED_SCHEMA = "day date"
+
+
+def _apply_days(clean: DataFrame, store: DataFrame, prior_day, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Apply every received day of ``rows`` after the state of ``prior_day``."""
+    routes = routed_reports(rows)
+    routed = routed_rows(rows, routes)
+    return continue_loads(activation_events(routed), fraud_rows(routed), routes, clean, store, prior_day)
 
 
 def run_clean_conversions(spark: SparkSession, source: str, root: str,
@@ -41,27 +43,34 @@ def run_clean_conversions(spark: SparkSession, source: str, root: str,
     pending = VersionedTable(spark, f"{root}/pending", ddl)
     clean_t = VersionedTable(spark, f"{root}/clean", CLEAN_SCHEMA)
     store_t = VersionedTable(spark, f"{root}/store", STORE_SCHEMA)
+    applied = VersionedTable(spark, f"{root}/applied", APPLIED_SCHEMA)
+
+    def last_applied(before=None):
+        row = applied.read(before=before).agg(F.max("day")).first()
+        return row[0] if row else None
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = pending.write_work(pending.read(before=batch_id).unionByName(batch.select(*schema.names)),
                                   batch_id, 0)
-        days = sorted(r[0] for r in rows.select(F.to_date("received_at")).distinct().collect() if r[0] is not None)
-        closed = days[:-1]
-        clean, store = _apply_days(clean_t, store_t, clean_t.read(before=batch_id), store_t.read(before=batch_id),
-                                   rows, closed, batch_id)
-        clean_t.write(clean, batch_id)
-        store_t.write(store, batch_id)
-        open_rows = rows.where(F.to_date("received_at") >= F.lit(days[-1])) if days else rows
-        pending.write(open_rows, batch_id)
+        open_day = rows.select(F.max(F.to_date("received_at"))).first()[0]
+        prior = last_applied(batch_id)
+        closed = rows.where(F.to_date("received_at") < F.lit(open_day)) if open_day is not None else None
+        if closed is not None and not closed.isEmpty():
+            clean, store = _apply_days(clean_t.read(before=batch_id), store_t.read(before=batch_id), prior, closed)
+            clean_t.write(clean, batch_id)
+            store_t.write(store, batch_id)
+            last = closed.select(F.max(F.to_date("received_at"))).first()[0]
+            applied.write(spark.createDataFrame([(last,)], APPLIED_SCHEMA), batch_id)
+        pending.write(rows.where(F.to_date("received_at") >= F.lit(open_day)) if open_day else rows, batch_id)
 
     stream = file_stream(spark, schema, source, max_files)
     query = stream.writeStream.option("checkpointLocation", f"{root}/checkpoint") \
         .foreachBatch(apply).trigger(availableNow=True).start()
     query.awaitTermination()
     rows = pending.read()
-    days = sorted(r[0] for r in rows.select(F.to_date("received_at")).distinct().collect() if r[0] is not None)
-    version = max(clean_t.versions() + [0]) + 1
-    return _apply_days(clean_t, store_t, clean_t.read(), store_t.read(), rows, days, version)
+    if rows.isEmpty():
+        return clean_t.read(), store_t.read()
+    return _apply_days(clean_t.read(), store_t.read(), last_applied(), rows)
 
 
 def stream_clean_conversions_job(spark: SparkSession, base: str) -> DataFrame:
