@@ -41,22 +41,31 @@ def tiktok_run_batches(records: DataFrame, days: int = config.TIKTOK_WINDOW_DAYS
                          & (F.col("stat_day") <= F.col("run_day")))
 
 
-def tiktok_spend(records: DataFrame, names: DataFrame,
-                 days: int = config.TIKTOK_WINDOW_DAYS) -> DataFrame:
+def tiktok_spend(records: DataFrame, names: DataFrame, days: int = config.TIKTOK_WINDOW_DAYS,
+                 prior: DataFrame | None = None) -> DataFrame:
     """The stored TikTok table after replaying every run in (run_day, account) order.
 
     ``records`` come from ``tiktok_report_records(..., keep_position=True)``.
+    With ``prior`` (a stored table), the runs continue from it: its rows act
+    as an earlier run whose ranks are their ids.
     """
+    payload = ["advertiser_id", "campaign_id", "ad_type", "stat_day", "impressions", "clicks", "spend",
+               "conversion", "result", "currency"]
     batch = tiktok_run_batches(records, days)
+    # One row per run (days x advertisers): numbering it needs no partitioning.
     runs = batch.select("run_day", "advertiser_id").distinct() \
         .withColumn("run", F.row_number().over(Window.orderBy("run_day", "advertiser_id")).cast("bigint"))
     rows = batch.join(F.broadcast(runs), ["run_day", "advertiser_id"])
+    ranked = rows.withColumn("rank", F.row_number().over(
+        Window.partitionBy("run").orderBy(*TIKTOK_ID_ORDER, "page", "pos")).cast("bigint")) \
+        .select("run", "rank", *payload)
+    if prior is not None:
+        ranked = ranked.unionByName(prior.select(F.lit(0).cast("bigint").alias("run"),
+                                                 F.col("id").alias("rank"), *payload))
     # The run that deletes a row: the next run whose batch has the same key.
-    key_runs = rows.select(*TIKTOK_KEY, "run").distinct()
+    key_runs = ranked.select(*TIKTOK_KEY, "run").distinct()
     nxt = key_runs.withColumn("death", F.lead("run").over(Window.partitionBy(*TIKTOK_KEY).orderBy("run")))
-    rows = rows.join(nxt, TIKTOK_KEY + ["run"])
-    ranked = rows.withColumn("rank", F.row_number().over(
-        Window.partitionBy("run").orderBy(*TIKTOK_ID_ORDER, "page", "pos")).cast("bigint"))
+    ranked = ranked.join(nxt, TIKTOK_KEY + ["run"])
     summary = ranked.groupBy("run", "death").agg(F.max("rank").alias("max_rank"))
     offsets = run_offsets(summary)
     survivors = ranked.where(F.col("death").isNull()).join(offsets, "run")
