@@ -41,3 +41,35 @@ def exclude_flagged(df: DataFrame, flagged: DataFrame, key: str, flag_key: str |
 def matching_rows(target: DataFrame, keys_df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``target`` whose key tuple occurs in ``keys_df`` (semi join)."""
     return target.join(keys_df.select(*keys).distinct(), list(keys), "left_semi")
+
+
+def enrich(fact: DataFrame, dims: Sequence[tuple[DataFrame, Sequence[str]]]) -> DataFrame:
+    """Chain of left joins ``(dimension, keys)``; a dimension that is not
+    unique on its keys multiplies rows, as SQL does (cut it first with
+    ``join_one`` when that is not wanted)."""
+    out = fact
+    for dim, keys in dims:
+        out = out.join(dim, list(keys), "left")
+    return out
+
+
+def join_on_numeric(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str = "left") -> DataFrame:
+    """Join a text id to a numeric one: the text is read as a whole number once
+    (unreadable text never matches) and the join runs on numbers."""
+    from bazaar.functions.numbers import parse_whole
+
+    lhs = left.withColumn("__num_key", parse_whole(left_key))
+    rhs = right.withColumnRenamed(right_key, "__num_key")
+    return lhs.join(rhs, "__num_key", how).drop("__num_key")
+
+
+def attach_account(products: DataFrame, accounts: DataFrame, key: str = "entity_name",
+                   keep: Sequence[str] = ("account_id",)) -> DataFrame:
+    """Inner join to the account of each legal entity; only ``keep`` columns
+    of the account table travel (credentials never do)."""
+    return products.join(accounts.select(key, *keep), key, "inner")
+
+
+def restrict_to(df: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """Every listed key survives, matched or not (a right join onto the list)."""
+    return df.join(listed.select(key).distinct(), key, "right")
