@@ -42,6 +42,36 @@ OZON_ONLY = ("ozon_price", "ozon_margin")
 
 
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+LOW_STOCK_REPORT_SQL = """
+WITH lines AS (SELECT DISTINCT ON (line_id) * FROM order_lines),
+l AS (SELECT *, CASE WHEN marketplace='WB' THEN TRY_CAST(trim(wb_sku) AS BIGINT)
+                     WHEN marketplace='OZON' THEN TRY_CAST(trim(ozon_sku) AS BIGINT) END AS sku0 FROM lines),
+l2 AS (SELECT *, CASE WHEN sku0 <> 0 THEN sku0 END AS mp_sku FROM l),
+latest AS (SELECT max(CAST(order_ts AS DATE)) AS d FROM order_lines),
+recent AS (SELECT * FROM l2 WHERE operation='Заказ' AND block IN ('Блок А','Блок Б','Блок В','Блок Г')
+           AND CAST(order_ts AS DATE) >= (SELECT d FROM latest) - INTERVAL 3 DAY),
+vel AS (SELECT marketplace, mp_sku, (COALESCE(SUM(qty),0)*20 + 3)//6 AS v10 FROM l2
+        WHERE mp_sku IS NOT NULL AND CAST(order_ts AS DATE) >= DATE '2026-08-28' GROUP BY 1,2),
+st AS (SELECT upper(source) AS marketplace, mp_sku, SUM(present) AS stock FROM stock_levels WHERE source IN ('wb','ozon') GROUP BY 1,2),
+edp AS (SELECT barcode, SUM(present) AS edp FROM stock_levels WHERE source='edp' AND barcode IS NOT NULL AND barcode <> '' GROUP BY 1),
+bk AS (SELECT barcode, SUM(qty) AS booked FROM erp_shipments WHERE ship_date = DATE '2026-08-31' AND qty > 0 AND barcode <> '' GROUP BY 1),
+mg AS (SELECT article, min(manager) AS manager FROM product_catalog WHERE manager IS NOT NULL GROUP BY 1),
+j AS (SELECT r.marketplace, r.article, r.barcode, r.mp_sku, mg.manager, r.order_ts, r.line_id, v.v10,
+             COALESCE(st.stock,0) AS stock, COALESCE(edp.edp,0) AS edp, COALESCE(bk.booked,0) AS booked
+      FROM recent r LEFT JOIN vel v USING (marketplace, mp_sku) LEFT JOIN st USING (marketplace, mp_sku)
+      LEFT JOIN edp USING (barcode) LEFT JOIN bk USING (barcode) LEFT JOIN mg USING (article)),
+c AS (SELECT *, CASE WHEN v10 > 0 THEN ((stock+edp+booked)*200 + v10) // (2*v10) END AS c10 FROM j),
+k AS (SELECT *, row_number() OVER (PARTITION BY marketplace, article, barcode ORDER BY order_ts, line_id) rn FROM c WHERE c10 < 70)
+SELECT marketplace, article, barcode, mp_sku, manager, order_ts, v10 / 10.0 AS velocity, stock, edp, booked,
+       c10 / 10.0 AS cover
+FROM k WHERE rn = 1
+"""
+
+LOW_STOCK_BY_MANAGER_SQL = """
+WITH r AS (""" + LOW_STOCK_REPORT_SQL + """)
+SELECT manager, marketplace, COUNT(*) AS alerts, MIN(cover) AS min_cover FROM r GROUP BY 1, 2
+"""
+
 MANAGER_EMAILS_SQL = """
 WITH s AS (SELECT DISTINCT split_part(manager, ' ', 1) AS last_name FROM product_catalog WHERE manager IS NOT NULL),
 c AS (SELECT DISTINCT trim(last_name) AS last_name, email FROM manager_contacts)
