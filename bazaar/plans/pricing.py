@@ -36,6 +36,17 @@ FROM (
 WHERE rn = 1
 """
 
+OZON_LATEST_PRICE_SQL = """
+WITH p AS (SELECT mp_sku AS product_id, price, actual_ts,
+                  row_number() OVER (PARTITION BY mp_sku ORDER BY actual_ts DESC, price DESC) AS rn
+           FROM price_snapshots WHERE marketplace = 'OZON' AND mp_sku IS NOT NULL AND price IS NOT NULL),
+c AS (SELECT product_id, fbo_sku, row_number() OVER (PARTITION BY product_id ORDER BY updated_at DESC, fbo_sku DESC) AS rn
+      FROM card_info WHERE fbo_sku IS NOT NULL AND fbo_sku <> 0)
+SELECT p.product_id, c.fbo_sku, p.price, p.actual_ts FROM p LEFT JOIN c ON c.product_id = p.product_id AND c.rn = 1
+WHERE p.rn = 1
+"""
+
+
 def wb_effective_price(prices: DataFrame, as_of: dt.date = config.AS_OF, days: int = 3) -> DataFrame:
     """Latest recent WB price per card with the seller discount applied."""
     since = days_before(as_of, days)
