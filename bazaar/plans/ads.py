@@ -226,3 +226,7 @@ def ad_spend_daily_job(spark: SparkSession, base: str) -> DataFrame:
     return ad_spend_daily(tiktok_spend_job(spark, base), amazon_ads_reload_job(spark, base),
                           marketing.google_search_table(sheets)[0], marketing.google_shopping_table(sheets)[0],
                           marketing.facebook_table(sheets)[0])
+
+
+def amazon_report_rejects_job(spark: SparkSession, base: str) -> DataFrame:
+    return ap.amazon_report_rejects(_pages(spark, base))

@@ -365,3 +365,7 @@ def daily_load(clean: DataFrame, store: DataFrame, day_rows: DataFrame, day: dt.
         .where(F.col("install_time").isNull() | (F.col("install_time") >= cutoff))
     still = new_store.select(F.col("match_id").alias("device_id")).where(F.col("device_id").isNotNull()).distinct()
     return purged.join(still, "device_id", "left_anti"), new_store
+
+
+def activation_rejects_job(spark: SparkSession, base: str) -> DataFrame:
+    return activation_rejects(_Inputs(spark, base).routed)

@@ -142,7 +142,7 @@ def low_stock_report_frame(alerts: DataFrame, order_lines: DataFrame, stock_leve
     margins when given.  Missing totals become 0.
     """
     main = first_per_key(receiving_main_totals(stock_levels), ["article"],
-                         [F.col("incoming").desc(), "warehouse"]) \
+                         [-F.col("incoming"), "warehouse"]) \
         .select("article", F.col("warehouse").alias("main_warehouse"), "incoming")
     erp = erp_stock_by_article(stock_levels).select("article", F.col("on_hand_int").alias("erp_stock"))
     trend = sales_trend(order_lines).select("article", "order_date", F.col("trend").alias("sales_trend"))
@@ -272,3 +272,13 @@ def manager_emails_job(spark: SparkSession, base: str) -> DataFrame:
 
 def manager_digests_job(spark: SparkSession, base: str) -> DataFrame:
     return manager_digests(_alerts(spark, base), read_table(spark, base, "manager_contacts"))[0]
+
+
+def low_stock_report_full_job(spark: SparkSession, base: str) -> DataFrame:
+    """Alert rows with the written report's extra columns (both marketplaces)."""
+    from bazaar.plans import pricing
+
+    lines = read_table(spark, base, "order_lines")
+    stock = read_table(spark, base, "stock_levels")
+    return low_stock_report_frame(_alerts(spark, base), lines, stock,
+                                  pricing.wb_margin_job(spark, base), pricing.ozon_margin_job(spark, base))
