@@ -42,6 +42,50 @@ FACEBOOK_FIELDS = {
 }
 
 
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+SITE_DAILY_MAX_SQL = """
+WITH h AS (SELECT sheet, cells AS header FROM sheet_rows WHERE row_no = 0),
+r AS (SELECT s.row_no, s.cells, h.header FROM sheet_rows s JOIN h USING (sheet) WHERE s.row_no > 0 AND s.sheet = 'site_daily'),
+c AS (SELECT row_no, COALESCE(cells[list_position(header, 'Day')], '') AS "Day", COALESCE(cells[list_position(header, 'Revenue')], '') AS "Revenue", COALESCE(cells[list_position(header, 'Visitors')], '') AS "Visitors", COALESCE(cells[list_position(header, 'Orders')], '') AS "Orders" FROM r)
+
+SELECT TRY_CAST(trim("Day") AS DATE) AS day,
+  MAX(TRY_CAST(trim("Revenue") AS DECIMAL(18,2))) AS revenue,
+  MAX(CASE WHEN regexp_full_match(trim("Visitors"), '[+-]?[0-9]+') THEN CAST(trim("Visitors") AS BIGINT) END) AS visitors,
+  MAX(CASE WHEN regexp_full_match(trim("Orders"), '[+-]?[0-9]+') THEN CAST(trim("Orders") AS BIGINT) END) AS orders
+FROM c WHERE regexp_full_match(trim("Day"), '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(trim("Day") AS DATE) IS NOT NULL GROUP BY 1
+"""
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+FACEBOOK_TABLE_SQL = """
+WITH h AS (SELECT sheet, cells AS header FROM sheet_rows WHERE row_no = 0),
+r AS (SELECT s.row_no, s.cells, h.header FROM sheet_rows s JOIN h USING (sheet) WHERE s.row_no > 0 AND s.sheet = 'facebook'),
+c AS (SELECT row_no, COALESCE(cells[list_position(header, 'Day')], '') AS "Day", COALESCE(cells[list_position(header, 'Campaign Name')], '') AS "Campaign Name", COALESCE(cells[list_position(header, 'Amount Spent')], '') AS "Amount Spent", COALESCE(cells[list_position(header, 'Purchases')], '') AS "Purchases", COALESCE(cells[list_position(header, 'Purchases Conversion Value')], '') AS "Purchases Conversion Value", COALESCE(cells[list_position(header, 'Reach')], '') AS "Reach", COALESCE(cells[list_position(header, 'Impressions')], '') AS "Impressions", COALESCE(cells[list_position(header, 'Link Clicks')], '') AS "Link Clicks", COALESCE(cells[list_position(header, 'CPC (All)')], '') AS "CPC (All)", COALESCE(cells[list_position(header, 'CTR (Link Click-Through Rate)')], '') AS "CTR (Link Click-Through Rate)" FROM r)
+
+SELECT row_no, CAST(trim("Day") AS DATE) AS day, "Campaign Name" AS campaign_name,
+  CASE WHEN trim(replace(replace("Amount Spent", '$', ''), ',', '')) = '' THEN 0.0 ELSE TRY_CAST(trim(replace(replace("Amount Spent", '$', ''), ',', '')) AS DOUBLE) END AS amount_spent, CAST(trunc(CASE WHEN trim(replace(replace("Purchases", '$', ''), ',', '')) = '' THEN 0.0 ELSE TRY_CAST(trim(replace(replace("Purchases", '$', ''), ',', '')) AS DOUBLE) END) AS BIGINT) AS purchases,
+  CASE WHEN trim(replace(replace("Purchases Conversion Value", '$', ''), ',', '')) = '' THEN 0.0 ELSE TRY_CAST(trim(replace(replace("Purchases Conversion Value", '$', ''), ',', '')) AS DOUBLE) END AS purchases_value, CASE WHEN trim(replace("Reach", ',', '')) = '' THEN 0 WHEN regexp_full_match(trim(replace("Reach", ',', '')), '[+-]?[0-9]+') THEN CAST(trim(replace("Reach", ',', '')) AS BIGINT) END AS reach,
+  CASE WHEN trim(replace("Impressions", ',', '')) = '' THEN 0 WHEN regexp_full_match(trim(replace("Impressions", ',', '')), '[+-]?[0-9]+') THEN CAST(trim(replace("Impressions", ',', '')) AS BIGINT) END AS impressions, CASE WHEN trim(replace("Link Clicks", ',', '')) = '' THEN 0 WHEN regexp_full_match(trim(replace("Link Clicks", ',', '')), '[+-]?[0-9]+') THEN CAST(trim(replace("Link Clicks", ',', '')) AS BIGINT) END AS link_clicks,
+  CASE WHEN trim("CPC (All)") = '' THEN 0.0 ELSE TRY_CAST(trim("CPC (All)") AS DOUBLE) END AS cpc_all,
+  TRY_CAST(trim(regexp_replace("CTR (Link Click-Through Rate)", '%\\s*$', '')) AS DOUBLE) AS ctr_link_pct
+FROM c WHERE regexp_full_match(trim("Day"), '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(trim("Day") AS DATE) IS NOT NULL
+"""
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+GOOGLE_SEARCH_TABLE_SQL = """
+WITH h AS (SELECT sheet, cells AS header FROM sheet_rows WHERE row_no = 0),
+r AS (SELECT s.row_no, s.cells, h.header FROM sheet_rows s JOIN h USING (sheet) WHERE s.row_no > 0 AND s.sheet = 'google_search'),
+c AS (SELECT row_no, COALESCE(cells[list_position(header, 'campaign.name')], '') AS "campaign_name", COALESCE(cells[list_position(header, 'segments.date')], '') AS "d", COALESCE(cells[list_position(header, 'metrics.clicks')], '') AS "clicks", COALESCE(cells[list_position(header, 'metrics.impressions')], '') AS "impressions", COALESCE(cells[list_position(header, 'metrics.cost')], '') AS "cost", COALESCE(cells[list_position(header, 'metrics.conversions')], '') AS "conversions", COALESCE(cells[list_position(header, 'metrics.value_per_conversion')], '') AS "vpc" FROM r)
+
+SELECT row_no, campaign_name, CAST(trim(d) AS DATE) AS date,
+  TRY_CAST(trim(clicks) AS DOUBLE) AS clicks, TRY_CAST(trim(impressions) AS DOUBLE) AS impressions,
+  TRY_CAST(trim(cost) AS DOUBLE) AS cost, TRY_CAST(trim(conversions) AS DOUBLE) AS conversions,
+  CASE WHEN trim(vpc) = '' THEN 0.0 ELSE TRY_CAST(trim(vpc) AS DOUBLE) END AS value_per_conversion
+FROM c WHERE trim(campaign_name) <> '' AND regexp_full_match(trim(d), '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(trim(d) AS DATE) IS NOT NULL
+"""
+
+
 def _reject(df: DataFrame, table: str, reason: Column, raw: Column) -> DataFrame:
     return df.select(F.lit(table).alias("table_name"), "row_no", reason.alias("reason"),
                      raw.cast("string").alias("raw"))

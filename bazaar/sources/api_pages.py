@@ -54,6 +54,16 @@ _WB_FEEDBACK_SCHEMA = (
 )
 
 
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+API_FAILURES_SQL = """
+SELECT source, endpoint, CAST(fetched_at AS DATE) AS fetch_date,
+  SUM(CASE WHEN http_status <> 200 OR body IS NULL OR NOT COALESCE(json_valid(body), false)
+            OR (source = 'tiktok' AND COALESCE(TRY_CAST(json_extract(body, '$.code') AS BIGINT) <> 0, true)) THEN 1 ELSE 0 END) AS failed,
+  COUNT(*) AS pages
+FROM api_pages GROUP BY 1, 2, 3 HAVING failed > 0
+"""
+
+
 def pages_of(pages: DataFrame, source: str, endpoint: str) -> DataFrame:
     return pages.where((F.col("source") == source) & (F.col("endpoint") == endpoint))
 

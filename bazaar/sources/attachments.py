@@ -32,6 +32,20 @@ FILE_KEY = ["message_id", "file_name"]
 ship_by_value(__name__)
 
 
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+ROUTED_REPORTS_SQL = """
+WITH r AS (SELECT DISTINCT message_id, file_name, row_no, received_at FROM attribution_rows),
+f AS (SELECT message_id, file_name, max(received_at) AS received_at, count(*) AS row_count,
+             regexp_replace(lower(file_name), '(_[0-9]{4}-[0-9]{2}-[0-9]{2})?\\.csv$', '') AS stem
+      FROM r GROUP BY 1, 2),
+g AS (SELECT *, CAST(received_at AS DATE) AS received_date,
+             row_number() OVER (PARTITION BY CAST(received_at AS DATE), stem ORDER BY received_at DESC, message_id DESC) AS rn
+      FROM f WHERE stem IN ('partner_exports-conversions_30_day_from_install', 'partner_exports-postattr_fraud_installs',
+                            'partner_exports-realtime_fraud_installs'))
+SELECT received_date, stem, message_id, file_name, row_count FROM g WHERE rn = 1
+"""
+
+
 def file_stem(file_name: Column | str) -> Column:
     """File name lower-cased, without a trailing ``_YYYY-MM-DD.csv`` or ``.csv``."""
     c = F.col(file_name) if isinstance(file_name, str) else file_name
