@@ -53,12 +53,10 @@ _FOREVER = dt.date(9999, 12, 31)
 
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
 FLAGGED_IDS_SQL = """
-SELECT DISTINCT lower(trim(appsflyer_id, ' 	
-')) AS device_id FROM attribution_rows
+SELECT DISTINCT lower(trim(appsflyer_id, ' ' || chr(9) || chr(10) || chr(13))) AS device_id FROM attribution_rows
 WHERE regexp_replace(lower(file_name), '(_[0-9]{4}-[0-9]{2}-[0-9]{2})?\\.csv$', '') IN
       ('partner_exports-postattr_fraud_installs', 'partner_exports-realtime_fraud_installs')
-  AND appsflyer_id IS NOT NULL AND trim(appsflyer_id, ' 	
-') <> ''
+  AND appsflyer_id IS NOT NULL AND trim(appsflyer_id, ' ' || chr(9) || chr(10) || chr(13)) <> ''
 """
 
 
