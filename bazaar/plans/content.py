@@ -11,11 +11,10 @@ from bazaar import config
 from bazaar.functions.json import is_json_array
 from bazaar.functions.numbers import parse_whole
 from bazaar.functions.text import strip
-from bazaar.operators.dedup import first_per_key, last_per_key, nulls_last_key
+from bazaar.operators.dedup import first_per_key, last_per_key
 from bazaar.operators.windows import batch_keys, join_strings
 from bazaar.plans.stock import first_shipment
 from bazaar.sources.api_pages import flatten_ratings, ozon_rating_products
-from bazaar.sources.sheets import sheet_frame
 from bazaar.sources.tables import read_table
 
 # Rating condition descriptions the report reads (exact text).

@@ -282,3 +282,28 @@ def low_stock_report_full_job(spark: SparkSession, base: str) -> DataFrame:
     stock = read_table(spark, base, "stock_levels")
     return low_stock_report_frame(_alerts(spark, base), lines, stock,
                                   pricing.wb_margin_job(spark, base), pricing.ozon_margin_job(spark, base))
+
+
+def publish_low_stock(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
+    """Compute the alert rows once, then write both marketplace reports and
+    the manager digests from that stored copy.
+
+    The alert rows are written as a table under ``out_dir`` and read back, so
+    the reports and the digests reuse them instead of recomputing the plan
+    (and a lost executor does not send the job back to the raw tables).
+    Returns the digests.
+    """
+    from bazaar.plans import pricing
+    from bazaar.sources.files import write_table
+
+    write_table(_alerts(spark, base), f"{out_dir}/alerts")
+    alerts = spark.read.parquet(f"{out_dir}/alerts")
+    lines = read_table(spark, base, "order_lines")
+    stock = read_table(spark, base, "stock_levels")
+    report = low_stock_report_frame(alerts, lines, stock, pricing.wb_margin_job(spark, base),
+                                    pricing.ozon_margin_job(spark, base))
+    write_low_stock_reports(report, f"{out_dir}/reports")
+    digests, rejects = manager_digests(alerts, read_table(spark, base, "manager_contacts"))
+    write_table(digests, f"{out_dir}/digests")
+    write_table(rejects, f"{out_dir}/digest_rejects")
+    return spark.read.parquet(f"{out_dir}/digests")

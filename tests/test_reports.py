@@ -26,3 +26,11 @@ def test_card_report_is_written_newest_first(spark, data_dir, tmp_dir):
     stamps = [r.updated_at for r in back.select("updated_at").collect()]
     assert stamps == sorted(stamps, reverse=True)
     assert back.count() == report.count()
+
+
+def test_publish_low_stock_writes_reports_and_digests(spark, data_dir, tmp_dir):
+    digests = low_stock.publish_low_stock(spark, f"{data_dir}/sf0.01", tmp_dir)
+    assert digests.count() > 0
+    assert glob.glob(os.path.join(tmp_dir, "reports", "WB", "*.csv"))
+    alerts = spark.read.parquet(os.path.join(tmp_dir, "alerts"))
+    assert alerts.count() == low_stock.low_stock_report_job(spark, f"{data_dir}/sf0.01").count()
