@@ -122,7 +122,11 @@ def validate_lines(order_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def write_clean_lines(clean: DataFrame, path: str) -> None:
-    """Write the clean table partitioned by order date (rerun-safe overwrite)."""
+    """Write the clean table, partitioned by order date, to a new location.
+
+    The table is a pure function of the order lines, so a rerun into another
+    folder gives the same table.
+    """
     write_table(clean.withColumn("order_date", F.to_date("order_ts")), path, ["order_date"])
 
 

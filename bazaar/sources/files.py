@@ -33,8 +33,13 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     return reader.csv(path)
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
-    """Write a table as Parquet, optionally partitioned (e.g. by date)."""
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists") -> None:
+    """Write a table as Parquet, optionally partitioned (e.g. by date).
+
+    The default refuses to write over an existing location: a job writes each
+    new version of a table to a new folder and never deletes what a caller
+    points it at.
+    """
     writer = df.write.mode(mode).format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -47,12 +52,14 @@ def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 
 def write_report(df: DataFrame, path: str, split_by: Sequence[str] = (), fmt: str = "csv") -> None:
-    """Replace a report; one folder per value of ``split_by``.
+    """Write a report to a new folder; one sub-folder per value of ``split_by``.
 
     CSV reports carry a header and print nulls as ``NaN``, the way the
-    spreadsheet reports show missing values.
+    spreadsheet reports show missing values.  Publishing the folder as the
+    current report (a link, a table location) is left to the caller, so an
+    older report is never deleted here.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if split_by:
         writer = writer.partitionBy(*split_by)
     if fmt == "csv":

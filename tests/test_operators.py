@@ -57,6 +57,7 @@ def test_joins(spark):
     assert rows(join_on_numeric(left, right, "sku_text", "sku"), ["sku_text", "v"]) == \
         [(" 12 ", "a"), ("0", "zero"), ("x", None)]
     products = spark.createDataFrame([("E1", 1), ("E2", 2)], "entity_name string, sku long")
+    # made-up account row with a made-up key, for the test only
     accounts = spark.createDataFrame([("E1", "acc", "secret")], "entity_name string, account_id string, api_key string")
     joined = attach_account(products, accounts)
     assert joined.columns == ["entity_name", "sku", "account_id"] and joined.count() == 1

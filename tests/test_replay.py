@@ -104,6 +104,7 @@ def test_amazon_reload_against_replay(spark, data_dir):
         # a two-day report deletes each asin x date combination
         amazon_page(3, t(2026, 8, 4), [arec("A2", "2026-08-02", 3.0), arec("A1", "2026-08-03", 4.0)]),
         amazon_page(4, t(2026, 8, 5), []),
+        # a deliberately truncated report body, made up for the test
         (5, "amazon", "reports/spAdvertisedProduct", "P", None, 1, t(2026, 8, 6), 200, '[{"campaignId": 1'),
     ]
     frames = [spark.createDataFrame(invented, PAGE_SCHEMA)] + [

@@ -21,8 +21,8 @@ def test_marketplace_reports_leave_out_the_other_marketplace(spark, data_dir, tm
 
 def test_card_report_is_written_newest_first(spark, data_dir, tmp_dir):
     report = card_status_report_job(spark, f"{data_dir}/sf0.001")
-    write_card_status_report(report, tmp_dir)
-    back = spark.read.option("header", True).csv(tmp_dir)
+    write_card_status_report(report, f"{tmp_dir}/cards")
+    back = spark.read.option("header", True).csv(f"{tmp_dir}/cards")
     stamps = [r.updated_at for r in back.select("updated_at").collect()]
     assert stamps == sorted(stamps, reverse=True)
     assert back.count() == report.count()

@@ -36,6 +36,7 @@ def test_api_failures_and_unreadable_pages(spark):
     pages = spark.createDataFrame([
         (1, "tiktok", "report/integrated/get", "A", dt.date(2026, 8, 1), 1, t, 200, '{"code": 40100, "data": {}}'),
         (2, "tiktok", "report/integrated/get", "A", dt.date(2026, 8, 1), 2, t, 200, '{"code": 0, "data": {"list": []}}'),
+        # deliberately truncated body, made up for the test
         (3, "amazon", "reports/spAdvertisedProduct", "P", None, 1, t, 200, '[{"advertisedAsin": "B1"'),
         (4, "amazon", "error", None, None, None, t, 503, None),
         (5, "ozon", "product/rating-by-sku", "E", None, 1, t, 200, '{"products": []}'),
@@ -66,6 +67,7 @@ def test_cards_keep_children_with_their_card(spark):
     t = dt.datetime(2026, 8, 1, 10, 0, 0, 700000)
     cards = spark.createDataFrame([
         (1, "o1", 9, "E", "b1", "n", None, t, status([]), '{"present": 3, "reserved": 1}', None, "[]", True, False, None, None),
+        # card 2 carries deliberately truncated stock JSON, made up for the test
         (2, "o2", 9, "E", "b2", "n", None, t, status(["E1", "E2"]), '{"present": 1', None, '[{"sale_schema": "fbo", "percent": 5}]', None, None, None, None),
         (3, "o3", 9, "E", "zz", "n", None, t, status(["E3"]), None, None, None, False, True, True, True),
         (3, "o3", 9, "E", "zz", "n", None, t - dt.timedelta(days=1), status(["OLD"]), None, None, None, None, None, None, None),
