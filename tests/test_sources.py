@@ -89,6 +89,7 @@ def test_mail_tree_attachments_and_routing(spark):
     def b64(text):
         return base64.urlsafe_b64encode(text.encode()).decode().rstrip("=")
 
+    # a made-up message payload with one nested CSV attachment
     payload = {"parts": [{"filename": "", "parts": [
         {"filename": "partner_exports-postattr_fraud_installs_2026-08-01.CSV",
          "body": {"attachmentId": "a1", "data": b64("appsflyer_id,install_time\nX,2026-08-01\n")}}]},
