@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from bazaar import config
 from bazaar.functions.text import normalize_id, strip
+from bazaar.session import materialize
 from bazaar.functions.time import strip_timezone
 from bazaar.sources.attachments import (CONVERSIONS, FRAUD_STEMS, distinct_rows, file_stem, routed_reports,
                                         routed_rows)
@@ -286,10 +287,19 @@ def approx_daily_devices(events: DataFrame, rsd: float = 0.01) -> DataFrame:
 # --------------------------------------------------------------------------- jobs
 
 class _Inputs:
+    """Routing, activation and fraud rows of one job run.
+
+    The routes (one row per received day and report type) feed the run
+    calendar, its bounds and the routed rows, and deriving them means a
+    shuffle of all attachment rows; they are computed once and checkpointed
+    to the shared folder.  Events and fraud rows are a scan plus a broadcast
+    semi join against them.
+    """
+
     def __init__(self, spark: SparkSession, base: str):
         self.rows = read_table(spark, base, "attribution_rows")
-        self.routes = routed_reports(self.rows)
-        self.routed = routed_rows(self.rows, self.routes)
+        self.routes = materialize(routed_reports(self.rows))
+        self.routed = routed_rows(self.rows, F.broadcast(self.routes))
         self.events = activation_events(self.routed)
         self.fraud = fraud_rows(self.routed)
 

@@ -68,3 +68,12 @@ def ensure_checkpoint_dir(spark: SparkSession, path: str) -> str:
     spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
     return path
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage (``checkpoint`` into the shared
+    checkpoint folder), for a result that several branches of a job reuse."""
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(scratch_dir(df.sparkSession))
+    return df.checkpoint(eager=True)
