@@ -19,6 +19,7 @@ from bazaar.functions.text import is_blank
 from bazaar.operators.maintenance import assign_ids, replace_in_window
 from bazaar.operators.sequencing import run_offsets
 from bazaar.sources import api_pages as ap
+from bazaar.session import materialize
 from bazaar.sources.tables import read_table
 
 TIKTOK_KEY = ["campaign_id", "ad_type", "stat_day"]
@@ -181,7 +182,10 @@ def tiktok_campaign_names_job(spark: SparkSession, base: str) -> DataFrame:
 
 def tiktok_spend_job(spark: SparkSession, base: str) -> DataFrame:
     pages = _pages(spark, base)
-    return tiktok_spend(ap.tiktok_report_records(pages, keep_position=True), ap.tiktok_campaign_names(pages))
+    # The parsed records feed the run numbering, the deleting-run lookup and
+    # the ranks: parse the JSON pages once and checkpoint the records.
+    records = materialize(ap.tiktok_report_records(pages, keep_position=True))
+    return tiktok_spend(records, ap.tiktok_campaign_names(pages))
 
 
 def amazon_report_records_job(spark: SparkSession, base: str) -> DataFrame:
