@@ -67,3 +67,9 @@ def test_yes_no(spark):
 def test_last_mile_fee_bounds(spark):
     out = one_col(spark, [Decimal("100"), Decimal("1000"), Decimal("10000"), None], last_mile_fee, "decimal(12,2)")
     assert out == [Decimal("20"), Decimal("55.00000"), Decimal("500"), None]
+
+
+def test_percent_label(spark):
+    from bazaar.functions import percent_label
+
+    assert one_col(spark, ["12.5", None], percent_label) == ["12.5%", "%"]

@@ -115,3 +115,29 @@ def test_filters(spark):
     assert rows(valid_keys(df, ["k"])) == [("1", dt.date(2026, 8, 1))]
     assert rows(latest_days(df, "d", 4)) == [("0", dt.date(2026, 8, 5)), ("1", dt.date(2026, 8, 1))]
     assert [r.k for r in sort_by(df, "d", descending=True).collect()][0] == " "
+
+
+def test_gzip_json_reports_and_csv_rejects(spark, tmp_dir):
+    import gzip
+
+    from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+
+    from bazaar.sources.files import read_csv, read_gzip_json
+
+    # a made-up daily report, gzipped as the ads API delivers it
+    records = [{"advertisedAsin": "B1", "date": "2026-08-01", "impressions": 5, "spend": 1.5},
+               {"advertisedAsin": "B2", "date": "2026-08-01", "impressions": 7, "spend": 2.0}]
+    with gzip.open(f"{tmp_dir}/report.json.gz", "wt", encoding="utf-8") as f:
+        json.dump(records, f)
+    schema = StructType([StructField("advertisedAsin", StringType()), StructField("date", StringType()),
+                         StructField("impressions", LongType()), StructField("spend", DoubleType())])
+    got = read_gzip_json(spark, f"{tmp_dir}/report.json.gz", schema)
+    assert sorted((r.advertisedAsin, r.impressions) for r in got.collect()) == [("B1", 5), ("B2", 7)]
+
+    # a made-up CSV with one line that does not fit the schema
+    with open(f"{tmp_dir}/flags.csv", "w", encoding="utf-8") as f:
+        f.write('appsflyer_id,qty\n"a, b",1\nc,not-a-number\n')
+    csv_schema = StructType([StructField("appsflyer_id", StringType()), StructField("qty", LongType())])
+    df = read_csv(spark, f"{tmp_dir}/flags.csv", csv_schema).cache()
+    assert sorted((r.appsflyer_id, r.qty) for r in df.where("_corrupt_record is null").collect()) == [("a, b", 1)]
+    assert df.where("_corrupt_record is not null").count() == 1
