@@ -39,15 +39,31 @@ def group_total(df: DataFrame, key: str, value: str, out: str) -> DataFrame:
     return df.join(totals, key, "left")
 
 
+def number_within(df: DataFrame, group: str, key: str, bucket_width: int = 1_000_000) -> DataFrame:
+    """Number the distinct numeric keys of each group 1, 2, ... in ascending order.
+
+    A group is never ranked whole in one task: keys are cut into buckets of
+    ``bucket_width`` values, each (group, bucket) is ranked on its own, and a
+    running total of bucket sizes (one row per bucket) shifts the ranks.
+    Output: group, key, number.
+    """
+    distinct = df.select(group, key).distinct().withColumn("__b", F.floor(F.col(key) / bucket_width))
+    ranked = distinct.withColumn("__r", F.row_number().over(Window.partitionBy(group, "__b").orderBy(key)))
+    sizes = distinct.groupBy(group, "__b").agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.partitionBy(group).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("__off", F.coalesce(F.sum("__n").over(before), F.lit(0))) \
+        .select(F.col(group).alias("__g"), F.col("__b").alias("__bo"), "__off")
+    joined = ranked.join(offsets, F.col(group).eqNullSafe(F.col("__g")) & (F.col("__b") == F.col("__bo")))
+    return joined.select(group, key, (F.col("__off") + F.col("__r")).cast("long").alias("number"))
+
+
 def batch_keys(df: DataFrame, group: str, key: str, size: int = 100) -> DataFrame:
     """Number distinct keys from 1 within each group; batch = number div size.
 
     Batch 0 therefore holds ``size - 1`` keys and later full batches ``size``.
     Output: group, key, number, batch.
     """
-    distinct = df.select(group, key).distinct()
-    w = Window.partitionBy(group).orderBy(key)
-    numbered = distinct.withColumn("number", F.row_number().over(w))
+    numbered = number_within(df, group, key)
     return numbered.withColumn("batch", (F.col("number") / F.lit(size)).cast("int"))
 
 

@@ -77,3 +77,13 @@ def test_schema_conforming(spark):
     except ValueError:
         raised = True
     assert raised
+
+
+def test_number_within_spans_buckets(spark):
+    from bazaar.operators.windows import number_within
+
+    df = spark.createDataFrame([("E", k) for k in (5, 3, 1_000_007, 2_500_000, 3)] + [(None, 9), (None, 4)],
+                               "g string, k long")
+    out = rows(number_within(df, "g", "k", bucket_width=1_000_000))
+    want = [("E", 3, 1), ("E", 5, 2), ("E", 1_000_007, 3), ("E", 2_500_000, 4), (None, 4, 1), (None, 9, 2)]
+    assert out == sorted(want, key=repr)
