@@ -34,8 +34,25 @@ def parse_day(col: Column | str) -> Column:
 
 
 def truncate_to_seconds(col: Column | str) -> Column:
-    """Drop the fraction of a second of a timestamp_ntz value."""
-    return F.date_trunc("second", _c(col)).cast("timestamp_ntz")
+    """Drop the fraction of a second of a timestamp_ntz value (wall clock only,
+    whatever the session time zone)."""
+    c = _c(col)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c),
+                                F.floor(F.second(c)).cast("decimal(8,6)"))
+
+
+def floor_hours(col: Column | str, hours: int) -> Column:
+    """Start of the fixed ``hours``-long window (from midnight) holding a
+    timestamp_ntz value, e.g. even hours for 2."""
+    c = _c(col)
+    start_hour = F.floor(F.hour(c) / hours) * hours
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), start_hour.cast("int"), F.lit(0),
+                                F.lit(0).cast("decimal(8,6)"))
+
+
+def wall_clock(moment: dt.datetime) -> Column:
+    """A timestamp_ntz literal with exactly this wall-clock time."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def day_start(day: dt.date | str) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar import config
+from bazaar.functions.time import wall_clock
 from bazaar.sources.api_pages import wb_review_records
 from bazaar.sources.files import write_report
 from bazaar.sources.tables import read_table
@@ -19,8 +20,8 @@ def negative_reviews(reviews: DataFrame, report_time: dt.datetime = config.REVIE
     """Reviews rated ``max_rating`` or lower written in the ``hours`` before
     ``report_time`` (start exclusive, end inclusive)."""
     start = report_time - dt.timedelta(hours=hours)
-    return reviews.where((F.col("created_at") > F.lit(start).cast("timestamp_ntz"))
-                         & (F.col("created_at") <= F.lit(report_time).cast("timestamp_ntz"))
+    return reviews.where((F.col("created_at") > wall_clock(start))
+                         & (F.col("created_at") <= wall_clock(report_time))
                          & (F.col("rating") <= max_rating))
 
 
