@@ -60,3 +60,17 @@ def test_no_flagged_device_survives(spark, data_dir):
     store = conversions.fraud_store(conversions.fraud_rows(routed), inputs_routes)
     flagged_now = store.select("device_id").where("device_id is not null").distinct()
     assert clean.join(flagged_now, "device_id", "left_semi").count() == 0
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, data_dir):
+    from bazaar.plans import cards, reviews
+
+    base = f"{data_dir}/sf0.01"
+    jobs = [reviews.negative_reviews_job, cards.card_status_report_job, conversions.clean_conversions_job]
+    want = [rows(job(spark, base)) for job in jobs]
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        got = [rows(job(spark, base)) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == want
