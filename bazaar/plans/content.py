@@ -243,3 +243,11 @@ def wb_content_report_job(spark: SparkSession, base: str) -> DataFrame:
 
 def rating_request_batches_job(spark: SparkSession, base: str) -> DataFrame:
     return rating_request_batches(read_table(spark, base, "product_catalog"))
+
+
+def write_content_report(report: DataFrame, path: str) -> None:
+    """Write a content report (one file, longest video gap first)."""
+    from bazaar.sources.files import write_report
+
+    key = "sku" if "sku" in report.columns else "wb_sku"
+    write_report(report.orderBy(F.col("video_days").desc_nulls_last(), key).coalesce(1), path)

@@ -388,3 +388,14 @@ def daily_load(clean: DataFrame, store: DataFrame, day_rows: DataFrame, day: dt.
 
 def activation_rejects_job(spark: SparkSession, base: str) -> DataFrame:
     return activation_rejects(_Inputs(spark, base).routed)
+
+
+def publish_clean_conversions(spark: SparkSession, base: str, out_dir: str) -> None:
+    """Write the clean table, the fraud store and the rejected activation rows
+    of the replayed loads to new folders under ``out_dir``."""
+    from bazaar.sources.files import write_table
+
+    i = _Inputs(spark, base)
+    write_table(clean_conversions(i.events, i.fraud, i.routes), f"{out_dir}/clean_conversions")
+    write_table(fraud_store(i.fraud, i.routes), f"{out_dir}/fraud_store")
+    write_table(activation_rejects(i.routed), f"{out_dir}/activation_rejects")

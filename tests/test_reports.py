@@ -34,3 +34,19 @@ def test_publish_low_stock_writes_reports_and_digests(spark, data_dir, tmp_dir):
     assert glob.glob(os.path.join(tmp_dir, "reports", "WB", "*.csv"))
     alerts = spark.read.parquet(os.path.join(tmp_dir, "alerts"))
     assert alerts.count() == low_stock.low_stock_report_job(spark, f"{data_dir}/sf0.01").count()
+
+
+def test_publish_clean_conversions_and_review_report(spark, data_dir, tmp_dir):
+    from bazaar.plans import content, conversions, reviews
+
+    base = f"{data_dir}/sf0.01"
+    conversions.publish_clean_conversions(spark, base, tmp_dir)
+    stored = spark.read.parquet(f"{tmp_dir}/clean_conversions")
+    assert stored.count() == conversions.clean_conversions_job(spark, base).count()
+    assert spark.read.parquet(f"{tmp_dir}/fraud_store").count() == conversions.fraud_store_job(spark, base).count()
+    neg = reviews.negative_reviews_job(spark, base)
+    reviews.write_negative_reviews(neg, f"{tmp_dir}/negative")
+    assert spark.read.option("header", True).csv(f"{tmp_dir}/negative").count() == neg.count()
+    report = content.wb_content_report_job(spark, base)
+    content.write_content_report(report, f"{tmp_dir}/wb_content")
+    assert spark.read.option("header", True).csv(f"{tmp_dir}/wb_content").count() == report.count()
