@@ -8,7 +8,8 @@ from bazaar.session import build_session, ensure_checkpoint_dir
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app_name="bazaar-tests", shuffle_partitions=8)
+    session = build_session("local[4]", app_name="bazaar-tests", shuffle_partitions=8,
+                            extra={"spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="bazaar-ckpt-", dir="/tmp"))
     yield session
