@@ -44,6 +44,83 @@ SELECT legal_entity, batch, COUNT(*) AS sku_count,
 FROM n GROUP BY 1, 2
 """
 
+WB_MEDIA_FLAGS_SQL = """
+WITH l AS (SELECT wb_sku, max(updated_at) AS m FROM wb_cards GROUP BY 1),
+t AS (SELECT c.* FROM wb_cards c JOIN l ON c.wb_sku = l.wb_sku AND c.updated_at = l.m)
+SELECT wb_sku, max(imt_id) AS imt_id,
+  bool_or(COALESCE(contains(media_files, 'jpg'), false)) AS has_photo,
+  bool_or(COALESCE(contains(media_files, 'mp4'), false)) AS has_video,
+  CAST(max(CASE WHEN json_valid(media_files) AND json_type(media_files) = 'ARRAY' THEN json_array_length(media_files) ELSE 0 END) AS INTEGER) AS media_count
+FROM t GROUP BY 1
+"""
+
+CONDITION_MATRIX_SQL = """
+WITH p AS (SELECT page_id, fetched_at, unnest(from_json(body, '{"products":[{"sku":"BIGINT","rating":"DOUBLE","groups":[{"key":"VARCHAR","conditions":[{"key":"VARCHAR","description":"VARCHAR","fulfilled":"BOOLEAN"}]}]}]}').products) AS pr
+           FROM api_pages WHERE source = 'ozon' AND endpoint = 'product/rating-by-sku' AND json_valid(body)),
+g AS (SELECT page_id, fetched_at, pr.sku AS sku, pr.rating AS rating, unnest(pr.groups) AS gr FROM p),
+c AS (SELECT page_id, fetched_at, sku, rating, gr.key AS gk, unnest(gr.conditions) AS co FROM g),
+f AS (SELECT *, row_number() OVER (PARTITION BY sku, gk, co.key ORDER BY fetched_at DESC, page_id DESC) AS rn FROM c)
+SELECT sku, arg_max(rating, (fetched_at, page_id)) AS rating,
+  COALESCE(bool_or(co.description = 'Добавлено видео' AND COALESCE(co.fulfilled, false)), false) AS has_video,
+  COALESCE(bool_or(co.description = 'Добавлено 3 изображения и более' AND COALESCE(co.fulfilled, false)), false) AS has_three_images
+FROM f WHERE rn = 1 GROUP BY 1
+"""
+
+WB_CONTENT_REPORT_SQL = """
+WITH flags AS (
+WITH l AS (SELECT wb_sku, max(updated_at) AS m FROM wb_cards GROUP BY 1),
+t AS (SELECT c.* FROM wb_cards c JOIN l ON c.wb_sku = l.wb_sku AND c.updated_at = l.m)
+SELECT wb_sku, max(imt_id) AS imt_id,
+  bool_or(COALESCE(contains(media_files, 'jpg'), false)) AS has_photo,
+  bool_or(COALESCE(contains(media_files, 'mp4'), false)) AS has_video,
+  CAST(max(CASE WHEN json_valid(media_files) AND json_type(media_files) = 'ARRAY' THEN json_array_length(media_files) ELSE 0 END) AS INTEGER) AS media_count
+FROM t GROUP BY 1
+),
+fs AS (SELECT barcode, min(ship_date) AS first_ship_date FROM erp_shipments WHERE barcode IS NOT NULL AND barcode <> '' GROUP BY 1),
+cat AS (SELECT wb_sku, barcode, marketplace_article, min(brand) AS brand FROM product_catalog
+        WHERE wb_sku IS NOT NULL AND brand IS NOT NULL AND barcode IS NOT NULL GROUP BY 1, 2, 3),
+j AS (SELECT f.wb_sku, c.barcode, c.marketplace_article, c.brand, f.has_photo, f.has_video, fs.first_ship_date,
+             DATE '2026-08-31' - fs.first_ship_date AS gap
+      FROM flags f JOIN cat c ON c.wb_sku = f.wb_sku LEFT JOIN fs ON fs.barcode = c.barcode)
+SELECT wb_sku, barcode, marketplace_article, brand, has_photo, has_video, first_ship_date,
+  CAST(CASE WHEN has_video THEN 0 WHEN gap >= 0 THEN gap END AS INTEGER) AS video_days,
+  CASE WHEN NOT has_video AND gap < 0 THEN 'Еще не отгружен' END AS video_state,
+  CAST(CASE WHEN NOT has_photo AND gap >= 0 THEN gap END AS INTEGER) AS photo_days,
+  CASE WHEN has_photo THEN 'Фото добавлено' WHEN gap < 0 THEN 'Еще не отгружен' END AS photo_state
+FROM j
+"""
+
+OZON_CONTENT_REPORT_SQL = """
+WITH w AS (SELECT DISTINCT CAST(trim(cells[3]) AS BIGINT) AS sku FROM sheet_rows
+           WHERE sheet = 'watchlist' AND row_no > 0 AND regexp_full_match(trim(cells[3]), '[+-]?[0-9]+')),
+m AS (
+WITH p AS (SELECT page_id, fetched_at, unnest(from_json(body, '{"products":[{"sku":"BIGINT","rating":"DOUBLE","groups":[{"key":"VARCHAR","conditions":[{"key":"VARCHAR","description":"VARCHAR","fulfilled":"BOOLEAN"}]}]}]}').products) AS pr
+           FROM api_pages WHERE source = 'ozon' AND endpoint = 'product/rating-by-sku' AND json_valid(body)),
+g AS (SELECT page_id, fetched_at, pr.sku AS sku, pr.rating AS rating, unnest(pr.groups) AS gr FROM p),
+c AS (SELECT page_id, fetched_at, sku, rating, gr.key AS gk, unnest(gr.conditions) AS co FROM g),
+f AS (SELECT *, row_number() OVER (PARTITION BY sku, gk, co.key ORDER BY fetched_at DESC, page_id DESC) AS rn FROM c)
+SELECT sku, arg_max(rating, (fetched_at, page_id)) AS rating,
+  COALESCE(bool_or(co.description = 'Добавлено видео' AND COALESCE(co.fulfilled, false)), false) AS has_video,
+  COALESCE(bool_or(co.description = 'Добавлено 3 изображения и более' AND COALESCE(co.fulfilled, false)), false) AS has_three_images
+FROM f WHERE rn = 1 GROUP BY 1
+),
+fs AS (SELECT barcode, min(ship_date) AS first_ship_date FROM erp_shipments WHERE barcode IS NOT NULL AND barcode <> '' GROUP BY 1),
+cat AS (SELECT * FROM (SELECT fbo_sku AS sku, brand, marketplace_article, legal_entity, category, barcode,
+          row_number() OVER (PARTITION BY fbo_sku, brand ORDER BY (barcode IS NULL OR barcode = ''), barcode,
+                                                              marketplace_article, legal_entity, category) AS rn
+        FROM product_catalog WHERE fbo_sku IS NOT NULL) WHERE rn = 1),
+j AS (SELECT w.sku, c.brand, c.marketplace_article, c.legal_entity, c.category, m.rating, m.has_video,
+             m.has_three_images, fs.first_ship_date, DATE '2026-08-31' - fs.first_ship_date AS gap
+      FROM w LEFT JOIN m ON m.sku = w.sku LEFT JOIN cat c ON c.sku = w.sku LEFT JOIN fs ON fs.barcode = c.barcode)
+SELECT sku, brand, marketplace_article, legal_entity, category, rating, has_video, has_three_images, first_ship_date,
+  CAST(CASE WHEN has_video THEN 0 WHEN NOT has_video AND gap >= 0 THEN gap END AS INTEGER) AS video_days,
+  CASE WHEN NOT has_video AND gap < 0 THEN 'Еще не отгружен' END AS video_state,
+  CAST(CASE WHEN NOT has_three_images AND gap >= 0 THEN gap END AS INTEGER) AS photo_days,
+  CASE WHEN has_three_images THEN 'Фото добавлено' WHEN NOT has_three_images AND gap < 0 THEN 'Еще не отгружен' END AS photo_state
+FROM j
+"""
+
+
 # --------------------------------------------------------------------------- Ozon rating
 
 def latest_rating_rows(pages: DataFrame) -> DataFrame:
