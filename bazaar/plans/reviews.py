@@ -14,6 +14,48 @@ from bazaar.sources.files import write_report
 from bazaar.sources.tables import read_table
 
 
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+WB_REVIEW_RECORDS_SQL = """
+WITH p AS (SELECT page_id, fetched_at, unnest(json_extract(body, '$.data.feedbacks[*]')) AS f FROM api_pages
+           WHERE source = 'wb' AND endpoint = 'feedbacks' AND json_valid(body) AND json_type(body) = 'OBJECT'),
+r AS (SELECT json_extract_string(f, '$.id') AS review_id, CAST(json_extract(f, '$.nmId') AS BIGINT) AS sku,
+             CAST(json_extract(f, '$.productValuation') AS INTEGER) AS rating,
+             CAST(replace(replace(json_extract_string(f, '$.createdDate'), 'T', ' '), 'Z', '') AS TIMESTAMP) AS created_at,
+             json_extract_string(f, '$.text') AS text,
+             row_number() OVER (PARTITION BY json_extract_string(f, '$.id') ORDER BY fetched_at DESC, page_id DESC) AS rn
+      FROM p),
+rv AS (SELECT review_id, sku, rating, created_at, text FROM r WHERE rn = 1 AND review_id IS NOT NULL) SELECT * FROM rv
+"""
+
+
+NEGATIVE_REVIEWS_SQL = """
+WITH p AS (SELECT page_id, fetched_at, unnest(json_extract(body, '$.data.feedbacks[*]')) AS f FROM api_pages
+           WHERE source = 'wb' AND endpoint = 'feedbacks' AND json_valid(body) AND json_type(body) = 'OBJECT'),
+r AS (SELECT json_extract_string(f, '$.id') AS review_id, CAST(json_extract(f, '$.nmId') AS BIGINT) AS sku,
+             CAST(json_extract(f, '$.productValuation') AS INTEGER) AS rating,
+             CAST(replace(replace(json_extract_string(f, '$.createdDate'), 'T', ' '), 'Z', '') AS TIMESTAMP) AS created_at,
+             json_extract_string(f, '$.text') AS text,
+             row_number() OVER (PARTITION BY json_extract_string(f, '$.id') ORDER BY fetched_at DESC, page_id DESC) AS rn
+      FROM p),
+rv AS (SELECT review_id, sku, rating, created_at, text FROM r WHERE rn = 1 AND review_id IS NOT NULL) SELECT * FROM rv WHERE created_at > TIMESTAMP '2026-08-31 22:00:00'
+  AND created_at <= TIMESTAMP '2026-09-01 00:00:00' AND rating <= 3
+"""
+
+
+REVIEW_RATING_BY_SKU_SQL = """
+WITH p AS (SELECT page_id, fetched_at, unnest(json_extract(body, '$.data.feedbacks[*]')) AS f FROM api_pages
+           WHERE source = 'wb' AND endpoint = 'feedbacks' AND json_valid(body) AND json_type(body) = 'OBJECT'),
+r AS (SELECT json_extract_string(f, '$.id') AS review_id, CAST(json_extract(f, '$.nmId') AS BIGINT) AS sku,
+             CAST(json_extract(f, '$.productValuation') AS INTEGER) AS rating,
+             CAST(replace(replace(json_extract_string(f, '$.createdDate'), 'T', ' '), 'Z', '') AS TIMESTAMP) AS created_at,
+             json_extract_string(f, '$.text') AS text,
+             row_number() OVER (PARTITION BY json_extract_string(f, '$.id') ORDER BY fetched_at DESC, page_id DESC) AS rn
+      FROM p),
+rv AS (SELECT review_id, sku, rating, created_at, text FROM r WHERE rn = 1 AND review_id IS NOT NULL) SELECT sku, COUNT(*) AS reviews, avg(rating) AS avg_rating,
+  CAST(COUNT(*) FILTER (WHERE rating <= 3) AS DOUBLE) / NULLIF(COUNT(rating), 0) AS negative_share FROM rv GROUP BY 1
+"""
+
+
 def negative_reviews(reviews: DataFrame, report_time: dt.datetime = config.REVIEW_REPORT_TIME,
                      hours: int = config.REVIEW_WINDOW_HOURS,
                      max_rating: int = config.NEGATIVE_MAX_RATING) -> DataFrame:

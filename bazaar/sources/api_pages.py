@@ -64,6 +64,22 @@ FROM api_pages GROUP BY 1, 2, 3 HAVING failed > 0
 """
 
 
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+AMAZON_REPORT_RECORDS_SQL = """
+WITH p AS (SELECT page_id, account, fetched_at, body FROM api_pages
+           WHERE source = 'amazon' AND endpoint = 'reports/spAdvertisedProduct' AND json_valid(body) AND json_type(body) = 'ARRAY'),
+u AS (SELECT page_id, account, fetched_at, unnest(range(CAST(json_array_length(body) AS BIGINT))) AS i, body FROM p),
+e AS (SELECT page_id, CAST(i AS INTEGER) AS pos, account AS profile, fetched_at, json_extract(body, '$[' || i || ']') AS r FROM u)
+SELECT page_id, pos, profile, fetched_at, CAST(json_extract(r, '$.campaignId') AS BIGINT) AS campaign_id,
+  json_extract_string(r, '$.campaignName') AS campaign_name, json_extract_string(r, '$.advertisedSku') AS advertised_sku,
+  json_extract_string(r, '$.advertisedAsin') AS asin, CAST(json_extract_string(r, '$.date') AS DATE) AS date,
+  CAST(json_extract(r, '$.impressions') AS BIGINT) AS impressions, CAST(json_extract(r, '$.clicks') AS BIGINT) AS clicks,
+  CAST(json_extract(r, '$.spend') AS DOUBLE) AS spend, CAST(json_extract(r, '$.purchases30d') AS BIGINT) AS purchases30d,
+  CAST(json_extract(r, '$.sales30d') AS DOUBLE) AS sales30d, CAST(json_extract(r, '$.costPerClick') AS DOUBLE) AS cost_per_click
+FROM e
+"""
+
+
 def pages_of(pages: DataFrame, source: str, endpoint: str) -> DataFrame:
     return pages.where((F.col("source") == source) & (F.col("endpoint") == endpoint))
 
