@@ -80,6 +80,55 @@ FROM e
 """
 
 
+TIKTOK_REPORT_RECORDS_SQL = """
+WITH rep AS (
+  SELECT *, json_valid(body) AND json_type(body) = 'OBJECT' AS readable FROM api_pages
+  WHERE source = 'tiktok' AND endpoint = 'report/integrated/get'),
+st AS (SELECT *, NOT (http_status = 200 AND readable AND COALESCE(TRY_CAST(json_extract(body, '$.code') AS BIGINT) = 0, false)
+                     AND COALESCE(json_array_length(json_extract(body, '$.data.list')) > 0, false)) AS bad FROM rep),
+cut AS (SELECT account, request_day, min(page) FILTER (WHERE bad) AS first_bad FROM st GROUP BY 1, 2),
+ok AS (SELECT st.* FROM st JOIN cut USING (account, request_day) WHERE NOT bad AND (first_bad IS NULL OR page < first_bad)),
+el AS (SELECT account, request_day, page, unnest(range(CAST(json_array_length(json_extract(body, '$.data.list')) AS BIGINT))) AS i, body FROM ok),
+r AS (SELECT account AS advertiser_id, request_day AS run_day, page, i,
+        json_extract(body, '$.data.list[' || i || '].dimensions') AS d, json_extract(body, '$.data.list[' || i || '].metrics') AS m FROM el)
+SELECT advertiser_id, run_day, COALESCE(json_extract_string(m, '$.campaign_id'), json_extract_string(d, '$.campaign_id')) AS campaign_id,
+  json_extract_string(d, '$.ad_type') AS ad_type, CAST(substr(json_extract_string(d, '$.stat_time_day'), 1, 10) AS DATE) AS stat_day,
+  CASE WHEN regexp_full_match(json_extract_string(m, '$.impressions'), '([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN CAST(json_extract_string(m, '$.impressions') AS DOUBLE) END AS impressions, CASE WHEN regexp_full_match(json_extract_string(m, '$.clicks'), '([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN CAST(json_extract_string(m, '$.clicks') AS DOUBLE) END AS clicks, CASE WHEN regexp_full_match(json_extract_string(m, '$.spend'), '([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN CAST(json_extract_string(m, '$.spend') AS DOUBLE) END AS spend, CASE WHEN regexp_full_match(json_extract_string(m, '$.conversion'), '([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN CAST(json_extract_string(m, '$.conversion') AS DOUBLE) END AS conversion, CASE WHEN regexp_full_match(json_extract_string(m, '$.result'), '([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN CAST(json_extract_string(m, '$.result') AS DOUBLE) END AS result,
+  json_extract_string(m, '$.currency') AS currency
+FROM r
+"""
+
+TIKTOK_METRIC_REJECTS_SQL = """
+WITH rep AS (
+  SELECT *, json_valid(body) AND json_type(body) = 'OBJECT' AS readable FROM api_pages
+  WHERE source = 'tiktok' AND endpoint = 'report/integrated/get'),
+st AS (SELECT *, NOT (http_status = 200 AND readable AND COALESCE(TRY_CAST(json_extract(body, '$.code') AS BIGINT) = 0, false)
+                     AND COALESCE(json_array_length(json_extract(body, '$.data.list')) > 0, false)) AS bad FROM rep),
+cut AS (SELECT account, request_day, min(page) FILTER (WHERE bad) AS first_bad FROM st GROUP BY 1, 2),
+ok AS (SELECT st.* FROM st JOIN cut USING (account, request_day) WHERE NOT bad AND (first_bad IS NULL OR page < first_bad)),
+el AS (SELECT account, request_day, page, unnest(range(CAST(json_array_length(json_extract(body, '$.data.list')) AS BIGINT))) AS i, body FROM ok),
+r AS (SELECT account AS advertiser_id, request_day AS run_day, page, i,
+        json_extract(body, '$.data.list[' || i || '].dimensions') AS d, json_extract(body, '$.data.list[' || i || '].metrics') AS m FROM el),
+k AS (SELECT advertiser_id, run_day, COALESCE(json_extract_string(m, '$.campaign_id'), json_extract_string(d, '$.campaign_id')) AS campaign_id,
+        json_extract_string(d, '$.ad_type') AS ad_type, CAST(substr(json_extract_string(d, '$.stat_time_day'), 1, 10) AS DATE) AS stat_day,
+        unnest(json_keys(m)) AS metric, m FROM r)
+SELECT advertiser_id, run_day, campaign_id, ad_type, stat_day, metric, json_extract_string(m, '$."' || metric || '"') AS raw FROM k
+WHERE metric NOT IN ('currency', 'campaign_id') AND json_extract_string(m, '$."' || metric || '"') IS NOT NULL
+  AND NOT regexp_full_match(json_extract_string(m, '$."' || metric || '"'), '([0-9]+[.]?[0-9]*|[.][0-9]+)')
+"""
+
+TIKTOK_CAMPAIGN_NAMES_SQL = """
+WITH c AS (SELECT account, fetched_at, page, body FROM api_pages WHERE source = 'tiktok' AND endpoint = 'campaign/get'
+           AND json_valid(body) AND TRY_CAST(json_extract(body, '$.code') AS BIGINT) = 0),
+u AS (SELECT account, fetched_at, page, unnest(range(CAST(json_array_length(json_extract(body, '$.data.list')) AS BIGINT))) AS i, body FROM c),
+e AS (SELECT json_extract_string(body, '$.data.list[' || i || '].campaign_id') AS campaign_id,
+             json_extract_string(body, '$.data.list[' || i || '].campaign_name') AS campaign_name, account AS advertiser_id,
+             row_number() OVER (PARTITION BY json_extract_string(body, '$.data.list[' || i || '].campaign_id')
+                                ORDER BY fetched_at DESC, page DESC, i DESC) AS rn FROM u)
+SELECT campaign_id, campaign_name, advertiser_id FROM e WHERE rn = 1 AND campaign_id IS NOT NULL
+"""
+
+
 def pages_of(pages: DataFrame, source: str, endpoint: str) -> DataFrame:
     return pages.where((F.col("source") == source) & (F.col("endpoint") == endpoint))
 
