@@ -34,6 +34,38 @@ AMAZON_COLUMNS = ["date", "asin", "advertised_sku", "campaign_id", "campaign_nam
 AMAZON_MEASURES = ["impressions", "clicks", "spend", "purchases30d", "sales30d"]
 
 
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.  The
+# reload is stated directly: a record survives unless a later report carries
+# both its asin and its date.
+AMAZON_ADS_RELOAD_SQL = "WITH rec AS (" + ap.AMAZON_REPORT_RECORDS_SQL + """),
+ra AS (SELECT DISTINCT fetched_at, page_id, asin FROM rec WHERE asin IS NOT NULL AND trim(asin) <> ''),
+rd AS (SELECT DISTINCT fetched_at, page_id, date FROM rec WHERE date IS NOT NULL),
+later AS (SELECT r.page_id, r.pos FROM rec r
+          WHERE EXISTS (SELECT 1 FROM ra JOIN rd ON ra.fetched_at = rd.fetched_at AND ra.page_id = rd.page_id
+                        WHERE ra.asin = r.asin AND rd.date = r.date
+                          AND (ra.fetched_at > r.fetched_at OR (ra.fetched_at = r.fetched_at AND ra.page_id > r.page_id))))
+SELECT date, asin, advertised_sku, campaign_id, campaign_name, impressions, clicks, spend, purchases30d, sales30d,
+       cost_per_click, 'Amazon' AS source
+FROM rec WHERE (page_id, pos) NOT IN (SELECT (page_id, pos) FROM later)
+"""
+
+AMAZON_ASIN_PERFORMANCE_SQL = "WITH t AS (" + AMAZON_ADS_RELOAD_SQL + """)
+SELECT asin, COUNT(DISTINCT date) AS days, SUM(impressions) AS impressions, SUM(clicks) AS clicks, SUM(spend) AS spend,
+       SUM(purchases30d) AS purchases30d, SUM(sales30d) AS sales30d FROM t GROUP BY 1
+"""
+
+AMAZON_RESTATED_ROWS_SQL = "WITH rec AS (" + ap.AMAZON_REPORT_RECORDS_SQL + """),
+o AS (SELECT *, row_number() OVER (PARTITION BY date, asin ORDER BY fetched_at, page_id, pos) AS f,
+             row_number() OVER (PARTITION BY date, asin ORDER BY fetched_at DESC, page_id DESC, pos DESC) AS l,
+             COUNT(DISTINCT page_id) OVER (PARTITION BY date, asin) AS deliveries FROM rec),
+a AS (SELECT * FROM o WHERE f = 1), b AS (SELECT * FROM o WHERE l = 1)
+SELECT a.date, a.asin, a.deliveries, a.spend AS first_spend, b.spend AS last_spend
+FROM a JOIN b ON a.date IS NOT DISTINCT FROM b.date AND a.asin IS NOT DISTINCT FROM b.asin
+WHERE a.deliveries > 1 AND (a.impressions IS DISTINCT FROM b.impressions OR a.clicks IS DISTINCT FROM b.clicks
+  OR a.spend IS DISTINCT FROM b.spend OR a.purchases30d IS DISTINCT FROM b.purchases30d OR a.sales30d IS DISTINCT FROM b.sales30d)
+"""
+
+
 # --------------------------------------------------------------------------- TikTok
 
 def tiktok_run_batches(records: DataFrame, days: int = config.TIKTOK_WINDOW_DAYS) -> DataFrame:

@@ -86,6 +86,22 @@ FROM c WHERE trim(campaign_name) <> '' AND regexp_full_match(trim(d), '[0-9]{4}-
 """
 
 
+PRODUCT_DICTIONARY_SQL = """
+WITH h AS (SELECT sheet, cells AS header FROM sheet_rows WHERE row_no = 0),
+r AS (SELECT s.sheet, s.row_no, s.cells, h.header FROM sheet_rows s JOIN h USING (sheet)
+      WHERE s.row_no > 0 AND s.sheet IN ('products_main', 'products_test')),
+c AS (SELECT sheet, row_no,
+        NULLIF(trim(COALESCE(cells[list_position(header, 'id')], '')), '') AS id,
+        NULLIF(COALESCE(cells[list_position(header, 'title')], ''), '') AS title,
+        NULLIF(COALESCE(cells[list_position(header, 'asin')], ''), '') AS asin,
+        NULLIF(COALESCE(cells[list_position(header, 'link')], ''), '') AS link FROM r),
+d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sheet, id ORDER BY row_no DESC) AS rn FROM c WHERE id IS NOT NULL) WHERE rn = 1),
+m AS (SELECT * FROM d WHERE sheet = 'products_main'), t AS (SELECT * FROM d WHERE sheet = 'products_test')
+SELECT COALESCE(m.id, t.id) AS id, COALESCE(m.title, t.title) AS title, COALESCE(m.asin, t.asin) AS asin,
+       COALESCE(m.link, t.link) AS link, m.id IS NOT NULL AS in_main, t.id IS NOT NULL AS in_test
+FROM m FULL OUTER JOIN t ON m.id = t.id
+"""
+
 def _reject(df: DataFrame, table: str, reason: Column, raw: Column) -> DataFrame:
     return df.select(F.lit(table).alias("table_name"), "row_no", reason.alias("reason"),
                      raw.cast("string").alias("raw"))

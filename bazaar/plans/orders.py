@@ -39,6 +39,14 @@ SELECT *, CASE WHEN regexp_full_match(sku_text, '[+-]?[0-9]+') AND CAST(sku_text
 FROM sku
 """
 
+ORDER_LINES_CLEAN_SQL = """
+WITH l AS (SELECT DISTINCT ON (line_id) * FROM order_lines),
+s AS (SELECT *, CASE WHEN marketplace = 'WB' THEN trim(wb_sku) WHEN marketplace = 'OZON' THEN trim(ozon_sku) END AS t FROM l),
+k AS (SELECT *, CASE WHEN regexp_full_match(t, '[+-]?[0-9]+') AND CAST(t AS BIGINT) <> 0 THEN CAST(t AS BIGINT) END AS mp_sku FROM s)
+SELECT line_id, operation, order_ts, article, NULLIF(barcode, '') AS barcode, brand, marketplace, block, mp_sku, warehouse, qty
+FROM k WHERE article IS NOT NULL AND trim(article) <> '' AND mp_sku IS NOT NULL AND qty IS NOT NULL AND qty > 0
+"""
+
 SALES_VELOCITY_SQL = """
 WITH l AS (""" + _LINES_WITH_SKU_SQL + """)
 SELECT marketplace, mp_sku, COALESCE(SUM(qty), 0) AS qty_sum,
