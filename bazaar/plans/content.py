@@ -121,6 +121,34 @@ FROM j
 """
 
 
+_RATING_ROWS_SQL = """WITH p AS (SELECT page_id, fetched_at, unnest(from_json(body, '{"products":[{"sku":"BIGINT","rating":"DOUBLE","groups":[{"key":"VARCHAR","name":"VARCHAR","rating":"DOUBLE","conditions":[{"key":"VARCHAR","description":"VARCHAR","fulfilled":"BOOLEAN"}]}]}]}').products) AS pr
+           FROM api_pages WHERE source = 'ozon' AND endpoint = 'product/rating-by-sku' AND json_valid(body) AND json_type(body) = 'OBJECT'),
+g AS (SELECT page_id, fetched_at, pr.sku AS sku, pr.rating AS rating, unnest(pr.groups) AS gr FROM p),
+c AS (SELECT page_id, fetched_at, sku, rating, gr.key AS group_key, gr.name AS group_name, gr.rating AS group_rating,
+             unnest(gr.conditions) AS co FROM g),
+flat AS (SELECT page_id, fetched_at, sku, rating, group_key, group_name, group_rating, co.key AS condition_key,
+                co.description AS description, co.fulfilled AS fulfilled FROM c)"""
+
+RATING_CONDITIONS_SQL = _RATING_ROWS_SQL + """
+SELECT sku, rating, group_key, group_name, group_rating, condition_key, description, fulfilled FROM (
+  SELECT *, row_number() OVER (PARTITION BY sku, group_key, condition_key ORDER BY fetched_at DESC, page_id DESC) AS rn FROM flat)
+WHERE rn = 1
+"""
+
+RATING_DETAIL_REFRESH_SQL = _RATING_ROWS_SQL + """,
+lastp AS (SELECT pr.sku AS sku, arg_max(page_id, (fetched_at, page_id)) AS page_id FROM p GROUP BY 1)
+SELECT f.sku, rating, group_key, group_name, group_rating, condition_key, description, fulfilled
+FROM flat f JOIN lastp l ON f.sku = l.sku AND f.page_id = l.page_id
+"""
+
+CONTENT_GAP_BY_BRAND_SQL = "WITH r AS (" + OZON_CONTENT_REPORT_SQL + """)
+SELECT brand, COUNT(*) AS products, COUNT(*) FILTER (WHERE has_video = false) AS no_video,
+       COUNT(*) FILTER (WHERE has_three_images = false) AS no_photo, max(video_days) AS max_video_days,
+       max(photo_days) AS max_photo_days
+FROM r WHERE brand IS NOT NULL GROUP BY 1
+"""
+
+
 # --------------------------------------------------------------------------- Ozon rating
 
 def latest_rating_rows(pages: DataFrame) -> DataFrame:

@@ -35,8 +35,8 @@ from bazaar import config
 from bazaar.functions.text import normalize_id, strip
 from bazaar.session import materialize
 from bazaar.functions.time import strip_timezone
-from bazaar.sources.attachments import (CONVERSIONS, FRAUD_STEMS, distinct_rows, file_stem, routed_reports,
-                                        routed_rows)
+from bazaar.sources.attachments import (CONVERSIONS, FRAUD_STEMS, ROUTED_REPORTS_SQL, distinct_rows, file_stem,
+                                        routed_reports, routed_rows)
 from bazaar.sources.tables import read_table
 
 ACTIVATION = "af_realtime_activation"
@@ -61,6 +61,39 @@ WHERE regexp_replace(lower(file_name), '(_[0-9]{4}-[0-9]{2}-[0-9]{2})?\\.csv$',
 """
 
 
+# Activation rows of the routed conversion files, as a SQL prefix ending in
+# the ``ev`` relation (wall-clock times, event date, trimmed columns).
+_ACTIVATIONS_SQL = "WITH routes AS (" + ROUTED_REPORTS_SQL + """),
+rows AS (SELECT DISTINCT ON (message_id, file_name, row_no) * FROM attribution_rows),
+conv AS (SELECT r.* FROM rows r JOIN routes t ON r.message_id = t.message_id AND r.file_name = t.file_name
+         WHERE t.stem = 'partner_exports-conversions_30_day_from_install'),
+he AS (SELECT message_id, file_name, bool_or(event_time_dt IS NOT NULL) AS has_event FROM conv GROUP BY 1, 2),
+a AS (SELECT c.* EXCLUDE (install_time), NULLIF(lower(trim(c.appsflyer_id, ' ' || chr(9) || chr(10) || chr(13))), '') AS device_id, TRY_CAST(CASE WHEN regexp_matches(trim(c.event_time_dt, ' ' || chr(9) || chr(10) || chr(13)), '^[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN replace(regexp_extract(trim(c.event_time_dt, ' ' || chr(9) || chr(10) || chr(13)), '^([0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?)?)', 1), 'T', ' ') END AS TIMESTAMP) AS event_time,
+             TRY_CAST(CASE WHEN regexp_matches(trim(c.install_time_dt, ' ' || chr(9) || chr(10) || chr(13)), '^[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN replace(regexp_extract(trim(c.install_time_dt, ' ' || chr(9) || chr(10) || chr(13)), '^([0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?)?)', 1), 'T', ' ') END AS TIMESTAMP) AS install_time, he.has_event
+      FROM conv c JOIN he USING (message_id, file_name) WHERE lower(trim(c.event_name, ' ' || chr(9) || chr(10) || chr(13))) = 'af_realtime_activation'),
+ev AS (SELECT file_name, row_no, device_id, event_time, install_time,
+              CASE WHEN has_event THEN CAST(event_time AS DATE) ELSE CAST(install_time AS DATE) END AS date,
+              trim(media_source, ' ' || chr(9) || chr(10) || chr(13)) AS media_source, trim(campaign_id, ' ' || chr(9) || chr(10) || chr(13)) AS campaign_id, trim(country_code, ' ' || chr(9) || chr(10) || chr(13)) AS country_code,
+              trim(app_id, ' ' || chr(9) || chr(10) || chr(13)) AS app_id
+       FROM a WHERE device_id IS NOT NULL)"""
+
+ACTIVATION_EVENTS_SQL = _ACTIVATIONS_SQL + """ SELECT * FROM ev WHERE date IS NOT NULL
+"""
+
+CLEAN_KEY_VIOLATIONS_SQL = _ACTIVATIONS_SQL + """ SELECT device_id, date, COUNT(*) AS n FROM ev WHERE date IS NOT NULL GROUP BY 1, 2 HAVING COUNT(*) > 1
+"""
+
+FRAUD_SHARE_BY_SOURCE_SQL = _ACTIVATIONS_SQL + """,
+fl AS (SELECT DISTINCT lower(trim(appsflyer_id, ' ' || chr(9) || chr(10) || chr(13))) AS device_id FROM attribution_rows
+       WHERE regexp_replace(lower(file_name), '(_[0-9]{4}-[0-9]{2}-[0-9]{2})?[.]csv$', '') IN
+             ('partner_exports-postattr_fraud_installs', 'partner_exports-realtime_fraud_installs')),
+d AS (SELECT DISTINCT media_source, device_id FROM ev WHERE date IS NOT NULL)
+SELECT media_source, COUNT(*) AS devices, COUNT(fl.device_id) AS flagged,
+       CAST(COUNT(fl.device_id) AS DOUBLE) / COUNT(*) AS share
+FROM d LEFT JOIN fl USING (device_id) GROUP BY 1
+"""
+
+
 def _nonblank(c: Column) -> Column:
     return F.when(strip(c) != "", c)
 
