@@ -102,6 +102,26 @@ SELECT COALESCE(m.id, t.id) AS id, COALESCE(m.title, t.title) AS title, COALESCE
 FROM m FULL OUTER JOIN t ON m.id = t.id
 """
 
+GOOGLE_SHOPPING_TABLE_SQL = """
+WITH h AS (SELECT sheet, cells AS header FROM sheet_rows WHERE row_no = 0),
+r AS (SELECT s.row_no, s.cells, h.header FROM sheet_rows s JOIN h USING (sheet) WHERE s.row_no > 0 AND s.sheet = 'google_shopping'),
+c AS (SELECT row_no,
+        trim(cells[list_position(header, 'segments.product_item_id')], ' ' || chr(9) || chr(10) || chr(13)) AS item_id,
+        trim(cells[list_position(header, 'segments.date')]) AS d,
+        trim(cells[list_position(header, 'metrics.clicks')]) AS clicks, trim(cells[list_position(header, 'metrics.impressions')]) AS impressions,
+        trim(cells[list_position(header, 'metrics.cost')]) AS cost, trim(cells[list_position(header, 'metrics.conversions')]) AS conversions,
+        trim(cells[list_position(header, 'metrics.conversions_value')]) AS conversions_value,
+        trim(cells[list_position(header, 'metrics.value_per_conversion')]) AS vpc, trim(cells[list_position(header, 'metrics.ctr')]) AS ctr
+      FROM r)
+SELECT row_no, item_id, CAST(d AS DATE) AS date, TRY_CAST(clicks AS DOUBLE) AS clicks, TRY_CAST(impressions AS DOUBLE) AS impressions,
+  TRY_CAST(cost AS DOUBLE) AS cost, TRY_CAST(conversions AS DOUBLE) AS conversions,
+  TRY_CAST(conversions_value AS DOUBLE) AS conversions_value,
+  CASE WHEN vpc = '' THEN 0.0 ELSE TRY_CAST(vpc AS DOUBLE) END AS value_per_conversion,
+  CASE WHEN ctr = '' THEN 0.0 ELSE TRY_CAST(ctr AS DOUBLE) END AS ctr, 'Google Shopping' AS source
+FROM c WHERE item_id IS NOT NULL AND item_id <> '' AND regexp_full_match(d, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(d AS DATE) IS NOT NULL
+"""
+
+
 def _reject(df: DataFrame, table: str, reason: Column, raw: Column) -> DataFrame:
     return df.select(F.lit(table).alias("table_name"), "row_no", reason.alias("reason"),
                      raw.cast("string").alias("raw"))

@@ -33,6 +33,21 @@ SELECT sheet, row_no, CAST(i - 1 AS INTEGER) AS pos, header[i] AS column_name, C
 FROM r, range(1, len(header) + 1) t(i)
 """
 
+SHEET_MISSING_COLUMNS_SQL = """
+WITH req(sheet, column_name) AS (VALUES
+  ('products_main', 'id'), ('products_main', 'title'), ('products_main', 'asin'), ('products_main', 'link'),
+  ('products_test', 'id'), ('products_test', 'title'), ('products_test', 'asin'), ('products_test', 'link'),
+  ('site_daily', 'Day'), ('site_daily', 'Revenue'), ('site_daily', 'Visitors'), ('site_daily', 'Orders'),
+  ('google_shopping', 'segments.product_item_id'), ('google_shopping', 'segments.date'),
+  ('google_shopping', 'metrics.value_per_conversion'), ('google_shopping', 'metrics.ctr'),
+  ('google_search', 'campaign.name'), ('google_search', 'segments.date'), ('google_search', 'metrics.value_per_conversion'),
+  ('facebook', 'Day'), ('facebook', 'Amount Spent'), ('facebook', 'Purchases'), ('facebook', 'Purchases Conversion Value')),
+h AS (SELECT sheet, cells AS header FROM sheet_rows WHERE row_no = 0)
+SELECT req.sheet, req.column_name FROM req LEFT JOIN h USING (sheet)
+WHERE NOT COALESCE(list_contains(h.header, req.column_name), false)
+"""
+
+
 def headers(sheet_rows: DataFrame) -> DataFrame:
     """One header (cells of row 0) per sheet."""
     return sheet_rows.where(F.col("row_no") == 0) \
