@@ -88,7 +88,7 @@ def tiktok_spend(records: DataFrame, names: DataFrame, days: int = config.TIKTOK
     # One row per run (days x advertisers): numbering it needs no partitioning.
     runs = batch.select("run_day", "advertiser_id").distinct() \
         .withColumn("run", F.row_number().over(Window.orderBy("run_day", "advertiser_id")).cast("bigint"))
-    rows = batch.join(F.broadcast(runs), ["run_day", "advertiser_id"])
+    rows = batch.join(runs, ["run_day", "advertiser_id"])
     ranked = rows.withColumn("rank", F.row_number().over(
         Window.partitionBy("run").orderBy(*TIKTOK_ID_ORDER, "page", "pos")).cast("bigint")) \
         .select("run", "rank", *payload)

@@ -177,8 +177,8 @@ def flag_spans(fraud: DataFrame, calendar: DataFrame, retention: int = config.FR
     """Per fraud row with an id: the runs [R, E] at which it flags its device.
 
     R is the run that appended the row (``arrived`` when given, else its
-    received day).  The day lookup is broadcast: one row per calendar day of
-    the run span.
+    received day).  The day lookup has one row per calendar day of the run
+    span; AQE broadcasts it after checking its runtime size.
     """
     arrived = F.col("arrived") if "arrived" in fraud.columns else F.col("received_date")
     first_run = calendar.select(F.min("run")).scalar()
@@ -188,7 +188,7 @@ def flag_spans(fraud: DataFrame, calendar: DataFrame, retention: int = config.FR
         .withColumn("x", F.to_date(F.col("install_time") + F.expr(f"INTERVAL {retention} DAYS"))) \
         .withColumn("first_run", first_run).withColumn("last_run", last_run) \
         .withColumn("x_in", F.least("x", "last_run")) \
-        .join(F.broadcast(lookup), F.col("x_in") == F.col("day"), "left")
+        .join(lookup, F.col("x_in") == F.col("day"), "left")
     # Beyond the last run a flag stays in the store for good.
     reach = F.when(F.col("install_time").isNull(), F.col("last_run")) \
         .when(F.col("x") < F.col("first_run"), arrived) \
@@ -246,7 +246,7 @@ def late_flag_removals(events: DataFrame, fraud: DataFrame, routes: DataFrame,
     spans = flag_spans(fraud, calendar, retention)
     hist = _key_history(loaded_rows(events, spans)).join(_device_reach(spans), "device_id", "left")
     gone = hist.where(F.col("reach") > F.col("last_load")) \
-        .join(F.broadcast(calendar.select(F.col("run").alias("last_load"), F.col("next_run").alias("after"))),
+        .join(calendar.select(F.col("run").alias("last_load"), F.col("next_run").alias("after")),
               "last_load", "left")
     runs = _device_flag_runs(spans)
     removal = gone.join(runs, "device_id").where(F.col("flag_to") > F.col("last_load")) \
@@ -325,14 +325,14 @@ class _Inputs:
     The routes (one row per received day and report type) feed the run
     calendar, its bounds and the routed rows, and deriving them means a
     shuffle of all attachment rows; they are computed once and checkpointed
-    to the shared folder.  Events and fraud rows are a scan plus a broadcast
-    semi join against them.
+    to the shared folder.  Events and fraud rows are a scan plus a join against
+    them, which AQE broadcasts once it has measured them.
     """
 
     def __init__(self, spark: SparkSession, base: str):
         self.rows = read_table(spark, base, "attribution_rows")
         self.routes = materialize(routed_reports(self.rows))
-        self.routed = routed_rows(self.rows, F.broadcast(self.routes))
+        self.routed = routed_rows(self.rows, self.routes)
         self.events = activation_events(self.routed)
         self.fraud = fraud_rows(self.routed)
 

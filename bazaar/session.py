@@ -25,6 +25,9 @@ def build_session(master: str | None = None, app_name: str = "bazaar",
     The session time zone is UTC because every timestamp in the data is a
     wall-clock value without a zone; AQE is on so joins and aggregates pick
     broadcast or sort-merge plans and coalesce shuffle partitions at run time.
+    The jobs give no broadcast hints: a side is broadcast only when AQE has
+    measured it under ``spark.sql.adaptive.autoBroadcastJoinThreshold``, and
+    joins fall back to sort-merge (with skew splitting) beyond that.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:

@@ -1,8 +1,9 @@
 """Worksheet exports: one row per sheet row, cells as an array of text.
 
-Row 0 of a sheet is its header.  Headers are tiny (one row per sheet), so
-they are joined to the data rows with a broadcast and every lookup of a
-column by name is an array lookup on the row itself - no pivot, no shuffle.
+Row 0 of a sheet is its header.  Headers are tiny (one row per sheet); they
+are joined to the data rows (AQE broadcasts them after measuring their size
+at run time) and every lookup of a column by name is an array lookup on the
+row itself - no pivot.
 """
 
 from __future__ import annotations
@@ -61,7 +62,7 @@ def sheet_records(sheet_rows: DataFrame) -> DataFrame:
     sheets without a header row are left out.
     """
     data = sheet_rows.where(F.col("row_no") > 0)
-    joined = data.join(F.broadcast(headers(sheet_rows)), "sheet", "inner")
+    joined = data.join(headers(sheet_rows), "sheet", "inner")
     ex = joined.select("sheet", "row_no", "cells", F.posexplode("header").alias("pos", "column_name"))
     return ex.select(
         "sheet", "row_no", F.col("pos").cast("int").alias("pos"), "column_name",
@@ -78,7 +79,7 @@ def sheet_frame(sheet_rows: DataFrame, sheet: str, names: Sequence[str] | Mappin
     """
     mapping = dict(names) if isinstance(names, Mapping) else {n: n for n in names}
     rows = sheet_rows.where((F.col("sheet") == sheet) & (F.col("row_no") > 0))
-    joined = rows.join(F.broadcast(headers(sheet_rows).where(F.col("sheet") == sheet)), "sheet", "inner")
+    joined = rows.join(headers(sheet_rows).where(F.col("sheet") == sheet), "sheet", "inner")
     cols = [F.col("row_no")]
     for name, out in mapping.items():
         idx = F.array_position("header", F.lit(name)).cast("int")
@@ -99,6 +100,6 @@ def sheet_missing_columns(sheet_rows: DataFrame,
     req = spark.createDataFrame([(s, c) for s, cols in required.items() for c in cols],
                                 "sheet string, column_name string")
     h = headers(sheet_rows)
-    joined = req.join(F.broadcast(h), "sheet", "left")
+    joined = req.join(h, "sheet", "left")
     present = F.coalesce(F.array_contains("header", F.col("column_name")), F.lit(False))
     return joined.where(~present).select("sheet", "column_name")
