@@ -74,6 +74,38 @@ def tiktok_run_batches(records: DataFrame, days: int = config.TIKTOK_WINDOW_DAYS
                          & (F.col("stat_day") <= F.col("run_day")))
 
 
+def _rank_within_run(rows: DataFrame) -> DataFrame:
+    """1-based rank of each record inside its run, ordered by stat_day,
+    campaign_id, ad_type (then page and position).
+
+    A run is never ranked whole in one task: records are ranked inside each
+    (run, day, campaign) bucket, and two running totals of bucket sizes - per
+    campaign within a day, per day within a run - shift those ranks.
+    """
+    day_key, camp_key = ["run", "stat_day"], ["run", "stat_day", "campaign_id"]
+    inner = rows.withColumn("__r", F.row_number().over(
+        Window.partitionBy(*camp_key).orderBy("ad_type", "page", "pos")))
+    camps = rows.groupBy(*camp_key).agg(F.count(F.lit(1)).alias("__n"))
+    camps = camps.withColumn("__camp_off", F.coalesce(F.sum("__n").over(
+        Window.partitionBy(*day_key).orderBy(F.col("campaign_id").asc_nulls_first())
+        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    days = rows.groupBy(*day_key).agg(F.count(F.lit(1)).alias("__d"))
+    days = days.withColumn("__day_off", F.coalesce(F.sum("__d").over(
+        Window.partitionBy("run").orderBy(F.col("stat_day").asc_nulls_first())
+        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    c = camps.select(*[F.col(k).alias(f"__c_{k}") for k in camp_key], "__camp_off")
+    d = days.select(*[F.col(k).alias(f"__d_{k}") for k in day_key], "__day_off")
+    on_camp = F.lit(True)
+    for k in camp_key:
+        on_camp = on_camp & F.col(k).eqNullSafe(F.col(f"__c_{k}"))
+    on_day = F.lit(True)
+    for k in day_key:
+        on_day = on_day & F.col(k).eqNullSafe(F.col(f"__d_{k}"))
+    joined = inner.join(c, on_camp).join(d, on_day)
+    rank = (F.col("__day_off") + F.col("__camp_off") + F.col("__r")).cast("bigint")
+    return joined.withColumn("rank", rank).select(*rows.columns, "rank")
+
+
 def tiktok_spend(records: DataFrame, names: DataFrame, days: int = config.TIKTOK_WINDOW_DAYS,
                  prior: DataFrame | None = None) -> DataFrame:
     """The stored TikTok table after replaying every run in (run_day, account) order.
@@ -89,9 +121,7 @@ def tiktok_spend(records: DataFrame, names: DataFrame, days: int = config.TIKTOK
     runs = batch.select("run_day", "advertiser_id").distinct() \
         .withColumn("run", F.row_number().over(Window.orderBy("run_day", "advertiser_id")).cast("bigint"))
     rows = batch.join(runs, ["run_day", "advertiser_id"])
-    ranked = rows.withColumn("rank", F.row_number().over(
-        Window.partitionBy("run").orderBy(*TIKTOK_ID_ORDER, "page", "pos")).cast("bigint")) \
-        .select("run", "rank", *payload)
+    ranked = _rank_within_run(rows).select("run", "rank", *payload)
     if prior is not None:
         ranked = ranked.unionByName(prior.select(F.lit(0).cast("bigint").alias("run"),
                                                  F.col("id").alias("rank"), *payload))
