@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import base64
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bazaar.session import scratch_dir
+
 #: Split pattern of the rank files: contractions, then letters, digits or other
 #: signs with one leading space, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -38,3 +41,17 @@ def encoder(ranks: dict[bytes, int]):
     import tiktoken
 
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder under the shared checkpoint folder and
+    read it again: computed once, readable in part and safe from lost executors."""
+    path = f"{scratch_dir(df.sparkSession).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def small_side(df: DataFrame, rows: int) -> DataFrame:
+    """Mark a stored side for broadcast if it has at most ``rows`` rows; a larger
+    one is left to a shuffled join."""
+    return F.broadcast(df) if df.count() <= rows else df
