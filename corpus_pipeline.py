@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from bazaar.llm import packing, perplexity
-from bazaar.llm.texts import read, tokenizer_file
+from bazaar.llm import jaccard, packing, passages, perplexity
+from bazaar.llm.texts import read, small_side, stored, tokenizer_file
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -13,9 +14,39 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return perplexity.judge(docs, read(spark, sf_dir, "labels")).where("keep").select(*docs.columns)
 
 
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document, that of the smallest id, of each group of similar ones.
+
+    Rows that share an id stay or go together.
+    """
+    found = jaccard.similar_documents(docs)
+    repeats = stored(found.where("doc_id != component_id").select("doc_id").distinct(), "near-duplicates")
+    return docs.join(small_side(repeats, jaccard.MOST_BROADCAST), "doc_id", "left_anti").select(*docs.columns)
+
+
+def drop_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without the passages that stand more than once; ``n_chars`` follows."""
+    rows = passages.without_repeats(docs).select("doc.*", passages.whole_characters("kept").alias("_kept"))
+    left = {"text": F.col("_kept"), "n_chars": F.length("_kept").cast("long")}
+    return rows.select(*(left[c].alias(c) if c in left else c for c in docs.columns))
+
+
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of the tokenized documents with their place in training sequences."""
     return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
-STAGES = [("quality", keep_good), ("packing", pack)]
+STAGES = [
+    ("quality", keep_good),
+    ("near duplicates", drop_near_duplicates),
+    ("repeated passages", drop_passages),
+    ("packing", pack),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the stages to ``documents``; each result is stored before the next."""
+    docs = read(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    return docs
