@@ -30,8 +30,15 @@ from bazaar.llm.texts import read, small_side, stored
 WINDOW, GRAM = 200, 50
 #: Windows of a text that are handled at a time.
 CHUNK = 1 << 20
-#: Most rows of places that are broadcast to the texts instead of shuffling these.
-MOST_BROADCAST = 4_000_000
+#: Rows of blocks that a task counts at a time.
+HELD = 5000
+#: Most places (a few numbers each) that are broadcast to the texts instead of
+#: shuffling these.
+MOST_BROADCAST = 8_000_000
+#: What ``cut`` returns.
+CUT = "kept binary, spans long"
+#: Bits for the number of windows beside a run's first place.
+RUN_BITS = 21
 #: Stands for a null id in joins.
 NO_ID = -2 ** 63
 
@@ -107,40 +114,67 @@ def find_blocks(docs: DataFrame) -> DataFrame:
 
 def copy_blocks(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The bytes of wanted blocks."""
-    places = wanted.select("doc_id", "mark", F.struct("gram", "block", "first", "windows", "copies").alias("place"))
+    places = wanted.select("doc_id", "mark", F.struct("gram", "first", "windows", "copies").alias("place"))
     places = stored(places.groupBy("doc_id", "mark").agg(F.collect_list("place").alias("places")), "block-places")
-    rows = docs.join(small_side(places, MOST_BROADCAST // 8), ["doc_id", "mark"]).select("*", F.explode("places").alias("p"))
+    rows = docs.join(small_side(places, MOST_BROADCAST // 4, "places"), ["doc_id", "mark"]).select("*", F.explode("places").alias("p"))
     return rows.select("doc_id", "mark", "p.gram", "p.first", "p.copies", F.expr(f"substring(data, p.first + 1, p.windows + {WINDOW - 1})").alias("data"))
 
 
+def count_windows(rows: pd.DataFrame, across: set[int]) -> pd.DataFrame:
+    """Runs of repeated windows in blocks that stand once; windows of grams in
+    ``across`` are returned one by one with their id, to be counted elsewhere."""
+    grams = Grams()
+    ids = [grams.windows(data) for data in rows["data"]]
+    size = np.array([len(x) for x in ids])
+    row = np.repeat(np.arange(len(rows)), size)
+    place = rows["first"].to_numpy()[row] + np.arange(len(row)) - np.repeat(size.cumsum() - size, size)
+    ids, once = np.concatenate(ids), (rows["copies"].to_numpy() == 1)[row]
+    _, same, times = np.unique(ids, return_inverse=True, return_counts=True)
+    open_ = rows["gram"].isin(across).to_numpy()[row]
+    settled = (times[same] > 1) & once & ~open_
+    start = np.flatnonzero(settled & ~(np.append(False, settled[:-1]) & np.append(False, row[1:] == row[:-1])))
+    end = np.flatnonzero(settled & ~(np.append(settled[1:], False) & np.append(row[1:] == row[:-1], False)))
+    at = np.concatenate((start, np.flatnonzero(open_)))
+    return pd.DataFrame({"doc_id": rows["doc_id"].to_numpy()[row[at]], "mark": rows["mark"].to_numpy()[row[at]], "first": place[at],
+                         "windows": np.concatenate((end - start + 1, np.ones(len(at) - len(start), dtype="int64"))),
+                         "id": pd.array(ids[at].view("int64"), "Int64").copy(), "once": once[at], "open": open_[at]})
+
+
 def refine(blocks: DataFrame) -> DataFrame:
-    """Runs of repeated windows in blocks that stand once, from blocks of equal grams."""
-    schema = "doc_id long, mark int, first int, windows int, id long, copies int"
+    """Runs of repeated windows in blocks that stand once, from blocks of equal grams.
 
+    Each task holds at most ``HELD`` rows besides one batch.  A gram that doesn't
+    end in its partition, or has more rows than that, is counted by a shuffle.
+    """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = list(batches)
-        if not parts:
-            return
-        rows = pd.concat(parts, ignore_index=True)
-        grams = Grams()
-        ids = [grams.windows(data) for data in rows["data"]]
-        size = np.array([len(x) for x in ids])
-        row = np.repeat(np.arange(len(rows)), size)
-        ids = np.concatenate(ids)
-        place = rows["first"].to_numpy()[row] + np.arange(len(row)) - np.repeat(size.cumsum() - size, size)
-        gram, copies = rows["gram"].to_numpy()[row], rows["copies"].to_numpy()[row]
-        _, same, times = np.unique(ids, return_inverse=True, return_counts=True)
-        # The first and the last gram may go on in the neighbouring partitions.
-        across = (gram == gram[0]) | (gram == gram[-1])
-        found = pd.DataFrame({"doc_id": rows["doc_id"].to_numpy()[row], "mark": rows["mark"].to_numpy()[row], "first": place, "windows": 1, "id": pd.array(ids.view("int64"), "Int64"), "copies": copies})
-        found.loc[~across, "id"] = pd.NA
-        yield found[across | ((times[same] > 1) & (copies == 1))]
-
+        held, across = [], set()
+        for batch in batches:
+            if not len(batch):
+                continue
+            if not held and not across:
+                across.add(batch["gram"].iloc[0])
+            held.append(batch)
+            if sum(map(len, held)) >= HELD:
+                rows = pd.concat(held, ignore_index=True)
+                last = rows["gram"] == rows["gram"].iloc[-1]
+                if last.sum() >= HELD:
+                    across.add(rows["gram"].iloc[-1])
+                    last[:] = False
+                held = [rows[last]] if last.any() else []
+                if not last.all():
+                    yield count_windows(rows[~last].reset_index(drop=True), across)
+        if held:
+            rows = pd.concat(held, ignore_index=True)
+            yield count_windows(rows, across | {rows["gram"].iloc[-1]})
+
+    # A gram that fills up to the end of its partition was put into ``across`` above
+    # or is the last one held, so its windows are never settled by one task alone.
+    schema = "doc_id long, mark int, first int, windows int, id long, once boolean, open boolean"
     found = stored(blocks.repartitionByRange("gram", "data").sortWithinPartitions("gram").mapInPandas(count, schema), "windows")
-    across = found.where("id IS NOT NULL")
+    across = found.where("open")
     repeated = across.groupBy("id").agg(F.count("*").alias("n")).where("n > 1").select("id")
-    settled = across.where("copies = 1").join(repeated, "id").select(found.columns)
-    return found.where("id IS NULL").unionByName(settled).select("doc_id", "mark", "first", "windows")
+    settled = across.where("once").join(repeated, "id").select(found.columns)
+    return found.where("NOT open").unionByName(settled).select("doc_id", "mark", "first", "windows")
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
@@ -157,7 +191,6 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     return shared.where("NOT differ").select(columns).unionByName(copied).unionByName(refine(copy_blocks(docs, wanted)))
 
 
-@F.pandas_udf("kept binary, spans long")
 def cut(data: pd.Series, runs: pd.Series) -> pd.DataFrame:
     """The bytes that no window of the runs covers, and the number of runs taken out."""
     kept, spans = [], []
@@ -167,19 +200,21 @@ def cut(data: pd.Series, runs: pd.Series) -> pd.DataFrame:
             spans.append(0)
             continue
         edges = np.zeros(len(text) + 1, dtype="int32")
-        first = np.array([r["first"] for r in found])
+        first, windows = found >> RUN_BITS, found & ((1 << RUN_BITS) - 1)
         np.add.at(edges, first, 1)
-        np.add.at(edges, first + np.array([r["windows"] for r in found]) + WINDOW - 1, -1)
+        np.add.at(edges, first + windows + WINDOW - 1, -1)
         gone = edges.cumsum()[:-1] > 0
         kept.append(np.frombuffer(text, dtype="uint8")[~gone].tobytes())
         spans.append(int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()))
     return pd.DataFrame({"kept": kept, "spans": spans})
 
 
-@F.pandas_udf("string")
-def whole_characters(data: pd.Series) -> pd.Series:
+def whole_characters(data: str) -> Column:
     """Bytes as text, without what is left of characters that were cut apart."""
-    return data.map(lambda x: bytes(x).decode("utf-8", "ignore"))
+    def decode(batch: pd.Series) -> pd.Series:
+        return batch.map(lambda x: bytes(x).decode("utf-8", "ignore"))
+
+    return F.pandas_udf(decode, "string")(data)
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -189,10 +224,11 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     ``spans`` the number of runs taken out.  Texts shorter than a window and null or
     empty ones stay as they are; all copies lose what is as long as a window.
     """
-    runs = repeated_runs(as_bytes(docs)).groupBy("doc_id", "mark").agg(F.collect_list(F.struct("first", "windows")).alias("runs"))
-    runs = small_side(stored(runs, "runs"), MOST_BROADCAST // 8)
+    packed = F.shiftleft(F.col("first").cast("long"), RUN_BITS) + F.col("windows")
+    runs = repeated_runs(as_bytes(docs)).groupBy("doc_id", "mark").agg(F.collect_list(packed).alias("runs"))
+    runs = small_side(stored(runs, "runs"), MOST_BROADCAST, "runs")
     rows = docs.select(F.struct("*").alias("doc")).select("doc", *(c.alias(n) for n, c in byte_columns("doc.doc_id", "doc.text").items()))
-    return rows.join(runs, ["doc_id", "mark"], "left").select("doc", "data", cut("data", "runs").alias("cut")).select("doc", "data", "cut.*")
+    return rows.join(runs, ["doc_id", "mark"], "left").select("doc", "data", F.pandas_udf(cut, CUT)("data", "runs").alias("cut")).select("doc", "data", "cut.*")
 
 
 def repeated_passages_job(spark: SparkSession, base: str) -> DataFrame:

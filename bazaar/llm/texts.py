@@ -51,7 +51,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def small_side(df: DataFrame, rows: int) -> DataFrame:
-    """Mark a stored side for broadcast if it has at most ``rows`` rows; a larger
-    one is left to a shuffled join."""
-    return F.broadcast(df) if df.count() <= rows else df
+def small_side(df: DataFrame, most: int, items: str | None = None) -> DataFrame:
+    """Mark a stored side for broadcast if it has at most ``most`` rows, or items in
+    the arrays of column ``items``; a larger one is left to a shuffled join."""
+    n = df.agg(F.sum(F.size(items)) if items else F.count("*")).first()[0] or 0
+    return F.broadcast(df) if n <= most else df
