@@ -101,7 +101,11 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
         table[row[part], column[part] - start] = 1
         used = np.flatnonzero(table.any(axis=1))
         both[np.ix_(used, used)] += table[used] @ table[used].T
-    return 100 * both >= percent * (size[:, None] + size[None, :] - both)
+    near = np.empty(both.shape, dtype=bool)
+    for at in range(0, len(sets), 128):
+        common = both[at:at + 128].astype("float64")
+        near[at:at + 128] = 100 * common >= percent * (size[at:at + 128, None] + size[None, :] - common)
+    return near
 
 
 def spanning_links(near: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -129,10 +133,13 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         strings = Substrings()
         for batch in batches:
-            sets = [shingles(text.encode("utf-8", "surrogatepass").lower(), strings, words) for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "n_shingles": [len(s) for s in sets],
-                                "same": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
-                                "keys": [keys(s, percent).view("int64") for s in sets]})
+            rows = []
+            for text in batch.pop("text"):
+                found = shingles(text.encode("utf-8", "surrogatepass").lower(), strings, words)
+                rows.append((len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(), keys(found, percent).view("int64")))
+            out = pd.DataFrame(rows, columns=["n_shingles", "same", "keys"])
+            out.insert(0, "doc_id", batch["doc_id"].astype("Int64").to_numpy())
+            yield out.astype({"doc_id": "Int64"})
 
     described = stored(docs.mapInPandas(describe, "doc_id long, n_shingles long, same binary, keys array<long>"), "shingle-keys")
     known = described.where("n_shingles > 0 AND doc_id IS NOT NULL")

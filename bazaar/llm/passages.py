@@ -121,23 +121,27 @@ def copy_blocks(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def count_windows(rows: pd.DataFrame, across: set[int]) -> pd.DataFrame:
-    """Runs of repeated windows in blocks that stand once; windows of grams in
-    ``across`` are returned one by one with their id, to be counted elsewhere."""
+    """Runs of repeated windows in blocks that stand once.
+
+    Of grams in ``across`` other tasks may have windows too, so one row for each
+    distinct window is added with its id; ``once`` tells that it waits for a match.
+    """
     grams = Grams()
     ids = [grams.windows(data) for data in rows["data"]]
     size = np.array([len(x) for x in ids])
     row = np.repeat(np.arange(len(rows)), size)
     place = rows["first"].to_numpy()[row] + np.arange(len(row)) - np.repeat(size.cumsum() - size, size)
     ids, once = np.concatenate(ids), (rows["copies"].to_numpy() == 1)[row]
-    _, same, times = np.unique(ids, return_inverse=True, return_counts=True)
+    _, one, same, times = np.unique(ids, return_index=True, return_inverse=True, return_counts=True)
     open_ = rows["gram"].isin(across).to_numpy()[row]
-    settled = (times[same] > 1) & once & ~open_
+    settled = (times[same] > 1) & once
     start = np.flatnonzero(settled & ~(np.append(False, settled[:-1]) & np.append(False, row[1:] == row[:-1])))
     end = np.flatnonzero(settled & ~(np.append(settled[1:], False) & np.append(row[1:] == row[:-1], False)))
-    at = np.concatenate((start, np.flatnonzero(open_)))
+    at = np.concatenate((start, one[open_[one]]))
+    waits, is_open = once & (times[same] == 1), np.arange(len(at)) >= len(start)
     return pd.DataFrame({"doc_id": rows["doc_id"].to_numpy()[row[at]], "mark": rows["mark"].to_numpy()[row[at]], "first": place[at],
                          "windows": np.concatenate((end - start + 1, np.ones(len(at) - len(start), dtype="int64"))),
-                         "id": pd.array(ids[at].view("int64"), "Int64").copy(), "once": once[at], "open": open_[at]})
+                         "id": pd.array(ids[at].view("int64"), "Int64").copy(), "once": waits[at], "open": is_open})
 
 
 def refine(blocks: DataFrame) -> DataFrame:
@@ -167,8 +171,6 @@ def refine(blocks: DataFrame) -> DataFrame:
             rows = pd.concat(held, ignore_index=True)
             yield count_windows(rows, across | {rows["gram"].iloc[-1]})
 
-    # A gram that fills up to the end of its partition was put into ``across`` above
-    # or is the last one held, so its windows are never settled by one task alone.
     schema = "doc_id long, mark int, first int, windows int, id long, once boolean, open boolean"
     found = stored(blocks.repartitionByRange("gram", "data").sortWithinPartitions("gram").mapInPandas(count, schema), "windows")
     across = found.where("open")
