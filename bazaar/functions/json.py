@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 
 def is_json_object(col: Column | str) -> Column:
     """True when the text is a complete JSON object (truncated text is not)."""
-    return F.json_object_keys(_c(col)).isNotNull()
+    return F.json_object_keys(_c(col)).isNotNull() & _is_one_value(_c(col))
 
 
 def is_json_array(col: Column | str) -> Column:
     """True when the text is a complete JSON array."""
-    return F.json_array_length(_c(col)).isNotNull()
+    return F.json_array_length(_c(col)).isNotNull() & _is_one_value(_c(col))
+
+
+def _is_one_value(c: Column) -> Column:
+    """False when more text follows the JSON value."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1, F.lit(False))
 
 
 def parse_object(col: Column | str, schema: str) -> Column:

@@ -11,7 +11,7 @@ from bazaar.functions.text import strip
 
 # Date-time text with an optional fraction, 'T' or space separator and an
 # optional zone suffix ('Z', '+03:00', '-0500').
-_LOCAL_PART = r"^(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?))?"
+_LOCAL_PART = r"^(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?))?(?: ?(?:Z|UTC|[+-]\d{2}(?::?\d{2})?))?$"
 
 
 def strip_timezone(col: Column | str) -> Column:

@@ -128,7 +128,8 @@ def tiktok_spend(records: DataFrame, names: DataFrame, days: int = config.TIKTOK
     # The run that deletes a row: the next run whose batch has the same key.
     key_runs = ranked.select(*TIKTOK_KEY, "run").distinct()
     nxt = key_runs.withColumn("death", F.lead("run").over(Window.partitionBy(*TIKTOK_KEY).orderBy("run")))
-    ranked = ranked.join(nxt, TIKTOK_KEY + ["run"])
+    # A key with a null part matches nothing, so its rows are never replaced.
+    ranked = ranked.join(nxt, TIKTOK_KEY + ["run"], "left")
     summary = ranked.groupBy("run", "death").agg(F.max("rank").alias("max_rank"))
     offsets = run_offsets(summary)
     survivors = ranked.where(F.col("death").isNull()).join(offsets, "run")

@@ -355,4 +355,4 @@ def write_content_report(report: DataFrame, path: str) -> None:
     from bazaar.sources.files import write_report
 
     key = "sku" if "sku" in report.columns else "wb_sku"
-    write_report(report.orderBy(F.col("video_days").desc_nulls_last(), key).coalesce(1), path)
+    write_report(report.orderBy(F.col("video_days").desc_nulls_last(), key), path)

@@ -67,7 +67,7 @@ _ACTIVATIONS_SQL = "WITH routes AS (" + ROUTED_REPORTS_SQL + """),
 rows AS (SELECT DISTINCT ON (message_id, file_name, row_no) * FROM attribution_rows),
 conv AS (SELECT r.* FROM rows r JOIN routes t ON r.message_id = t.message_id AND r.file_name = t.file_name
          WHERE t.stem = 'partner_exports-conversions_30_day_from_install'),
-he AS (SELECT message_id, file_name, bool_or(event_time_dt IS NOT NULL) AS has_event FROM conv GROUP BY 1, 2),
+he AS (SELECT message_id, file_name, coalesce(bool_or(regexp_matches(trim(event_time_dt), '^[0-9]{4}-[0-9]{2}-[0-9]{2}')), false) AS has_event FROM conv GROUP BY 1, 2),
 a AS (SELECT c.* EXCLUDE (install_time), NULLIF(lower(trim(c.appsflyer_id, ' ' || chr(9) || chr(10) || chr(13))), '') AS device_id, TRY_CAST(CASE WHEN regexp_matches(trim(c.event_time_dt, ' ' || chr(9) || chr(10) || chr(13)), '^[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN replace(regexp_extract(trim(c.event_time_dt, ' ' || chr(9) || chr(10) || chr(13)), '^([0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?)?)', 1), 'T', ' ') END AS TIMESTAMP) AS event_time,
              TRY_CAST(CASE WHEN regexp_matches(trim(c.install_time_dt, ' ' || chr(9) || chr(10) || chr(13)), '^[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN replace(regexp_extract(trim(c.install_time_dt, ' ' || chr(9) || chr(10) || chr(13)), '^([0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?)?)', 1), 'T', ' ') END AS TIMESTAMP) AS install_time, he.has_event
       FROM conv c JOIN he USING (message_id, file_name) WHERE lower(trim(c.event_name, ' ' || chr(9) || chr(10) || chr(13))) = 'af_realtime_activation'),
@@ -104,13 +104,13 @@ def activation_rows(routed: DataFrame) -> DataFrame:
     """All activation rows of routed conversion files, rejects included.
 
     ``device_id`` is null for rows without a usable id; ``date`` is the
-    event date, or the install date for a file that has no event time at
-    all.  Keeps ``received_date`` and ``message_id`` for the replay.
+    event date, or the install date for a file without any readable event
+    time.  Keeps ``received_date`` and ``message_id`` for the replay.
     """
     conv = routed.where(F.col("stem") == CONVERSIONS).drop(*UNUSED_COLUMNS) \
         .where(F.lower(strip("event_name")) == ACTIVATION)
     has_event = routed.where(F.col("stem") == CONVERSIONS).groupBy("message_id", "file_name") \
-        .agg(F.max(F.col("event_time_dt").isNotNull()).alias("__has_event"))
+        .agg(F.max(strip_timezone("event_time_dt").isNotNull()).alias("__has_event"))
     rows = conv.join(has_event, ["message_id", "file_name"], "left") \
         .withColumn("device_id", normalize_id("appsflyer_id")) \
         .withColumn("event_time", strip_timezone("event_time_dt")) \

@@ -175,7 +175,7 @@ def split_by_marketplace(report: DataFrame) -> dict[str, DataFrame]:
 def write_low_stock_reports(report: DataFrame, out_dir: str) -> None:
     """Write one CSV report per marketplace, earliest orders first."""
     for mp, df in split_by_marketplace(report).items():
-        write_report(df.orderBy(F.col("order_ts").asc_nulls_first()).coalesce(1), f"{out_dir}/{mp}")
+        write_report(df.orderBy(F.col("order_ts").asc_nulls_first()), f"{out_dir}/{mp}")
 
 
 def low_stock_by_manager(alerts: DataFrame) -> DataFrame:

@@ -101,11 +101,12 @@ def ozon_margin(coefficients: DataFrame, latest_prices: DataFrame) -> DataFrame:
     joined = coef.join(by_sku, "sku", "left") \
         .withColumn("fee_base", last_mile_fee(F.col("base_price"))) \
         .withColumn("fee_price", last_mile_fee(F.col("p")))
-    returns_factor = F.lit(1) + F.try_divide(F.col("return_share"), F.col("buyout_share"))
-    numer = F.col("a") * F.col("p") + F.col("b") + (F.col("fee_base") - F.col("fee_price")) * returns_factor
+    # Over one divisor, so that only the final quotient is rounded.
+    fees = (F.col("fee_base") - F.col("fee_price")).cast("decimal(16,6)") * (F.col("buyout_share") + F.col("return_share"))
+    numer = (F.col("a") * F.col("p") + F.col("b")) * F.col("buyout_share") + fees
     margin = F.when(F.col("p").isNull() | (F.col("p") == 0) | F.col("buyout_share").isNull()
                     | (F.col("buyout_share") == 0), F.lit(None)) \
-        .otherwise(F.round(F.try_divide(numer, F.col("p")) * F.lit(100), 1))
+        .otherwise(F.round(F.try_divide(numer * F.lit(100), F.col("p") * F.col("buyout_share")), 1))
     return joined.select("sku", "barcode", F.col("p").cast("decimal(12,2)").alias("p"),
                          F.col("fee_base").cast("decimal(20,4)").alias("fee_base"),
                          F.col("fee_price").cast("decimal(20,4)").alias("fee_price"),

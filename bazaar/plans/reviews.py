@@ -69,7 +69,7 @@ def negative_reviews(reviews: DataFrame, report_time: dt.datetime = config.REVIE
 
 def write_negative_reviews(df: DataFrame, path: str) -> None:
     """Detailed report file, newest reviews first."""
-    write_report(df.orderBy(F.col("created_at").desc(), "review_id").coalesce(1), path)
+    write_report(df.orderBy(F.col("created_at").desc(), "review_id"), path)
 
 
 def review_rating_by_sku(reviews: DataFrame, max_rating: int = config.NEGATIVE_MAX_RATING) -> DataFrame:

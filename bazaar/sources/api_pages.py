@@ -178,7 +178,7 @@ def tiktok_report_records(pages: DataFrame, keep_position: bool = False) -> Data
         F.coalesce(F.try_element_at(mets, F.lit("campaign_id")),
                    F.try_element_at(dims, F.lit("campaign_id"))).alias("campaign_id"),
         F.try_element_at(dims, F.lit("ad_type")).alias("ad_type"),
-        parse_day(F.substring(F.try_element_at(dims, F.lit("stat_time_day")), 1, 10)).alias("stat_day"),
+        F.to_date(strip_timezone(F.try_element_at(dims, F.lit("stat_time_day")))).alias("stat_day"),
     ]
     cols += [plain_unsigned_double(F.try_element_at(mets, F.lit(m))).alias(m) for m in TIKTOK_METRICS]
     cols.append(F.try_element_at(mets, F.lit("currency")).alias("currency"))
@@ -198,7 +198,7 @@ def tiktok_metric_rejects(pages: DataFrame) -> DataFrame:
         F.coalesce(F.try_element_at(mets, F.lit("campaign_id")),
                    F.try_element_at(dims, F.lit("campaign_id"))).alias("campaign_id"),
         F.try_element_at(dims, F.lit("ad_type")).alias("ad_type"),
-        parse_day(F.substring(F.try_element_at(dims, F.lit("stat_time_day")), 1, 10)).alias("stat_day"),
+        F.to_date(strip_timezone(F.try_element_at(dims, F.lit("stat_time_day")))).alias("stat_day"),
         F.explode(metric_only).alias("metric", "raw"))
     return exploded.where(F.col("raw").isNotNull() & ~is_plain_unsigned(F.col("raw")))
 

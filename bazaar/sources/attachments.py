@@ -1,24 +1,16 @@
-"""Mailed partner reports: routing of attachment files and unpacking of CSV / ZIP.
+"""Mailed partner reports: choosing messages and routing attachment files.
 
 ``attribution_rows`` holds the rows of CSV attachments already landed, one
-row per CSV line with the message id, receive time and file name.  Raw
-attachments (bytes) are unpacked by ``unpack_attachments`` with
-``mapInPandas``: each file is decoded inside one task, ZIP members included.
+row per CSV line with the message id, receive time and file name.
 """
 
 from __future__ import annotations
 
-import csv
-import io
-import zipfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bazaar._shipping import ship_by_value
-
 from bazaar.operators.dedup import last_per_key
 
 CONVERSIONS = "partner_exports-conversions_30_day_from_install"
@@ -29,9 +21,6 @@ FRAUD_STEMS = (POSTATTR_FRAUD, REALTIME_FRAUD)
 
 FILE_KEY = ["message_id", "file_name"]
 
-ship_by_value(__name__)
-
-
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
 ROUTED_REPORTS_SQL = """
 WITH r AS (SELECT DISTINCT message_id, file_name, row_no, received_at FROM attribution_rows),
@@ -75,121 +64,7 @@ def routed_rows(rows: DataFrame, routes: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- mailbox
 
-ATTACHMENT_SCHEMA = ("message_id string, received_at timestamp_ntz, file_name string, attachment_id string, "
-                     "content binary")
-
-
 def select_messages(mail: DataFrame, day, ts: str = "received_at") -> DataFrame:
     """Messages received in ``[day, day + 1)``; every one of them, no page cap."""
     start = F.lit(day).cast("timestamp_ntz")
     return mail.where((F.col(ts) >= start) & (F.col(ts) < start + F.expr("INTERVAL 1 DAY")))
-
-
-def extract_attachments(mail: DataFrame, name_filter: str = r"(?i)\.(csv|zip)$") -> DataFrame:
-    """Named parts with an attachment, at any depth of each message's part tree.
-
-    ``mail``: message_id, received_at, payload (JSON text of the message
-    payload: ``{filename, body: {attachmentId, data}, parts: [...]}``).  The
-    tree is recursive, so it is walked in Python per message
-    (``mapInPandas``); bodies are URL-safe base64 and decoded to bytes.
-    """
-    import re
-
-    pattern = re.compile(name_filter)
-    return mail.select("message_id", "received_at", "payload") \
-        .mapInPandas(lambda it: _walk_messages(it, pattern), ATTACHMENT_SCHEMA)
-
-
-def _walk_messages(batches, pattern):
-    import base64
-    import json
-
-    for pdf in batches:
-        out = []
-        for message_id, received_at, payload in pdf.itertuples(index=False):
-            try:
-                root = json.loads(payload) if payload else {}
-            except ValueError:
-                continue
-            stack = [root]
-            while stack:
-                part = stack.pop()
-                if not isinstance(part, dict):
-                    continue
-                name = part.get("filename") or ""
-                body = part.get("body") or {}
-                if name and body.get("attachmentId") and pattern.search(name):
-                    data = body.get("data")
-                    content = base64.urlsafe_b64decode(data + "=" * (-len(data) % 4)) if data else None
-                    out.append((message_id, received_at, name, body.get("attachmentId"), content))
-                stack.extend(reversed(part.get("parts") or []))
-        yield pd.DataFrame(out, columns=["message_id", "received_at", "file_name", "attachment_id", "content"])
-
-
-# --------------------------------------------------------------------------- raw attachments
-
-UNPACKED_SCHEMA = ("message_id string, received_at timestamp_ntz, file_name string, member string, "
-                   "row_no long, header array<string>, cells array<string>, error string")
-
-
-def unpack_attachments(files: DataFrame, name_filter: str = r"(?i)\.(csv|zip)$",
-                       max_bytes: int = 512 * 1024 * 1024) -> tuple[DataFrame, DataFrame]:
-    """CSV attachments and CSV members of ZIP attachments -> one row per CSV line.
-
-    ``files``: message_id, received_at, file_name, content (binary).  Other
-    files are ignored; unreadable files become reject rows instead of failing
-    the job.  A member larger than ``max_bytes`` unpacked is rejected.
-    Returns (rows, rejects); rows carry the header and cells of each line,
-    ``row_no`` counting data lines from 1.
-    """
-    picked = files.where(F.col("file_name").rlike(name_filter))
-    out = picked.select("message_id", "received_at", "file_name", "content") \
-        .mapInPandas(lambda it: _unpack(it, max_bytes), UNPACKED_SCHEMA)
-    rows = out.where(F.col("error").isNull()).drop("error")
-    rejects = out.where(F.col("error").isNotNull()).select("message_id", "received_at", "file_name", "member", "error")
-    return rows, rejects
-
-
-def _unpack(batches: Iterator[pd.DataFrame], max_bytes: int) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        out: list[tuple] = []
-        for message_id, received_at, file_name, content in pdf.itertuples(index=False):
-            data = bytes(content) if content is not None else b""
-            try:
-                if file_name.lower().endswith(".zip"):
-                    with zipfile.ZipFile(io.BytesIO(data)) as zf:
-                        for info in zf.infolist():
-                            if not info.filename.lower().endswith(".csv"):
-                                continue
-                            if info.file_size > max_bytes:
-                                out.append((message_id, received_at, file_name, info.filename, None, None,
-                                            None, "member too large"))
-                                continue
-                            out.extend(_csv_rows(message_id, received_at, file_name, info.filename,
-                                                 zf.read(info)))
-                else:
-                    out.extend(_csv_rows(message_id, received_at, file_name, file_name, data))
-            except Exception as exc:  # a corrupt file is reported, the rest goes on
-                out.append((message_id, received_at, file_name, None, None, None, None,
-                            f"{type(exc).__name__}: {exc}"[:500]))
-        yield pd.DataFrame(out, columns=["message_id", "received_at", "file_name", "member", "row_no",
-                                         "header", "cells", "error"])
-
-
-def _csv_rows(message_id, received_at, file_name, member, data: bytes) -> list[tuple]:
-    text = data.decode("utf-8-sig")
-    reader = csv.reader(io.StringIO(text))
-    header = next(reader, None)
-    if header is None:
-        return []
-    return [(message_id, received_at, file_name, member, i, header, row, None)
-            for i, row in enumerate(reader, start=1) if row]
-
-
-def unpacked_records(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Named columns from unpacked lines (null where a file lacks the column)."""
-    cols = []
-    for c in columns:
-        idx = F.array_position("header", F.lit(c)).cast("int")
-        cols.append(F.when(idx > 0, F.try_element_at("cells", idx)).alias(c))
-    return rows.select("message_id", "received_at", F.col("member").alias("file_name"), "row_no", *cols)

@@ -1,4 +1,3 @@
-import base64
 import datetime as dt
 import json
 
@@ -7,7 +6,7 @@ from pyspark.sql import functions as F
 from bazaar.operators.filters import latest_days, sort_by, valid_keys
 from bazaar.plans.cards import card_commissions, card_item_errors, card_json_rejects, card_status_report
 from bazaar.sources import api_pages as ap
-from bazaar.sources.attachments import extract_attachments, routed_reports, select_messages, unpack_attachments
+from bazaar.sources.attachments import select_messages
 from bazaar.sources.sheets import sheet_frame, sheet_missing_columns, sheet_records
 from helpers import rows
 
@@ -85,28 +84,9 @@ def test_cards_keep_children_with_their_card(spark):
     assert report[1].updated_at == dt.datetime(2026, 8, 1, 10, 0, 0)
 
 
-def test_mail_tree_attachments_and_routing(spark):
-    def b64(text):
-        return base64.urlsafe_b64encode(text.encode()).decode().rstrip("=")
-
-    # a made-up message payload with one nested CSV attachment
-    payload = {"parts": [{"filename": "", "parts": [
-        {"filename": "partner_exports-postattr_fraud_installs_2026-08-01.CSV",
-         "body": {"attachmentId": "a1", "data": b64("appsflyer_id,install_time\nX,2026-08-01\n")}}]},
-        {"filename": "logo.png", "body": {"attachmentId": "a2", "data": b64("png")}},
-        {"filename": "inline.csv", "body": {}}]}
-    mail = spark.createDataFrame([("m1", dt.datetime(2026, 8, 2, 7), json.dumps(payload)),
-                                  ("m2", dt.datetime(2026, 8, 3, 7), json.dumps(payload))],
-                                 "message_id string, received_at timestamp_ntz, payload string")
-    today = select_messages(mail, dt.date(2026, 8, 2))
-    files = extract_attachments(today)
-    assert [(r.message_id, r.file_name) for r in files.collect()] == \
-        [("m1", "partner_exports-postattr_fraud_installs_2026-08-01.CSV")]
-    unpacked, rejects = unpack_attachments(files)
-    assert [(r.row_no, tuple(r.cells)) for r in unpacked.collect()] == [(1, ("X", "2026-08-01"))]
-    landed = unpacked.select("message_id", "received_at", F.col("member").alias("file_name"), "row_no")
-    routes = routed_reports(landed)
-    assert [r.stem for r in routes.collect()] == ["partner_exports-postattr_fraud_installs"]
+def test_messages_of_a_day(spark):
+    mail = spark.createDataFrame([("m1", dt.datetime(2026, 8, 2, 7)), ("m2", dt.datetime(2026, 8, 3, 0))], "message_id string, received_at timestamp_ntz")
+    assert [r.message_id for r in select_messages(mail, dt.date(2026, 8, 2)).collect()] == ["m1"]
 
 
 def test_filters(spark):
