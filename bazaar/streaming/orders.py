@@ -1,9 +1,8 @@
 """Daily ordered lines and units per marketplace, from order lines as a stream.
 
-Built-in streaming operators only: a watermark on the order time that is
-longer than the latest arrival the feed allows, de-duplication of line ids
-within that watermark, and a windowless daily aggregation in update mode.
-Updated groups are merged into a versioned result table.
+Line ids seen so far are kept in the stream's state without a time limit, so a
+line counts once however late it arrives.  Updated days are merged into a
+versioned result table.
 """
 
 from __future__ import annotations
@@ -18,17 +17,15 @@ from bazaar.streaming.state import VersionedTable, file_stream, stream_root
 RESULT_SCHEMA = "marketplace string, order_date date, lines bigint, qty bigint"
 
 
-def daily_orders_stream(lines: DataFrame, lateness: str = "12 days") -> DataFrame:
+def daily_orders_stream(lines: DataFrame) -> DataFrame:
     """Streaming aggregate: one row per (marketplace, order_date) updated."""
     orders = lines.where(F.col("operation") == ORDER) \
-        .withWatermark("order_ts", lateness) \
-        .dropDuplicatesWithinWatermark(["line_id"])
+        .select("line_id", "marketplace", "order_ts", "qty").dropDuplicates(["line_id"])
     return orders.groupBy("marketplace", F.to_date("order_ts").alias("order_date")).agg(
         F.count(F.lit(1)).alias("lines"), F.sum(F.coalesce(F.col("qty"), F.lit(0))).alias("qty"))
 
 
-def run_daily_orders(spark: SparkSession, source: str, root: str, max_files: int = 1,
-                     lateness: str = "12 days") -> DataFrame:
+def run_daily_orders(spark: SparkSession, source: str, root: str, max_files: int = 1) -> DataFrame:
     """Run the stream over everything available and return the final table."""
     schema = spark.read.parquet(source).schema
     lines = file_stream(spark, schema, source, max_files) \
@@ -41,7 +38,7 @@ def run_daily_orders(spark: SparkSession, source: str, root: str, max_files: int
         kept = prev.join(updated.select("marketplace", "order_date"), ["marketplace", "order_date"], "left_anti")
         result.write(kept.unionByName(updated), batch_id)
 
-    query = daily_orders_stream(lines, lateness).writeStream.outputMode("update") \
+    query = daily_orders_stream(lines).writeStream.outputMode("update") \
         .option("checkpointLocation", f"{root}/checkpoint") \
         .foreachBatch(merge).trigger(availableNow=True).start()
     query.awaitTermination()

@@ -1,6 +1,7 @@
 """Streams split over several files (several micro-batches), restarted midway,
 must end with the same tables as the batch jobs over the whole input."""
 
+import datetime as dt
 import os
 import time
 
@@ -10,6 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from bazaar.plans import ads, conversions
+from bazaar.plans.orders import ORDER
 from bazaar.sources import api_pages as ap
 from bazaar.sources.attachments import routed_reports, routed_rows
 from bazaar.streaming.conversions import run_clean_conversions
@@ -94,3 +96,15 @@ def test_clean_conversions_stream(spark, data_dir, tmp_dir):
     events, fraud = conversions.activation_events(routed), conversions.fraud_rows(routed)
     assert rows(clean) == rows(conversions.clean_conversions(events, fraud, routes))
     assert rows(store.select(*conversions.STORE_COLUMNS)) == rows(conversions.fraud_store(fraud, routes))
+
+
+def test_very_late_order_line_counts_once(spark, tmp_dir):
+    folder, newest = os.path.join(tmp_dir, "orders"), dt.datetime(2026, 8, 31, 12)
+    late = newest - dt.timedelta(days=21)
+    batches = [[(1, newest, 2)], [(2, newest, 1), (1, newest, 2)], [(3, late, 5)], [(3, late, 5), (4, newest, 1)]]
+    for i, batch in enumerate(batches):
+        lines = [(line, ORDER, at, "WB", qty) for line, at, qty in batch]
+        spark.createDataFrame(lines, "line_id long, operation string, order_ts timestamp_ntz, marketplace string, qty long").coalesce(1).write.mode("append").parquet(folder)
+        if i % 2:  # the stream starts again from its checkpoint
+            result = run_daily_orders(spark, folder, os.path.join(tmp_dir, "state"))
+    assert rows(result, ["order_date", "lines", "qty"]) == [(late.date(), 1, 5), (newest.date(), 3, 4)]
