@@ -11,8 +11,8 @@ are put into buckets that are refined only where needed:
    repeated.  Otherwise equal blocks are merged and what differs goes on.
 3. Bucket ids of grams refine to ids of whole windows by doubling: the id of
    ``2 * n`` bytes comes from the ids of ``n`` bytes at a place and ``n`` further on.
-   Blocks are sorted by gram, so most buckets end within one partition; only windows
-   of buckets that lie across partitions are counted by a shuffle.
+   A task refines whole buckets; only windows of buckets that are too large for one
+   task, and so are dealt to several, are counted by a shuffle.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from bazaar.llm.texts import read, small_side, stored
 WINDOW, GRAM = 200, 50
 #: Windows of a text that are handled at a time.
 CHUNK = 1 << 20
-#: Rows of blocks that a task counts at a time.
+#: Rows of blocks that a task counts at a time; a larger bucket is dealt to several tasks.
 HELD = 5000
 #: Most places (a few numbers each) that are broadcast to the texts instead of
 #: shuffling these.
@@ -114,16 +114,16 @@ def find_blocks(docs: DataFrame) -> DataFrame:
 
 def copy_blocks(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The bytes of wanted blocks."""
-    places = wanted.select("doc_id", "mark", F.struct("gram", "first", "windows", "copies").alias("place"))
+    places = wanted.select("doc_id", "mark", F.struct("gram", "first", "windows", "copies", "parts").alias("place"))
     places = stored(places.groupBy("doc_id", "mark").agg(F.collect_list("place").alias("places")), "block-places")
     rows = docs.join(small_side(places, MOST_BROADCAST // 4, "places"), ["doc_id", "mark"]).select("*", F.explode("places").alias("p"))
-    return rows.select("doc_id", "mark", "p.gram", "p.first", "p.copies", F.expr(f"substring(data, p.first + 1, p.windows + {WINDOW - 1})").alias("data"))
+    return rows.select("doc_id", "mark", "p.gram", "p.first", "p.copies", "p.parts", F.expr(f"substring(data, p.first + 1, p.windows + {WINDOW - 1})").alias("data"))
 
 
-def count_windows(rows: pd.DataFrame, across: set[int]) -> pd.DataFrame:
+def count_windows(rows: pd.DataFrame) -> pd.DataFrame:
     """Runs of repeated windows in blocks that stand once.
 
-    Of grams in ``across`` other tasks may have windows too, so one row for each
+    Of grams in several parts other tasks may have windows too, so one row for each
     distinct window is added with its id; ``once`` tells that it waits for a match.
     """
     grams = Grams()
@@ -133,7 +133,7 @@ def count_windows(rows: pd.DataFrame, across: set[int]) -> pd.DataFrame:
     place = rows["first"].to_numpy()[row] + np.arange(len(row)) - np.repeat(size.cumsum() - size, size)
     ids, once = np.concatenate(ids), (rows["copies"].to_numpy() == 1)[row]
     _, one, same, times = np.unique(ids, return_index=True, return_inverse=True, return_counts=True)
-    open_ = rows["gram"].isin(across).to_numpy()[row]
+    open_ = (rows["parts"].to_numpy() > 1)[row]
     settled = (times[same] > 1) & once
     start = np.flatnonzero(settled & ~(np.append(False, settled[:-1]) & np.append(False, row[1:] == row[:-1])))
     end = np.flatnonzero(settled & ~(np.append(settled[1:], False) & np.append(row[1:] == row[:-1], False)))
@@ -147,32 +147,25 @@ def count_windows(rows: pd.DataFrame, across: set[int]) -> pd.DataFrame:
 def refine(blocks: DataFrame) -> DataFrame:
     """Runs of repeated windows in blocks that stand once, from blocks of equal grams.
 
-    Each task holds at most ``HELD`` rows besides one batch.  A gram that doesn't
-    end in its partition, or has more rows than that, is counted by a shuffle.
+    All blocks of a gram come to one task, or those of each part if it has several.
+    A task holds up to ``HELD`` rows, one gram's part and one batch.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, across = [], set()
+        held: list[pd.DataFrame] = []
         for batch in batches:
-            if not len(batch):
-                continue
-            if not held and not across:
-                across.add(batch["gram"].iloc[0])
             held.append(batch)
             if sum(map(len, held)) >= HELD:
                 rows = pd.concat(held, ignore_index=True)
-                last = rows["gram"] == rows["gram"].iloc[-1]
-                if last.sum() >= HELD:
-                    across.add(rows["gram"].iloc[-1])
-                    last[:] = False
-                held = [rows[last]] if last.any() else []
+                last = (rows["gram"] == rows["gram"].iloc[-1]) & (rows["part"] == rows["part"].iloc[-1])
+                held = [rows[last]]
                 if not last.all():
-                    yield count_windows(rows[~last].reset_index(drop=True), across)
-        if held:
-            rows = pd.concat(held, ignore_index=True)
-            yield count_windows(rows, across | {rows["gram"].iloc[-1]})
+                    yield count_windows(rows[~last].reset_index(drop=True))
+        if sum(map(len, held)):
+            yield count_windows(pd.concat(held, ignore_index=True))
 
     schema = "doc_id long, mark int, first int, windows int, id long, once boolean, open boolean"
-    found = stored(blocks.repartitionByRange("gram", "data").sortWithinPartitions("gram").mapInPandas(count, schema), "windows")
+    blocks = blocks.withColumn("part", F.pmod(F.xxhash64("data"), "parts"))
+    found = stored(blocks.repartition("gram", "part").sortWithinPartitions("gram", "part").mapInPandas(count, schema), "windows")
     across = found.where("open")
     repeated = across.groupBy("id").agg(F.count("*").alias("n")).where("n > 1").select("id")
     settled = across.where("once").join(repeated, "id").select(found.columns)
@@ -189,7 +182,8 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     one = F.min(F.struct(*columns)).alias("one")
     kinds = stored(differ.groupBy("gram", "block").agg(F.count("*").cast("int").alias("copies"), one), "block-kinds")
     copied = differ.join(kinds.where("copies > 1").select("gram", "block"), ["gram", "block"]).select(columns)
-    wanted = kinds.select("gram", "block", "copies", "one.*")
+    large = kinds.groupBy("gram").agg(F.ceil(F.count("*") / HELD).cast("int").alias("parts")).where("parts > 1")
+    wanted = kinds.join(large, "gram", "left").select("gram", "copies", F.coalesce("parts", F.lit(1)).alias("parts"), "one.*")
     return shared.where("NOT differ").select(columns).unionByName(copied).unionByName(refine(copy_blocks(docs, wanted)))
 
 
