@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar import config
+from bazaar.functions.json import parse_array
 from bazaar.functions.text import blank_to_null, first_token
-from bazaar.operators.dedup import first_per_key
+from bazaar.operators.dedup import first_per_key, last_per_key
 from bazaar.plans.orders import ORDER, OZON, WB, marketplace_sku, sales_trend, sales_velocity
 from bazaar.plans.stock import booked_today, erp_stock_by_article, receiving_main_totals
 from bazaar.sources.files import write_report
@@ -83,17 +84,22 @@ def latest_order_day(order_lines: DataFrame) -> DataFrame:
     return order_lines.agg(F.max(F.to_date("order_ts")).alias("__latest"))
 
 
-def low_stock_alerts(order_lines: DataFrame, stock_levels: DataFrame, shipments: DataFrame,
-                     catalog: DataFrame, as_of: dt.date = config.AS_OF,
-                     blocks: Sequence[str] = config.LOW_STOCK_BLOCKS,
-                     threshold: int = config.LOW_STOCK_THRESHOLD) -> DataFrame:
-    """Alert rows: recent orders whose stock covers under ``threshold`` days."""
+def recent_orders(order_lines: DataFrame, blocks: Sequence[str] = config.LOW_STOCK_BLOCKS) -> DataFrame:
+    """Orders of the last four days, with their marketplace sku."""
     # The window is anchored on the whole table's latest order date: a scalar
     # subquery evaluated once.
     latest = latest_order_day(order_lines).scalar()
-    recent = order_lines.where((F.col("operation") == ORDER) & F.col("block").isin(*blocks)) \
+    return order_lines.where((F.col("operation") == ORDER) & F.col("block").isin(*blocks)) \
         .where(F.to_date("order_ts") >= F.date_sub(latest, 3)) \
         .withColumn("mp_sku", marketplace_sku())
+
+
+def low_stock_alerts(order_lines: DataFrame, stock_levels: DataFrame, shipments: DataFrame,
+                     catalog: DataFrame, as_of: dt.date = config.AS_OF,
+                     blocks: Sequence[str] = config.LOW_STOCK_BLOCKS,
+                     threshold: int = config.LOW_STOCK_THRESHOLD) -> DataFrame:
+    """Alert rows: recent orders whose stock covers under ``threshold`` days."""
+    recent = recent_orders(order_lines, blocks)
     # Copies of a line share every column, so the earliest order per product
     # key needs no de-duplication; this is a partial (map-side) aggregate.
     first_orders = recent.groupBy("marketplace", "article", "barcode", "mp_sku") \
@@ -137,17 +143,20 @@ def low_stock_report_frame(alerts: DataFrame, order_lines: DataFrame, stock_leve
     """Alert rows with the report's extra columns.
 
     Adds the main receiving warehouse ('Отсутствует' when none) and its
-    incoming quantity, ERP stock of the base article, the article's total
-    ordered units over the alert rows and its sales trend, plus prices and
-    margins when given.  Missing totals become 0.
+    incoming quantity, ERP stock of the base article, the units
+    ordered lately of the article's alerted products and its sales trend, plus
+    prices and margins of the sku and barcode when given.  Missing stock
+    totals become 0.
     """
     main = first_per_key(receiving_main_totals(stock_levels), ["article"],
                          [-F.col("incoming"), "warehouse"]) \
         .select("article", F.col("warehouse").alias("main_warehouse"), "incoming")
     erp = erp_stock_by_article(stock_levels).select("article", F.col("on_hand_int").alias("erp_stock"))
     trend = sales_trend(order_lines).select("article", "order_date", F.col("trend").alias("sales_trend"))
-    totals = alerts.where(F.col("article").isNotNull()).groupBy("article") \
-        .agg(F.sum("stock").alias("article_stock_total"))
+    product = ["marketplace", "article", "mp_sku"]
+    ordered = recent_orders(order_lines).select("line_id", "qty", *product).distinct() \
+        .join(alerts.select(*product), product, "left_semi")
+    totals = ordered.groupBy("article").agg(F.sum("qty").alias("article_ordered_units"))
     out = alerts.withColumn("order_date", F.to_date("order_ts")) \
         .join(main, "article", "left").join(erp, "article", "left") \
         .join(trend, ["article", "order_date"], "left").join(totals, "article", "left") \
@@ -155,13 +164,13 @@ def low_stock_report_frame(alerts: DataFrame, order_lines: DataFrame, stock_leve
         .withColumn("incoming", F.coalesce("incoming", F.lit(0))) \
         .withColumn("erp_stock", F.coalesce("erp_stock", F.lit(0)))
     if wb_margins is not None:
-        wb = wb_margins.groupBy("sku").agg(F.max("p").alias("wb_price"), F.max("margin").alias("wb_margin"))
+        wb = wb_margins.groupBy("sku", "barcode").agg(F.max("p").alias("wb_price"), F.max("margin").alias("wb_margin"))
         out = out.join(wb.withColumnRenamed("sku", "mp_sku").withColumn("marketplace", F.lit(WB)),
-                       ["marketplace", "mp_sku"], "left")
+                       ["marketplace", "mp_sku", "barcode"], "left")
     if ozon_margins is not None:
-        oz = ozon_margins.groupBy("sku").agg(F.max("p").alias("ozon_price"), F.max("margin").alias("ozon_margin"))
+        oz = ozon_margins.groupBy("sku", "barcode").agg(F.max("p").alias("ozon_price"), F.max("margin").alias("ozon_margin"))
         out = out.join(oz.withColumnRenamed("sku", "mp_sku").withColumn("marketplace", F.lit(OZON)),
-                       ["marketplace", "mp_sku"], "left")
+                       ["marketplace", "mp_sku", "barcode"], "left")
     return out.drop("order_date")
 
 
@@ -218,13 +227,25 @@ _CARD_FIELDS = [
 ]
 
 
-def manager_digests(alerts: DataFrame, contacts: DataFrame) -> tuple[DataFrame, DataFrame]:
+def product_pictures(card_info: DataFrame, wb_cards: DataFrame) -> DataFrame:
+    """The newest known picture of each marketplace sku; videos don't count."""
+    files = F.filter(parse_array("media_files", "string"), lambda f: ~F.lower(f).endswith(".mp4"))
+    ozon = card_info.where(F.col("fbo_sku") != 0) \
+        .select(F.lit(OZON).alias("marketplace"), F.col("fbo_sku").alias("mp_sku"), blank_to_null("primary_image").alias("picture"), "updated_at")
+    wb = wb_cards.select(F.lit(WB).alias("marketplace"), F.col("wb_sku").alias("mp_sku"), F.get(files, F.lit(0)).alias("picture"), "updated_at")
+    known = ozon.unionByName(wb).where(F.col("picture").isNotNull())
+    return last_per_key(known, ["marketplace", "mp_sku"], ["updated_at", "picture"]).drop("updated_at")
+
+
+def manager_digests(alerts: DataFrame, contacts: DataFrame, pictures: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(digests, rejects): one HTML body per contact address, and the alert
-    surnames that have no address."""
-    cards = alerts.withColumn("last_name", first_token("manager", " ")) \
+    surnames that have no address.  ``pictures`` come from ``product_pictures``;
+    a product without one shows its sku as the link."""
+    picture = F.concat(F.lit('<img src="'), esc_col(F.col("picture")), F.lit('" alt="" width="120">'))
+    cards = alerts.join(pictures, ["marketplace", "mp_sku"], "left").withColumn("last_name", first_token("manager", " ")) \
         .withColumn("__html", F.concat(
             F.lit('<div class="card"><a href="'), esc_col(_product_link()), F.lit('">'),
-            F.lit('<img src="'), esc_col(_product_link()), F.lit('" alt="" width="120"></a><table>'),
+            F.coalesce(F.when(F.col("picture").isNotNull(), picture), esc_col(F.col("mp_sku"))), F.lit("</a><table>"),
             *[F.concat(F.lit(f"<tr><th>{label}</th><td>"), esc_col(F.col(col)), F.lit("</td></tr>"))
               for label, col in _CARD_FIELDS],
             F.lit("</table></div>")))
@@ -258,6 +279,10 @@ def _alerts(spark: SparkSession, base: str) -> DataFrame:
                             read_table(spark, base, "erp_shipments"), read_table(spark, base, "product_catalog"))
 
 
+def _pictures(spark: SparkSession, base: str) -> DataFrame:
+    return product_pictures(read_table(spark, base, "card_info"), read_table(spark, base, "wb_cards"))
+
+
 def low_stock_report_job(spark: SparkSession, base: str) -> DataFrame:
     return _alerts(spark, base)
 
@@ -271,7 +296,7 @@ def manager_emails_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def manager_digests_job(spark: SparkSession, base: str) -> DataFrame:
-    return manager_digests(_alerts(spark, base), read_table(spark, base, "manager_contacts"))[0]
+    return manager_digests(_alerts(spark, base), read_table(spark, base, "manager_contacts"), _pictures(spark, base))[0]
 
 
 def low_stock_report_full_job(spark: SparkSession, base: str) -> DataFrame:
@@ -303,7 +328,7 @@ def publish_low_stock(spark: SparkSession, base: str, out_dir: str) -> DataFrame
     report = low_stock_report_frame(alerts, lines, stock, pricing.wb_margin_job(spark, base),
                                     pricing.ozon_margin_job(spark, base))
     write_low_stock_reports(report, f"{out_dir}/reports")
-    digests, rejects = manager_digests(alerts, read_table(spark, base, "manager_contacts"))
+    digests, rejects = manager_digests(alerts, read_table(spark, base, "manager_contacts"), _pictures(spark, base))
     write_table(digests, f"{out_dir}/digests")
     write_table(rejects, f"{out_dir}/digest_rejects")
     return spark.read.parquet(f"{out_dir}/digests")
