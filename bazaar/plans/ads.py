@@ -139,6 +139,17 @@ def tiktok_spend(records: DataFrame, names: DataFrame, days: int = config.TIKTOK
     return out.select(*TIKTOK_COLUMNS)
 
 
+def tiktok_latest_rows(records: DataFrame, days: int = config.TIKTOK_WINDOW_DAYS) -> DataFrame:
+    """The records that ``tiktok_spend`` keeps, without ids: those of the last run of
+    each key.  A key with a null part is never replaced."""
+    batch = tiktok_run_batches(records, days).where(F.col("advertiser_id").isNotNull()) \
+        .withColumn("run", F.struct("run_day", "advertiser_id"))
+    # A key has few rows in each run, and only the runs of two weeks cover its day.
+    keyed = batch.withColumn("last_run", F.max("run").over(Window.partitionBy(*TIKTOK_KEY)))
+    incomplete = F.col("campaign_id").isNull() | F.col("ad_type").isNull()
+    return keyed.where(incomplete | (F.col("run") == F.col("last_run"))).drop("run", "last_run")
+
+
 def tiktok_merge_run(target: DataFrame, batch: DataFrame, run_day: dt.date, names: DataFrame,
                      days: int = config.TIKTOK_WINDOW_DAYS) -> DataFrame:
     """Apply one run to the stored table (the incremental form of ``tiktok_spend``).
@@ -167,17 +178,14 @@ def amazon_ads_reload(records: DataFrame) -> DataFrame:
     A report deletes stored rows whose asin is among its non-blank asins and
     whose date is among its dates (each combination), then appends its rows.
     A row therefore survives iff no later report has both its asin and its
-    date.  For each stored (asin, date) the last covering report is found by
-    joining the key to the reports that carry its date (a handful: the
-    deliveries of that day) and keeping those that also carry its asin.
+    date.  The asins and dates of one report are combined, which is about one
+    row per asin for daily reports, and the latest report of each pair is kept.
     """
     order = F.struct("fetched_at", "page_id")
     rec = records.withColumn("report", order)
     asins = rec.where(~is_blank("asin")).select("report", "asin").distinct()
     dates = rec.where(F.col("date").isNotNull()).select("report", "date").distinct()
-    keys = rec.where(~is_blank("asin") & F.col("date").isNotNull()).select("asin", "date").distinct()
-    covering = keys.join(dates, "date").join(asins, ["report", "asin"], "left_semi")
-    last_cover = covering.groupBy("asin", "date").agg(F.max("report").alias("last_report"))
+    last_cover = asins.join(dates, "report").groupBy("asin", "date").agg(F.max("report").alias("last_report"))
     marked = rec.join(last_cover, ["asin", "date"], "left")
     survive = F.col("last_report").isNull() | (F.col("report") == F.col("last_report"))
     return marked.where(survive).withColumn("source", F.lit("Amazon")).select(*AMAZON_COLUMNS)
@@ -290,7 +298,8 @@ def ad_spend_daily_job(spark: SparkSession, base: str) -> DataFrame:
     from bazaar.plans import marketing
 
     sheets = read_table(spark, base, "sheet_rows")
-    return ad_spend_daily(tiktok_spend_job(spark, base), amazon_ads_reload_job(spark, base),
+    tiktok = tiktok_latest_rows(ap.tiktok_report_records(_pages(spark, base), keep_position=True))
+    return ad_spend_daily(tiktok, amazon_ads_reload_job(spark, base),
                           marketing.google_search_table(sheets)[0], marketing.google_shopping_table(sheets)[0],
                           marketing.facebook_table(sheets)[0])
 

@@ -107,7 +107,10 @@ def test_amazon_reload_against_replay(spark, data_dir):
         # a deliberately truncated report body, made up for the test
         (5, "amazon", "reports/spAdvertisedProduct", "P", None, 1, t(2026, 8, 6), 200, '[{"campaignId": 1'),
     ]
-    frames = [spark.createDataFrame(invented, PAGE_SCHEMA)] + [
+    # invented daily reports of many profiles that share some of their products
+    profiles = [amazon_page(100 * day + p, t(2026, 8, day + 1), [arec(f"A{a}", f"2026-08-{d:02d}", float(p + a)) for a in range(p, p + 3) for d in {day, day - p % 2}])
+                for day in range(2, 6) for p in range(8)]
+    frames = [spark.createDataFrame(invented, PAGE_SCHEMA), spark.createDataFrame(profiles, PAGE_SCHEMA)] + [
         spark.read.parquet(f"{data_dir}/{sf}/api_pages.parquet") for sf in ("sf0.001", "odd")]
     cols = ["date", "asin", "spend"]
     for pages in frames:
