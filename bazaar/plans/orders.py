@@ -111,6 +111,14 @@ def one_per_line(lines: DataFrame) -> DataFrame:
     return lines.repartition("line_id").distinct()
 
 
+def checked_lines(order_lines: DataFrame) -> DataFrame:
+    """De-duplicated lines with their marketplace sku and the reason to reject them, if any."""
+    reason = F.when(is_blank("article"), F.lit("blank article")) \
+        .when(F.col("mp_sku").isNull(), F.lit("missing marketplace sku")) \
+        .when(F.col("qty").isNull() | (F.col("qty") <= 0), F.lit("qty not positive"))
+    return one_per_line(order_lines).withColumn("mp_sku", marketplace_sku()).withColumn("reason", reason)
+
+
 def validate_lines(order_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split de-duplicated lines into (clean, rejects).
 
@@ -118,11 +126,7 @@ def validate_lines(order_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     missing, zero or unreadable, or its quantity is null or not positive.
     Rejects carry a ``reason``.
     """
-    lines = one_per_line(order_lines).withColumn("mp_sku", marketplace_sku())
-    reason = F.when(is_blank("article"), F.lit("blank article")) \
-        .when(F.col("mp_sku").isNull(), F.lit("missing marketplace sku")) \
-        .when(F.col("qty").isNull() | (F.col("qty") <= 0), F.lit("qty not positive"))
-    tagged = lines.withColumn("reason", reason)
+    tagged = checked_lines(order_lines)
     clean = tagged.where(F.col("reason").isNull()) \
         .withColumn("barcode", blank_to_null("barcode")).select(*CLEAN_COLUMNS)
     rejects = tagged.where(F.col("reason").isNotNull())
@@ -212,8 +216,9 @@ def order_line_rejects_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def daily_sku_orders_job(spark: SparkSession, base: str) -> DataFrame:
-    lines = _lines(spark, base).where(F.col("operation") == ORDER)
-    return daily_sku_orders(validate_lines(lines)[0])
+    lines = _lines(spark, base).where(F.col("operation") == ORDER) \
+        .select("line_id", "operation", "marketplace", "wb_sku", "ozon_sku", "article", "qty", "order_ts")
+    return daily_sku_orders(checked_lines(lines).where(F.col("reason").isNull()))
 
 
 def sales_velocity_job(spark: SparkSession, base: str) -> DataFrame:

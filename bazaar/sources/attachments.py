@@ -58,8 +58,11 @@ def routed_reports(rows: DataFrame, stems: Sequence[str] = REPORT_STEMS) -> Data
 
 
 def routed_rows(rows: DataFrame, routes: DataFrame) -> DataFrame:
-    """Rows of the routed files, tagged with received_date and stem."""
-    return distinct_rows(rows).join(routes.select(*FILE_KEY, "received_date", "stem"), FILE_KEY, "inner")
+    """Rows of the routed files, tagged with received_date and stem.
+
+    Only rows of routed files are compared for copies.
+    """
+    return distinct_rows(rows.join(routes.select(*FILE_KEY, "received_date", "stem"), FILE_KEY))
 
 
 # --------------------------------------------------------------------------- mailbox
