@@ -215,6 +215,27 @@ def amazon_asin_performance(table: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- all platforms
 
+NO_PRODUCT = "Не определен"
+
+
+def product_ad_returns(shopping: DataFrame, dictionary: DataFrame, amazon: DataFrame) -> DataFrame:
+    """Advertising cost and sales per product over Google Shopping and Amazon.
+
+    Google items find their asin in the product dictionary; what has none is kept
+    under ``NO_PRODUCT``, so totals equal those of both tables.
+    """
+    asin = F.when(is_blank("asin"), F.lit(NO_PRODUCT)).otherwise(F.col("asin")).alias("asin")
+    items = shopping.groupBy("item_id").agg(F.sum("cost").alias("google_cost"), F.sum("conversions_value").alias("google_value"))
+    google = items.join(dictionary.select(F.col("id").alias("item_id"), "asin"), "item_id", "left") \
+        .select(asin, F.lit(1).alias("items"), "google_cost", "google_value")
+    other = amazon.select(asin, F.col("spend").alias("amazon_spend"), F.col("sales30d").alias("amazon_sales"))
+    totals = google.unionByName(other, allowMissingColumns=True).groupBy("asin").agg(
+        F.coalesce(F.sum("items"), F.lit(0)).alias("items"),
+        *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in ["google_cost", "google_value", "amazon_spend", "amazon_sales"]])
+    return totals.withColumn("return_ratio", F.try_divide(
+        F.col("google_value") + F.col("amazon_sales"), F.col("google_cost") + F.col("amazon_spend")))
+
+
 def ad_spend_daily(tiktok: DataFrame, amazon: DataFrame, search: DataFrame, shopping: DataFrame,
                    facebook: DataFrame) -> DataFrame:
     """Spend per platform and day, as reported (no currency conversion)."""
@@ -306,3 +327,10 @@ def ad_spend_daily_job(spark: SparkSession, base: str) -> DataFrame:
 
 def amazon_report_rejects_job(spark: SparkSession, base: str) -> DataFrame:
     return ap.amazon_report_rejects(_pages(spark, base))
+
+
+def product_ad_returns_job(spark: SparkSession, base: str) -> DataFrame:
+    from bazaar.plans import marketing
+
+    return product_ad_returns(marketing.google_shopping_table_job(spark, base), marketing.product_dictionary_job(spark, base),
+                              amazon_ads_reload_job(spark, base))

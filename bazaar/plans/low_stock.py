@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from bazaar import config
 from bazaar.functions.json import parse_array
-from bazaar.functions.text import blank_to_null, first_token
-from bazaar.operators.dedup import first_per_key, last_per_key
+from bazaar.functions.text import blank_to_null, first_token, percent_label
+from bazaar.operators.dedup import first_per_key, last_per_key, nulls_last_key
 from bazaar.plans.orders import ORDER, OZON, WB, marketplace_sku, sales_trend, sales_velocity
 from bazaar.plans.stock import booked_today, erp_stock_by_article, receiving_main_totals
 from bazaar.sources.files import write_report
@@ -34,6 +34,12 @@ from bazaar.sources.tables import read_table
 ALERT_COLUMNS = ["marketplace", "article", "barcode", "mp_sku", "manager", "order_ts", "velocity",
                  "stock", "edp", "booked", "cover"]
 
+# Columns of the order line that the written reports show, and all of their columns.
+LINE_DETAILS = ["brand", "block", "warehouse", "qty"]
+FILE_COLUMNS = ["file_name", "marketplace", "article", "barcode", "mp_sku", "manager", "name", "brand", "block", "warehouse",
+                "qty", "mp_name", "picture", "price", "margin", "main_warehouse", "incoming", "erp_stock", "stock", "edp",
+                "booked", "velocity", "cover", "trend"]
+
 # Label of a product with no main warehouse receiving it.
 NO_WAREHOUSE = "Отсутствует"
 
@@ -97,15 +103,17 @@ def recent_orders(order_lines: DataFrame, blocks: Sequence[str] = config.LOW_STO
 def low_stock_alerts(order_lines: DataFrame, stock_levels: DataFrame, shipments: DataFrame,
                      catalog: DataFrame, as_of: dt.date = config.AS_OF,
                      blocks: Sequence[str] = config.LOW_STOCK_BLOCKS,
-                     threshold: int = config.LOW_STOCK_THRESHOLD) -> DataFrame:
-    """Alert rows: recent orders whose stock covers under ``threshold`` days."""
+                     threshold: int = config.LOW_STOCK_THRESHOLD, details: Sequence[str] = ()) -> DataFrame:
+    """Alert rows: recent orders whose stock covers under ``threshold`` days.
+
+    ``details`` are further columns of the order line that each row stands for.
+    """
     recent = recent_orders(order_lines, blocks)
     # Copies of a line share every column, so the earliest order per product
     # key needs no de-duplication; this is a partial (map-side) aggregate.
     first_orders = recent.groupBy("marketplace", "article", "barcode", "mp_sku") \
-        .agg(F.min(F.struct("order_ts", "line_id")).alias("__first")) \
-        .select("marketplace", "article", "barcode", "mp_sku",
-                F.col("__first.order_ts").alias("order_ts"), F.col("__first.line_id").alias("line_id"))
+        .agg(F.min(F.struct("order_ts", "line_id", *details)).alias("__first")) \
+        .select("marketplace", "article", "barcode", "mp_sku", "__first.*")
 
     velocity = sales_velocity(order_lines, as_of).select("marketplace", "mp_sku", "velocity")
     mp_stock = stock_levels.where(F.col("source").isin("wb", "ozon")) \
@@ -134,7 +142,46 @@ def low_stock_alerts(order_lines: DataFrame, stock_levels: DataFrame, shipments:
         F.coalesce("stock", F.lit(0)).cast("bigint").alias("stock"),
         F.coalesce("edp", F.lit(0)).cast("bigint").alias("edp"),
         F.coalesce("booked", F.lit(0)).cast("bigint").alias("booked"),
-        "cover")
+        "cover", *details)
+
+
+def product_cards(card_info: DataFrame, wb_cards: DataFrame) -> DataFrame:
+    """``mp_name`` and ``picture`` of each marketplace sku, from its newest card row.
+
+    On WB that is the newest row with a first photo (``/1.jpg``)."""
+    photo = F.get(F.filter(parse_array("media_files", "string"), lambda f: F.lower(f).contains("/1.jpg")), F.lit(0))
+    wb = wb_cards.select(F.lit(WB).alias("marketplace"), F.col("wb_sku").alias("mp_sku"), F.col("object_name").alias("mp_name"),
+                         photo.alias("picture"), "updated_at").where(F.col("picture").isNotNull())
+    ozon = card_info.where(F.col("fbo_sku") != 0).select(
+        F.lit(OZON).alias("marketplace"), F.col("fbo_sku").alias("mp_sku"), F.col("name").alias("mp_name"),
+        F.col("primary_image").alias("picture"), "updated_at")
+    newest = -F.unix_micros(F.col("updated_at").cast("timestamp"))
+    return first_per_key(wb.unionByName(ozon), ["marketplace", "mp_sku"],
+                         [newest, nulls_last_key("mp_name"), nulls_last_key("picture")]).drop("updated_at")
+
+
+def low_stock_files(alerts: DataFrame, order_lines: DataFrame, stock_levels: DataFrame, catalog: DataFrame,
+                    prices: DataFrame, margins: DataFrame, cards: DataFrame) -> DataFrame:
+    """Rows of the written reports, with the file that each belongs to.
+
+    ``alerts`` carry ``LINE_DETAILS``; ``prices`` (``price``) are by marketplace and
+    sku, ``margins`` by barcode too; ``cards`` come from ``product_cards``.
+    """
+    names = catalog.groupBy("article").agg(F.min("name").alias("name"))
+    main = first_per_key(receiving_main_totals(stock_levels), ["article"], ["warehouse"]) \
+        .select("article", F.col("warehouse").alias("main_warehouse"), "incoming")
+    erp = erp_stock_by_article(stock_levels).select("article", F.col("on_hand_int").alias("erp_stock"))
+    trend = sales_trend(order_lines).select("article", F.col("order_date").alias("day"), "trend")
+    sku = ["marketplace", "mp_sku"]
+    rows = alerts.withColumn("day", F.to_date("order_ts")) \
+        .join(names, "article", "left").join(main, "article", "left").join(erp, "article", "left") \
+        .join(trend, ["article", "day"], "left").join(cards, sku, "left").join(prices, sku, "left") \
+        .join(margins.select(*sku, "barcode", "margin"), [*sku, "barcode"], "left")
+    filled = {"main_warehouse": F.coalesce("main_warehouse", F.lit(NO_WAREHOUSE)), "margin": percent_label("margin"),
+              "incoming": F.coalesce("incoming", F.lit(0)), "erp_stock": F.coalesce("erp_stock", F.lit(0)).cast("bigint"),
+              "file_name": F.concat(F.lit("low_stock_"), "marketplace", F.lit(".csv")), "qty": F.col("qty").cast("bigint"),
+              "price": F.col("price").cast("decimal(20,6)")}
+    return rows.withColumns(filled).select(*FILE_COLUMNS)
 
 
 def low_stock_report_frame(alerts: DataFrame, order_lines: DataFrame, stock_levels: DataFrame,
@@ -274,9 +321,9 @@ def _product_link() -> F.Column:
 
 # --------------------------------------------------------------------------- jobs
 
-def _alerts(spark: SparkSession, base: str) -> DataFrame:
+def _alerts(spark: SparkSession, base: str, details: Sequence[str] = ()) -> DataFrame:
     return low_stock_alerts(read_table(spark, base, "order_lines"), read_table(spark, base, "stock_levels"),
-                            read_table(spark, base, "erp_shipments"), read_table(spark, base, "product_catalog"))
+                            read_table(spark, base, "erp_shipments"), read_table(spark, base, "product_catalog"), details=details)
 
 
 def _pictures(spark: SparkSession, base: str) -> DataFrame:
@@ -309,6 +356,19 @@ def low_stock_report_full_job(spark: SparkSession, base: str) -> DataFrame:
                                   pricing.wb_margin_job(spark, base), pricing.ozon_margin_job(spark, base))
 
 
+def low_stock_report_files_job(spark: SparkSession, base: str) -> DataFrame:
+    """Rows of both written low-stock reports."""
+    from bazaar.plans import pricing
+
+    wb = pricing.wb_effective_price_job(spark, base).select(F.lit(WB).alias("marketplace"), F.col("wb_sku").alias("mp_sku"), F.col("effective_price").alias("price"))
+    ozon = pricing.ozon_sku_price(pricing.ozon_latest_price_job(spark, base)) \
+        .select(F.lit(OZON).alias("marketplace"), F.col("sku").alias("mp_sku"), F.col("p").alias("price"))
+    margins = pricing.margins_by_product(pricing.wb_margin_job(spark, base), pricing.ozon_margin_job(spark, base))
+    return low_stock_files(_alerts(spark, base, LINE_DETAILS), read_table(spark, base, "order_lines"), read_table(spark, base, "stock_levels"),
+                           read_table(spark, base, "product_catalog"), wb.unionByName(ozon), margins,
+                           product_cards(read_table(spark, base, "card_info"), read_table(spark, base, "wb_cards")))
+
+
 def publish_low_stock(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
     """Compute the alert rows once, then write both marketplace reports and
     the manager digests from that stored copy.

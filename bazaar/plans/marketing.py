@@ -40,6 +40,10 @@ FACEBOOK_FIELDS = {
     "Impressions": "impressions", "Link Clicks": "link_clicks", "CPC (All)": "cpc_all",
     "CTR (Link Click-Through Rate)": "ctr_link_pct",
 }
+FUNNEL_FIELDS = {
+    "Adds to Cart": "adds_to_cart", "Checkouts Initiated": "checkouts", "Frequency": "frequency",
+    "CPM (Cost per 1,000 Impressions)": "cpm", "Cost per Purchase": "cost_per_purchase",
+}
 
 
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
@@ -72,6 +76,18 @@ FROM c WHERE regexp_full_match(trim("Day"), '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TR
 """
 
 
+FACEBOOK_FUNNEL_SQL = """
+WITH h AS (SELECT cells AS header FROM sheet_rows WHERE row_no = 0 AND sheet = 'facebook'),
+c AS (SELECT row_no, trim(cells[list_position(header, 'Day')]) AS d, COALESCE(cells[list_position(header, 'Campaign Name')], '') AS campaign_name,
+        list_transform(['Adds to Cart', 'Checkouts Initiated', 'Frequency', 'CPM (Cost per 1,000 Impressions)', 'Cost per Purchase'],
+                       lambda n: trim(regexp_replace(COALESCE(cells[list_position(header, n)], ''), '[$,]', '', 'g'))) AS v
+      FROM sheet_rows, h WHERE row_no > 0 AND sheet = 'facebook'),
+n AS (SELECT *, list_transform(v, lambda x: CASE WHEN x = '' THEN 0.0 ELSE TRY_CAST(x AS DOUBLE) END) AS m FROM c)
+SELECT row_no, CAST(d AS DATE) AS day, campaign_name, m[1] AS adds_to_cart, m[2] AS checkouts, m[3] AS frequency, m[4] AS cpm, m[5] AS cost_per_purchase
+FROM n WHERE regexp_full_match(d, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(d AS DATE) IS NOT NULL
+"""
+
+
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
 GOOGLE_SEARCH_TABLE_SQL = """
 WITH h AS (SELECT sheet, cells AS header FROM sheet_rows WHERE row_no = 0),
@@ -212,6 +228,19 @@ def facebook_table(sheet_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, rejects
 
 
+def facebook_funnel(sheet_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Carts, checkouts, frequency and unit costs of each row of the Facebook table,
+    as reported, and the values that cannot be read."""
+    head = {name: FACEBOOK_FIELDS[name] for name in ("Day", "Campaign Name")}
+    df = sheet_frame(sheet_rows, "facebook", head | FUNNEL_FIELDS, missing=None) \
+        .withColumn("day", parse_day("day_text")).where(F.col("day").isNotNull())
+    values = list(FUNNEL_FIELDS.values())
+    unread = F.array(*[F.when(money_unreadable(c), F.struct(F.lit(f"unreadable {c}").alias("reason"), F.col(c).alias("raw")))
+                       for c in values])
+    rejects = df.select(F.lit("facebook").alias("table_name"), "row_no", F.inline(F.filter(unread, lambda r: r.isNotNull())))
+    return df.select("row_no", "day", "campaign_name", *[parse_money(c).alias(c) for c in values]), rejects
+
+
 def reload_tables(sheet_rows: DataFrame, stored: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """New contents of the five marketing tables after today's exports.
 
@@ -300,3 +329,7 @@ def sheet_missing_columns_job(spark: SparkSession, base: str) -> DataFrame:
     from bazaar.sources.sheets import sheet_missing_columns
 
     return sheet_missing_columns(_sheets(spark, base))
+
+
+def facebook_funnel_job(spark: SparkSession, base: str) -> DataFrame:
+    return facebook_funnel(read_table(spark, base, "sheet_rows"))[0]

@@ -133,6 +133,13 @@ def validate_lines(order_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, rejects
 
 
+def clean_units(order_lines: DataFrame, operations: list[str]) -> DataFrame:
+    """Clean lines of some operations with the columns that sums over products need."""
+    columns = ["line_id", "operation", "article", "barcode", "brand", "marketplace", "wb_sku", "ozon_sku", "qty"]
+    lines = checked_lines(order_lines.where(F.col("operation").isin(operations)).select(*columns))
+    return lines.where(F.col("reason").isNull()).withColumn("barcode", blank_to_null("barcode"))
+
+
 def write_clean_lines(clean: DataFrame, path: str) -> None:
     """Write the clean table, partitioned by order date, to a new location.
 

@@ -16,6 +16,7 @@ from bazaar import config
 from bazaar.functions.numbers import clamp
 from bazaar.functions.time import days_before
 from bazaar.operators.dedup import last_per_key
+from bazaar.plans.orders import ORDER, ORDER_LINES_CLEAN_SQL, OZON, WB, clean_units
 from bazaar.sources.tables import read_table
 
 # Last-mile fee: 5.5% of the price, bounded to [20, 500].
@@ -47,6 +48,17 @@ WHERE p.rn = 1
 """
 
 
+MARGIN_SHARE_DRIFT_SQL = """
+WITH l AS (""" + ORDER_LINES_CLEAN_SQL + """),
+u AS (SELECT mp_sku AS sku, SUM(qty) FILTER (operation = 'Заказ') AS o, SUM(qty) FILTER (operation = 'Выкуп') AS b,
+             SUM(qty) FILTER (operation = 'Возврат') AS r FROM l WHERE marketplace = 'OZON' GROUP BY 1),
+c AS (SELECT DISTINCT sku, barcode, buyout_share, return_share FROM margin_coefficients WHERE marketplace = 'OZON')
+SELECT c.*, COALESCE(o, 0) AS ordered, COALESCE(b, 0) AS bought_out, COALESCE(r, 0) AS returned,
+       COALESCE(b, 0) / o AS seen_buyout_share, COALESCE(r, 0) / o AS seen_return_share
+FROM c LEFT JOIN u USING (sku)
+"""
+
+
 def wb_effective_price(prices: DataFrame, as_of: dt.date = config.AS_OF, days: int = 3) -> DataFrame:
     """Latest recent WB price per card with the seller discount applied."""
     since = days_before(as_of, days)
@@ -90,15 +102,19 @@ def wb_margin(coefficients: DataFrame, effective: DataFrame) -> DataFrame:
                          margin.cast("decimal(12,1)").alias("margin"))
 
 
+def ozon_sku_price(latest_prices: DataFrame) -> DataFrame:
+    """Newest price ``p`` of each FBO sku."""
+    return last_per_key(latest_prices.where(F.col("fbo_sku").isNotNull())
+                        .select("fbo_sku", "price", "actual_ts", "product_id"),
+                        ["fbo_sku"], ["actual_ts", "price", "product_id"]) \
+        .select(F.col("fbo_sku").alias("sku"), F.col("price").alias("p"))
+
+
 def ozon_margin(coefficients: DataFrame, latest_prices: DataFrame) -> DataFrame:
     """Margin percent of each distinct Ozon coefficient row, with the
     last-mile fee difference scaled by returns over buyouts."""
     coef = coefficients.where(F.col("marketplace") == "OZON").distinct()
-    by_sku = last_per_key(latest_prices.where(F.col("fbo_sku").isNotNull())
-                          .select("fbo_sku", "price", "actual_ts", "product_id"),
-                          ["fbo_sku"], ["actual_ts", "price", "product_id"]) \
-        .select(F.col("fbo_sku").alias("sku"), F.col("price").alias("p"))
-    joined = coef.join(by_sku, "sku", "left") \
+    joined = coef.join(ozon_sku_price(latest_prices), "sku", "left") \
         .withColumn("fee_base", last_mile_fee(F.col("base_price"))) \
         .withColumn("fee_price", last_mile_fee(F.col("p")))
     # Over one divisor, so that only the final quotient is rounded.
@@ -113,6 +129,44 @@ def ozon_margin(coefficients: DataFrame, latest_prices: DataFrame) -> DataFrame:
                          margin.cast("decimal(12,1)").alias("margin"))
 
 
+def margins_by_product(wb_margins: DataFrame, ozon_margins: DataFrame) -> DataFrame:
+    """Price and smallest known margin of each marketplace sku and barcode."""
+    both = wb_margins.select(F.lit(WB).alias("marketplace"), "sku", "barcode", "p", "margin") \
+        .unionByName(ozon_margins.select(F.lit(OZON).alias("marketplace"), "sku", "barcode", F.col("p").cast("decimal(20,6)"), "margin"))
+    return both.groupBy("marketplace", F.col("sku").alias("mp_sku"), "barcode") \
+        .agg(F.max("p").alias("p"), F.min("margin").alias("margin"))
+
+
+def gross_profit_by_brand(order_lines: DataFrame, margins: DataFrame) -> DataFrame:
+    """Revenue and gross profit of all ordered units at today's prices and margins.
+
+    Lines are added up per product before they meet the margins.  Units without a
+    known margin count in ``qty`` only.
+    """
+    product = ["marketplace", "mp_sku", "barcode"]
+    units = clean_units(order_lines, [ORDER]).groupBy("brand", *product).agg(F.sum("qty").alias("qty"))
+    priced = units.join(margins.where(F.col("margin").isNotNull()), product, "left")
+    valued = F.when(F.col("margin").isNotNull(), F.col("qty"))
+    revenue = valued * F.col("p").cast("double")
+    return priced.groupBy("brand", "marketplace").agg(
+        F.sum("qty").alias("qty"), F.coalesce(F.sum(valued), F.lit(0)).alias("valued_qty"),
+        F.sum(revenue).alias("revenue"), F.sum(revenue * F.col("margin").cast("double") / 100).alias("gross_profit"))
+
+
+def margin_share_drift(coefficients: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """Stored buyout and return shares of Ozon skus beside those of the order lines.
+
+    Large gaps show coefficients that should be calculated again.
+    """
+    stored = coefficients.where(F.col("marketplace") == OZON).select("sku", "barcode", "buyout_share", "return_share").distinct()
+    kinds = {"ordered": ORDER, "bought_out": "Выкуп", "returned": "Возврат"}
+    seen = clean_units(order_lines.where(F.col("marketplace") == OZON), list(kinds.values())).groupBy(F.col("mp_sku").alias("sku")) \
+        .agg(*[F.sum(F.when(F.col("operation") == kind, F.col("qty"))).alias(name) for name, kind in kinds.items()])
+    out = stored.join(seen, "sku", "left").select(*stored.columns, *[F.coalesce(c, F.lit(0)).alias(c) for c in kinds])
+    return out.select("*", F.try_divide(F.col("bought_out").cast("double"), "ordered").alias("seen_buyout_share"),
+                      F.try_divide(F.col("returned").cast("double"), "ordered").alias("seen_return_share"))
+
+
 # --------------------------------------------------------------------------- jobs
 
 def wb_effective_price_job(spark: SparkSession, base: str) -> DataFrame:
@@ -129,3 +183,12 @@ def wb_margin_job(spark: SparkSession, base: str) -> DataFrame:
 
 def ozon_margin_job(spark: SparkSession, base: str) -> DataFrame:
     return ozon_margin(read_table(spark, base, "margin_coefficients"), ozon_latest_price_job(spark, base))
+
+
+def gross_profit_by_brand_job(spark: SparkSession, base: str) -> DataFrame:
+    margins = margins_by_product(wb_margin_job(spark, base), ozon_margin_job(spark, base))
+    return gross_profit_by_brand(read_table(spark, base, "order_lines"), margins)
+
+
+def margin_share_drift_job(spark: SparkSession, base: str) -> DataFrame:
+    return margin_share_drift(read_table(spark, base, "margin_coefficients"), read_table(spark, base, "order_lines"))
