@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from bazaar.llm import jaccard, packing, passages, perplexity
 from bazaar.llm.texts import read, small_side, stored, tokenizer_file
 
+#: Words of a shingle and least similarity in percent of near duplicates.
+NEAR_WORDS, NEAR_PERCENT = 5, 80
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality model accepts."""
@@ -19,7 +22,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Rows that share an id stay or go together.
     """
-    found = jaccard.similar_documents(docs)
+    found = jaccard.similar_documents(docs, NEAR_WORDS, NEAR_PERCENT)
     repeats = stored(found.where("doc_id != component_id").select("doc_id").distinct(), "near-duplicates")
     return docs.join(small_side(repeats, jaccard.MOST_BROADCAST), "doc_id", "left_anti").select(*docs.columns)
 

@@ -72,15 +72,16 @@ def test_similar_documents(documents):
     assert found == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
-def test_keys_of_linked_sets_meet():
-    numbers, linked = np.random.default_rng(4), 0
+@pytest.mark.parametrize("percent", [90, 80])
+def test_keys_of_linked_sets_meet(percent):
+    numbers, linked, part = np.random.default_rng(4), 0, 100 // (100 - percent)
     for size in list(range(1, 60)) * 20 + [200, 500, 900] * 30:
         left = np.unique(numbers.integers(0, 2 ** 63, size).astype("uint64"))
-        right = np.union1d(left[numbers.integers(0, size // 10 + 1):], numbers.integers(0, 2 ** 63, numbers.integers(0, size // 10 + 1)).astype("uint64"))
+        right = np.union1d(left[numbers.integers(0, size // part + 1):], numbers.integers(0, 2 ** 63, numbers.integers(0, size // part + 1)).astype("uint64"))
         common = len(np.intersect1d(left, right))
-        if len(right) and not np.array_equal(left, right) and 100 * common >= 90 * (len(left) + len(right) - common):
+        if len(right) and not np.array_equal(left, right) and 100 * common >= percent * (len(left) + len(right) - common):
             linked += 1
-            assert len(np.intersect1d(jaccard.keys(left), jaccard.keys(right)))
+            assert len(np.intersect1d(jaccard.keys(left, percent), jaccard.keys(right, percent)))
     assert linked > 100
 
 
