@@ -18,13 +18,19 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that of the smallest id, of each group of similar ones.
+    """One row, that of the smallest id, of each group of similar texts.
 
-    Rows that share an id stay or go together.
+    Ids may repeat or be null, so rows are told apart by a key that is stored with
+    them.  A null id comes after all others.
     """
-    found = jaccard.similar_documents(docs, NEAR_WORDS, NEAR_PERCENT)
-    repeats = stored(found.where("doc_id != component_id").select("doc_id").distinct(), "near-duplicates")
-    return docs.join(small_side(repeats, jaccard.MOST_BROADCAST), "doc_id", "left_anti").select(*docs.columns)
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    found = jaccard.similar_documents(rows.select(F.col("_row").alias("doc_id"), "text"), NEAR_WORDS, NEAR_PERCENT)
+    groups = found.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    groups = stored(groups, "near-duplicate-groups")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")).alias("first")
+    kept = groups.groupBy("component_id").agg(first).select(F.col("first._row").alias("_row"))
+    repeats = stored(groups.select("_row").join(kept, "_row", "left_anti"), "near-duplicates")
+    return rows.join(small_side(repeats, jaccard.MOST_BROADCAST), "_row", "left_anti").select(*docs.columns)
 
 
 def drop_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

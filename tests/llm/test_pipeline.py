@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -19,3 +21,15 @@ def test_near_copy_with_spread_changes_is_dropped(spark, documents):
     docs = documents([" ".join(x) for x in (one, near_copy(one), other)])
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
     assert sorted(row["doc_id"] for row in kept.collect()) == [0, 2]
+
+
+def test_one_of_repeated_rows_is_left_with_its_text(spark, documents):
+    twice, no_id, near, clean, shared = (" ".join(words(seed)) for seed in range(3, 8))
+    copy = " ".join(near_copy(near.split(" ")))
+    rows = [(5, twice), (5, twice), (None, no_id), (None, no_id), (None, no_id), (1, near), (7, copy), (7, clean), (None, shared), (9, shared)]
+    ids = F.element_at(F.array(*(F.lit(i).cast("long") for i, _ in rows)), (F.col("doc_id") + 1).cast("int"))
+    docs = documents([text for _, text in rows]).withColumn("doc_id", ids)
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.drop_passages):
+        docs = stage(spark, docs, "")
+        found = sorted(((row["doc_id"], row["text"]) for row in docs.collect()), key=str)
+        assert found == sorted([(5, twice), (None, no_id), (1, near), (7, clean), (9, shared)], key=str)
