@@ -1,8 +1,8 @@
 """Quality of texts by their perplexity under a model of trusted text.
 
-The model is an interpolated modified Kneser-Ney trigram model over characters,
-mapped to a fixed alphabet.  Its tables therefore have a fixed size (8 MB for
-``ALPHABET`` = 128) whatever it is trained on, and go to all tasks.
+The model is an interpolated modified Kneser-Ney trigram model over characters.
+Its counts come from all trusted documents and stay in tables that grow with the
+corpus; texts meet them in a join by trigram.
 """
 
 from __future__ import annotations
@@ -14,11 +14,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm.texts import read
+from bazaar.llm.texts import read, small_side, stored
 
-ALPHABET = 128
-#: Most labelled documents that the model is trained on.
-MOST_TRUSTED = 20_000
+#: Characters of an n-gram, and bits for each in the n-gram's number.
+ORDER, BITS = 3, 21
+#: Surprise is kept in whole parts of a nat, so that sums don't depend on their order.
+PARTS = 1_000_000
+#: Most rows (a few numbers each) that are broadcast to the texts or their trigrams.
+MOST_BROADCAST = 2_000_000
 #: Accepted distance from the median, in distances from the median to the lower decile.
 SPREAD, LEAST_RATIO = 4.0, 1.02
 #: By this, over the root of the number of characters, the distance grows.
@@ -27,78 +30,73 @@ SHORT_TEXTS = 10.0
 MOST_LANGUAGES = 10_000
 
 
-def symbols(text: str) -> np.ndarray:
-    """Characters as numbers below ``ALPHABET``: ASCII signs stand for themselves,
-    white space is one symbol and other letters share the 32 symbols left."""
-    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4")
-    return np.where(points < 33, 0, np.where(points < 127, points - 32, 95 + points % 33)).astype("int64")
+def trigrams(text: str) -> np.ndarray:
+    """Numbers of the text's trigrams, two blanks before its first character; all
+    white space is one character."""
+    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4").astype("int64")
+    s = np.concatenate(([0, 0], np.where(points < 33, 0, points)))
+    return (s[:-2] << 2 * BITS) | (s[1:-1] << BITS) | s[2:]
 
 
-def trigrams(text: str) -> np.ndarray:
-    """Numbers of the text's trigrams, two blanks before its first character."""
-    s = np.concatenate(([0, 0], symbols(text)))
-    return (s[:-2] * ALPHABET + s[1:-1]) * ALPHABET + s[2:]
+def text_key(text: str) -> dict[str, Column]:
+    """Columns that tell texts apart; equal texts have equal scores."""
+    return {"text_id": F.xxhash64(text), "mark": F.hash(text)}
 
 
-def count_trigrams(trusted: DataFrame) -> DataFrame:
-    """Trigram counts: each task counts its shard, then counts of a trigram are added."""
+def text_trigrams(docs: DataFrame) -> DataFrame:
+    """``text_id, mark, trusted, trigram, n`` for each distinct trigram of a text."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(ALPHABET ** 3, dtype="int64")
         for batch in batches:
-            for text in batch["text"]:
-                np.add.at(total, trigrams(text), 1)
-        seen = np.flatnonzero(total)
-        yield pd.DataFrame({"trigram": seen, "n": total[seen]})
+            found = [np.unique(trigrams(text), return_counts=True) for text in batch.pop("text")]
+            rows = batch.iloc[np.repeat(np.arange(len(batch)), [len(x) for x, _ in found])]
+            yield rows.assign(trigram=np.concatenate([x for x, _ in found]), n=np.concatenate([n for _, n in found]))
 
-    rows = trusted.select(F.coalesce("text", F.lit("")).alias("text"))
-    return rows.mapInPandas(count, "trigram long, n long").groupBy("trigram").agg(F.sum("n").alias("n"))
+    rows = docs.where("text != ''").select("text", *(c.alias(n) for n, c in text_key("text").items()), "trusted")
+    return rows.mapInPandas(count, "text_id long, mark int, trusted boolean, trigram long, n long")
 
 
-def discounts(counts: np.ndarray) -> np.ndarray:
+def discounts(counts: DataFrame) -> list[float]:
     """Modified Kneser-Ney discount of each count (0 to 3 and more)."""
-    n1, n2, n3, n4 = (max(1, int((counts == k).sum())) for k in (1, 2, 3, 4))
+    n1, n2, n3, n4 = (max(1, n) for n in counts.agg(*(F.count_if(F.col("n") == k) for k in (1, 2, 3, 4))).first())
     y = n1 / (n1 + 2 * n2)
-    return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, 0.1, 0.1, 0.1], [0, 1, 2, 3])
-
-
-def interpolate(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """Probabilities of the last symbol: discounted counts plus the mass taken
-    off, dealt out by the shorter context's probabilities."""
-    discount = discounts(counts)
-    taken = discount[np.minimum(counts, 3)]
-    total = counts.sum(axis=-1, keepdims=True)
-    spare = np.where(total > 0, taken.sum(axis=-1, keepdims=True) / np.maximum(total, 1), 1.0)
-    return np.maximum(counts - taken, 0) / np.maximum(total, 1) + spare * lower
-
+    return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, 0.1, 0.1, 0.1], [0, 1, 2, 3]).tolist()
 
-def train(trusted: DataFrame) -> np.ndarray:
-    """Surprise in nats of every trigram (32-bit numbers, ``ALPHABET`` cubed)."""
-    counted = count_trigrams(trusted).toPandas()
-    counts = np.zeros(ALPHABET ** 3, dtype="int64")
-    counts[counted["trigram"].to_numpy("int64")] = counted["n"].to_numpy("int64")
-    three = counts.reshape(ALPHABET, ALPHABET, ALPHABET)
-    two = (three > 0).sum(axis=0)
-    one = (two > 0).sum(axis=0)
-    p = interpolate(one, np.full(ALPHABET, 1 / ALPHABET))
-    p = interpolate(two, p)
-    return -np.log(interpolate(three, p)).astype("float32").ravel()
 
+def probabilities(counts: DataFrame, order: int = ORDER) -> DataFrame:
+    """``gram, p`` from ``gram, n``: the probability of each n-gram's last character.
 
-def trusted_documents(docs: DataFrame, labels: DataFrame, most: int = MOST_TRUSTED) -> DataFrame:
-    """Documents labelled good and not toxic, at most ``most`` (chosen by a hash of
-    the id; their ids are broadcast)."""
-    good = labels.where("quality = 1 AND coalesce(toxic, 0) = 0").select(F.col("doc_id").alias("trusted_id")).distinct()
-    good = good.orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(most)
-    return docs.join(F.broadcast(good), docs["doc_id"] == good["trusted_id"], "left_semi")
-
-
-def perplexity(surprise: np.ndarray, text: Column) -> Column:
-    """Perplexity per character of a text; 1 for an empty or null one."""
-    @F.pandas_udf("double")
-    def score(batch: pd.Series) -> pd.Series:
-        return batch.map(lambda t: float(np.exp(surprise[trigrams(t)].mean())) if t else 1.0, na_action=None).astype("float64")
-
-    return score(F.coalesce(text, F.lit("")))
+    Discounted counts plus the mass taken off, dealt out by the probabilities after
+    the shorter context.  These come from the number of different characters before
+    an n-gram.  N-grams that were never counted have ``n`` 0.
+    """
+    suffix = F.col("gram").bitwiseAND(F.lit((1 << BITS * (order - 1)) - 1))
+    shorter = counts.groupBy(suffix.alias("gram")).agg(F.count_if(F.col("n") > 0).alias("n"), F.count("*").alias("kinds"))
+    lower = probabilities(shorter.select("gram", "n"), order - 1) if order > 1 else shorter.select("gram", (1 / F.col("kinds")).alias("p"))
+    taken = F.element_at(F.array(*map(F.lit, discounts(counts))), F.least(F.col("n"), F.lit(3)).cast("int") + 1)
+    rows = counts.select("gram", "n", taken.alias("taken"), F.shiftright("gram", BITS).alias("context"), suffix.alias("suffix"))
+    contexts = rows.groupBy("context").agg(F.sum("n").alias("total"), F.sum("taken").alias("spare"))
+    rows = rows.join(contexts, "context").join(lower.select(F.col("gram").alias("suffix"), F.col("p").alias("lower")), "suffix")
+    p = (F.col("n") - F.col("taken") + F.col("spare") * F.col("lower")) / F.col("total")
+    return rows.select("gram", F.when(F.col("total") > 0, p).otherwise(F.col("lower")).alias("p"))
+
+
+def with_trusted(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``text`` and ``trusted``: whether the document is labelled good and not toxic."""
+    good = labels.where("quality = 1 AND coalesce(toxic, 0) = 0 AND doc_id IS NOT NULL").select(F.col("doc_id").alias("trusted_id")).distinct()
+    good = small_side(stored(good, "trusted-ids"), MOST_BROADCAST)
+    return docs.join(good, docs["doc_id"] == good["trusted_id"], "left").select("text", F.col("trusted_id").isNotNull().alias("trusted"))
+
+
+def perplexities(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``text_id, mark, perplexity`` (per character) of each distinct text that isn't empty."""
+    found = text_trigrams(with_trusted(docs, labels))
+    counts = found.groupBy(F.col("trigram").alias("gram")).agg(F.sum(F.when(F.col("trusted"), F.col("n")).otherwise(0)).alias("n"))
+    model = probabilities(stored(counts, "trigram-counts"))
+    model = stored(model.select(F.col("gram").alias("trigram"), F.round(-F.log("p") * PARTS).cast("long").alias("surprise")), "surprise")
+    # Copies of a text add to both sums alike.
+    found = text_trigrams(docs.select("text", F.lit(False).alias("trusted"))).join(small_side(model, MOST_BROADCAST), "trigram")
+    sums = found.groupBy("text_id", "mark").agg(F.sum(F.col("n") * F.col("surprise")).alias("surprise"), F.sum("n").alias("n"))
+    return stored(sums.select("text_id", "mark", F.exp(F.col("surprise") / F.col("n") / PARTS).alias("perplexity")), "perplexities")
 
 
 def language_quantiles(scored: DataFrame) -> DataFrame:
@@ -117,8 +115,8 @@ def judge(docs: DataFrame, labels: DataFrame, spread: float = SPREAD) -> DataFra
     ``keep`` is false for empty and null texts; a null language is one of its own.
     All columns stay.
     """
-    surprise = train(trusted_documents(docs, labels))
-    scored = docs.withColumn("perplexity", perplexity(surprise, F.col("text")))
+    scores = small_side(perplexities(docs, labels), MOST_BROADCAST)
+    scored = docs.withColumns(text_key("text")).join(scores, ["text_id", "mark"], "left").withColumn("perplexity", F.coalesce("perplexity", F.lit(1.0)))
     found = language_quantiles(scored.select("lang", "perplexity"))
     # One row for each language; a plain join, should the column hold many values.
     judged = scored.join(found, scored["lang"].eqNullSafe(found["of_lang"]), "left") if found.count() > MOST_LANGUAGES else \

@@ -1,6 +1,7 @@
 """Vector search against brute force; page text and quality on made-up rows."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from bazaar.llm import html_text, maxscore, perplexity
@@ -35,3 +36,20 @@ def test_quality_on_labelled_documents(spark, data_dir):
     rows = perplexity.judge(docs, labels).join(labels, "doc_id").where("toxic = 0").groupBy("quality").agg(F.avg(F.col("keep").cast("int")).alias("kept")).collect()
     kept = {row["quality"]: row["kept"] for row in rows}
     assert kept[1] > 0.97 and kept[0] < 0.25
+
+
+@pytest.mark.parametrize("most", [2_000_000, 0])
+def test_quality_counts_every_trusted_document(spark, monkeypatch, most):
+    monkeypatch.setattr(perplexity, "MOST_BROADCAST", most)
+    # Made-up texts: each has a character of its own, so all are equally likely if all are counted.
+    docs = spark.range(20_900).select(F.col("id").alias("doc_id"), F.lit("zh").alias("lang"), F.concat(*[F.decode(F.unhex(F.hex(F.col("id") + 0x4E00)), "UTF-16BE")] * 3).alias("text"))
+    found = perplexity.judge(docs, docs.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic")))
+    assert found.agg(F.count("*"), F.count_distinct("perplexity"), F.min("perplexity") > 1).first() == (20_900, 1, True)
+
+
+def test_probabilities_add_up_to_one(spark):
+    pick = np.random.default_rng(5)
+    grams = [(a << 2 * perplexity.BITS | b << perplexity.BITS | c, int(pick.integers(0, 6))) for a in range(4) for b in range(4) for c in range(4)]
+    found = perplexity.probabilities(spark.createDataFrame(grams, "gram long, n long"))
+    sums = [row["p"] for row in found.groupBy(F.shiftright("gram", perplexity.BITS)).agg(F.sum("p").alias("p")).collect()]
+    assert len(sums) == 16 and np.allclose(sums, 1)
