@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bazaar.llm.components import components
@@ -26,6 +26,8 @@ from bazaar.llm.texts import read, small_side, stored, texts
 WORDS, PERCENT = 3, 90
 #: A row of a subset costs this part of a row of a group, whose list is longer.
 SUBSET_COST = 0.1
+#: Keys that a task holds before it passes them on.
+HELD_KEYS = 2_000_000
 #: Documents of a block; a large cluster is compared block by block.
 BLOCK = 1024
 #: Most documents whose cluster is broadcast to the texts.
@@ -120,6 +122,50 @@ def spanning_links(near: np.ndarray) -> Iterator[tuple[int, int]]:
                 yield from ((start, at) for at in front)
 
 
+def set_hash(ids: np.ndarray) -> bytes:
+    return hashlib.blake2b(ids.tobytes(), digest_size=16).digest()
+
+
+def candidates(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs ``a, b`` that lead from each set to all others that share a key with it.
+
+    A task links the documents that it holds at a time by itself and passes each key
+    on once, so that a key of very many documents is a small group.  Each remaining
+    row is then linked to the one before it with its key.
+    """
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        strings, held, seen, n = Substrings(), [], set(), 0
+        for batch in batches:
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                ids = shingles(text.encode("utf-8", "surrogatepass").lower(), strings, words)
+                if len(ids) and (same := set_hash(ids)) not in seen:
+                    seen.add(same)
+                    held.append((doc_id, keys(ids, percent).view("int64")))
+                    n += len(held[-1][1])
+            if n > HELD_KEYS:
+                yield first_of_key(held)
+                held, seen, n = [], set(), 0
+        if held:
+            yield first_of_key(held)
+
+    rows = docs.where("doc_id IS NOT NULL").mapInPandas(deal, "key long, doc_id long, first long")
+    before = F.lag("doc_id").over(Window.partitionBy("key").orderBy("doc_id"))
+    return rows.select(F.col("doc_id").alias("a"), F.coalesce("first", before).alias("b")).where("a != b").distinct()
+
+
+def first_of_key(held: list[tuple[int, np.ndarray]]) -> pd.DataFrame:
+    """One row for each key of the sets held, and one, with ``first``, for each set
+    that comes after another with the same key."""
+    key = np.concatenate([found for _, found in held])
+    doc_id = np.repeat(np.array([i for i, _ in held], dtype="int64"), [len(found) for _, found in held])
+    order = np.argsort(key, kind="stable")
+    key, doc_id = key[order], doc_id[order]
+    is_first = np.append(True, key[1:] != key[:-1])
+    first = doc_id[np.maximum.accumulate(np.where(is_first, np.arange(len(key)), 0))]
+    pairs = pd.DataFrame({"key": key, "doc_id": doc_id, "first": first})[~is_first].drop_duplicates(["doc_id", "first"])
+    return pd.concat([pd.DataFrame({"key": key[is_first], "doc_id": doc_id[is_first]}), pairs], ignore_index=True).astype({"first": "Int64"})
+
+
 def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """``doc_id, n_shingles, component_id`` of each document.
 
@@ -133,27 +179,25 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         strings = Substrings()
         for batch in batches:
-            rows = []
-            for text in batch.pop("text"):
-                found = shingles(text.encode("utf-8", "surrogatepass").lower(), strings, words)
-                rows.append((len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(), keys(found, percent).view("int64")))
-            out = pd.DataFrame(rows, columns=["n_shingles", "same", "keys"])
+            sets = (shingles(text.encode("utf-8", "surrogatepass").lower(), strings, words) for text in batch.pop("text"))
+            out = pd.DataFrame([(len(ids), set_hash(ids)) for ids in sets], columns=["n_shingles", "same"])
             out.insert(0, "doc_id", batch["doc_id"].astype("Int64").to_numpy())
             yield out.astype({"doc_id": "Int64"})
 
-    described = stored(docs.mapInPandas(describe, "doc_id long, n_shingles long, same binary, keys array<long>"), "shingle-keys")
+    described = stored(docs.mapInPandas(describe, "doc_id long, n_shingles long, same binary"), "shingle-sets")
     known = described.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    classes = stored(known.groupBy("same").agg(F.min(F.struct("doc_id", "keys")).alias("one")).select("same", "one.*"), "classes")
+    classes = stored(known.groupBy("same").agg(F.min("doc_id").alias("node")), "classes")
 
-    rows = classes.select("doc_id", F.explode("keys").alias("key"))
-    shared = rows.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first != last")
-    edges = rows.join(shared.select("key", "first"), "key").where("doc_id != first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    roots = components(link_clusters(docs, components(edges), words, percent))
+    # Candidates are rows; each stands for its class.
+    nodes = known.select("doc_id", "same").join(classes, "same")
+    pairs = candidates(docs, words, percent)
+    pairs = pairs.join(nodes.select(F.col("doc_id").alias("a"), F.col("node").alias("left")), "a")
+    pairs = pairs.join(nodes.select(F.col("doc_id").alias("b"), F.col("node").alias("right")), "b")
+    roots = components(link_clusters(docs, components(pairs.select(F.col("left").alias("a"), F.col("right").alias("b"))), words, percent))
 
     # A class may have the id of a row that repeats with another text, so nodes are ids.
-    named = classes.select("same", "doc_id").join(roots, F.col("doc_id") == F.col("node"), "left")
-    named = named.select("same", F.coalesce("root", "doc_id").alias("component"))
-    out = described.select("doc_id", "n_shingles", "same").join(named, "same", "left")
+    named = classes.join(roots, "node", "left").select("same", F.coalesce("root", "node").alias("component"))
+    out = described.join(named, "same", "left")
     own = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
     return out.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), own).alias("component_id"))
 

@@ -108,24 +108,28 @@ def language_quantiles(scored: DataFrame) -> DataFrame:
 
 
 def judge(docs: DataFrame, labels: DataFrame, spread: float = SPREAD) -> DataFrame:
-    """The documents with ``perplexity``, ``lowest``, ``highest`` and ``keep``.
+    """``doc`` (each row as it was), ``perplexity``, ``lowest``, ``highest`` and ``keep``.
 
     A text is kept within ``ratio ** spread`` of its language's median on either
     side.  The exponent grows for short texts, whose mean surprise varies more.
     ``keep`` is false for empty and null texts; a null language is one of its own.
-    All columns stay.
+    Repeated rows are judged alike.  Without trusted documents nothing is known to
+    be good or bad: all texts are equally likely and are kept.
     """
     scores = small_side(perplexities(docs, labels), MOST_BROADCAST)
-    scored = docs.withColumns(text_key("text")).join(scores, ["text_id", "mark"], "left").withColumn("perplexity", F.coalesce("perplexity", F.lit(1.0)))
-    found = language_quantiles(scored.select("lang", "perplexity"))
+    rows = docs.select(F.struct("*").alias("doc")).withColumns(text_key("doc.text"))
+    scored = rows.join(scores, ["text_id", "mark"], "left").select("doc", F.coalesce("perplexity", F.lit(1.0)).alias("perplexity"))
+    found = language_quantiles(scored.select(F.col("doc.lang").alias("lang"), "perplexity"))
     # One row for each language; a plain join, should the column hold many values.
-    judged = scored.join(found, scored["lang"].eqNullSafe(found["of_lang"]), "left") if found.count() > MOST_LANGUAGES else \
-        scored.join(F.broadcast(found), scored["lang"].eqNullSafe(found["of_lang"]), "left")
-    reach = F.pow("ratio", F.lit(spread) * (1 + SHORT_TEXTS / F.sqrt(F.greatest(F.length("text"), F.lit(1)))))
-    judged = judged.select(*docs.columns, "perplexity", (F.col("median") / reach).alias("lowest"), (F.col("median") * reach).alias("highest"))
-    return judged.withColumn("keep", F.coalesce(F.col("perplexity").between(F.col("lowest"), F.col("highest")) & (F.length("text") > 0), F.lit(False)))
+    found = found if found.count() > MOST_LANGUAGES else F.broadcast(found)
+    judged = scored.join(found, F.col("doc.lang").eqNullSafe(F.col("of_lang")), "left")
+    n = F.coalesce(F.length("doc.text"), F.lit(0))
+    reach = F.pow("ratio", F.lit(spread) * (1 + SHORT_TEXTS / F.sqrt(F.greatest(n, F.lit(1)))))
+    judged = judged.select("doc", "perplexity", (F.col("median") / reach).alias("lowest"), (F.col("median") * reach).alias("highest"), (n > 0).alias("has_text"))
+    keep = F.coalesce(F.col("perplexity").between(F.col("lowest"), F.col("highest")) & F.col("has_text"), F.lit(False))
+    return judged.select("doc", "perplexity", "lowest", "highest", keep.alias("keep"))
 
 
 def quality_job(spark: SparkSession, base: str) -> DataFrame:
     judged = judge(read(spark, base, "documents"), read(spark, base, "labels"))
-    return judged.select("doc_id", "lang", "perplexity", "lowest", "highest", "keep")
+    return judged.select("doc.doc_id", "doc.lang", "perplexity", "lowest", "highest", "keep")

@@ -33,7 +33,7 @@ def test_page_text(spark):
 
 def test_quality_on_labelled_documents(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
-    rows = perplexity.judge(docs, labels).join(labels, "doc_id").where("toxic = 0").groupBy("quality").agg(F.avg(F.col("keep").cast("int")).alias("kept")).collect()
+    rows = perplexity.judge(docs, labels).select("doc.doc_id", "keep").join(labels, "doc_id").where("toxic = 0").groupBy("quality").agg(F.avg(F.col("keep").cast("int")).alias("kept")).collect()
     kept = {row["quality"]: row["kept"] for row in rows}
     assert kept[1] > 0.97 and kept[0] < 0.25
 
@@ -47,6 +47,18 @@ def test_quality_counts_every_trusted_document(spark, monkeypatch, most):
     assert found.agg(F.count("*"), F.count_distinct("perplexity"), F.min("perplexity") > 1).first() == (20_900, 1, True)
 
 
+def test_quality_of_odd_rows(spark):
+    # Made-up texts; the columns are named like those that scoring needs itself.
+    rows = [(1, "good words " * 9, "en", 7, 8), (1, "good words " * 9, "en", 7, 8), (None, "good words " * 8, None, 7, 8), (3, "", "en", 7, 8), (4, None, None, 7, 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, mark int, perplexity int")
+    labels = spark.createDataFrame([(1, 1, None), (None, 1, 0)], "doc_id long, quality int, toxic int")
+    for known in (labels, labels.limit(0)):
+        found = perplexity.judge(docs, known).collect()
+        assert sorted((tuple(row["doc"]) for row in found), key=str) == sorted(rows, key=str)
+        assert all(row["keep"] == bool(row["doc"]["text"]) for row in found)
+    assert perplexity.judge(docs.limit(0), labels).count() == 0
+
+
 def test_probabilities_add_up_to_one(spark):
     pick = np.random.default_rng(5)
     grams = [(a << 2 * perplexity.BITS | b << perplexity.BITS | c, int(pick.integers(0, 6))) for a in range(4) for b in range(4) for c in range(4)]

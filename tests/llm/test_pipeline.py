@@ -33,3 +33,14 @@ def test_one_of_repeated_rows_is_left_with_its_text(spark, documents):
         docs = stage(spark, docs, "")
         found = sorted(((row["doc_id"], row["text"]) for row in docs.collect()), key=str)
         assert found == sorted([(5, twice), (None, no_id), (1, near), (7, clean), (9, shared)], key=str)
+
+
+def test_all_stages_on_made_up_tables(spark, tmp_dir):
+    texts = [" ".join(words(seed, 60)) for seed in range(9)]
+    texts += [texts[0], " ".join(near_copy(texts[1].split(" "), 60)), "", None]
+    rows = [(i, text, "en", "made up", len(text or "")) for i, text in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_dir}/documents.parquet")
+    spark.createDataFrame([(i, 1, 0) for i in range(9)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_dir}/labels.parquet")
+    pieces = corpus_pipeline.run(spark, tmp_dir).collect()
+    assert {row["doc_id"] for row in pieces} == set(range(9))
+    assert all(row["offset"] + row["length"] <= 1024 for row in pieces)

@@ -57,7 +57,10 @@ def test_passages(documents, held, monkeypatch):
     assert found == expected
 
 
-def test_similar_documents(documents):
+@pytest.mark.parametrize("limits", [{}, {"HELD_KEYS": 50, "BLOCK": 3, "MOST_BROADCAST": 0}])
+def test_similar_documents(documents, limits, monkeypatch):
+    for name, value in limits.items():
+        monkeypatch.setattr(jaccard, name, value)
     texts = made_up(2)
     sets = []
     for text in texts:
