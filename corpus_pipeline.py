@@ -14,7 +14,7 @@ NEAR_WORDS, NEAR_PERCENT = 5, 80
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality model accepts."""
-    return perplexity.judge(docs, read(spark, sf_dir, "labels")).where("keep").select(*docs.columns)
+    return perplexity.judge(docs, read(spark, sf_dir, "labels")).where("keep").select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,14 +23,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Ids may repeat or be null, so rows are told apart by a key that is stored with
     them.  A null id comes after all others.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
-    found = jaccard.similar_documents(rows.select(F.col("_row").alias("doc_id"), "text"), NEAR_WORDS, NEAR_PERCENT)
-    groups = found.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    rows = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "rows")
+    found = jaccard.similar_documents(rows.select(F.col("row").alias("doc_id"), "doc.text"), NEAR_WORDS, NEAR_PERCENT)
+    groups = found.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "doc.doc_id"), "row")
     groups = stored(groups, "near-duplicate-groups")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")).alias("first")
-    kept = groups.groupBy("component_id").agg(first).select(F.col("first._row").alias("_row"))
-    repeats = stored(groups.select("_row").join(kept, "_row", "left_anti"), "near-duplicates")
-    return rows.join(small_side(repeats, jaccard.MOST_BROADCAST), "_row", "left_anti").select(*docs.columns)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("first")
+    kept = groups.groupBy("component_id").agg(first).select(F.col("first.row").alias("row"))
+    repeats = stored(groups.select("row").join(kept, "row", "left_anti"), "near-duplicates")
+    return rows.join(small_side(repeats, jaccard.MOST_BROADCAST), "row", "left_anti").select("doc.*")
 
 
 def drop_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
