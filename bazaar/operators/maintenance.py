@@ -23,6 +23,26 @@ def replace_by_key(target: DataFrame, batch: DataFrame, keys: Sequence[str]) ->
     return kept.unionByName(batch.select(*target.columns))
 
 
+def replay_exports(stored: DataFrame, exports: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored table after overlapping daily exports were loaded into it in order.
+
+    Each load deletes the stored rows whose key its export brings and appends all of
+    the export's rows, repeated keys included.  ``exports`` has each row once, with
+    the days ``first_export`` to ``last_export`` whose exports hold it in this form; a
+    restated row is a row of its own.  A row is left at the end if no later export
+    brings its key, so the loads need no loop and no copy of a row for each export.
+
+    ``loaded_on`` is the last day that wrote a row.  Keys with a null part match only
+    each other.  Loading exports again changes nothing, and no exports change nothing.
+    """
+    # One small row for each key, combined before the shuffle: a key may have very many rows.
+    last = exports.groupBy(*[F.col(k).alias(f"__{k}") for k in keys]).agg(F.max("last_export").alias("loaded_on"))
+    same = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys]
+    fresh = exports.join(last, [*same, F.col("last_export") == F.col("loaded_on")])
+    kept = stored.join(last.drop("loaded_on"), same, "left_anti")
+    return kept.unionByName(fresh.select(*stored.columns))
+
+
 def replace_by_key_sets(target: DataFrame, batch: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Delete stored rows whose value in *each* column occurs in the batch.
 

@@ -29,6 +29,7 @@ TIKTOK_COLUMNS_DDL = ("id bigint, advertiser_id string, campaign_id string, camp
                       "stat_day date, impressions double, clicks double, spend double, conversion double, "
                       "result double, currency string, source string")
 TIKTOK_ID_ORDER = ["stat_day", "campaign_id", "ad_type"]
+RESULT_METRICS = ["cost_per_conversion", "conversion_rate", "cost_per_result", "result_rate", "video_views_p100"]
 AMAZON_COLUMNS = ["date", "asin", "advertised_sku", "campaign_id", "campaign_name", "impressions", "clicks",
                   "spend", "purchases30d", "sales30d", "cost_per_click", "source"]
 AMAZON_MEASURES = ["impressions", "clicks", "spend", "purchases30d", "sales30d"]
@@ -150,6 +151,16 @@ def tiktok_latest_rows(records: DataFrame, days: int = config.TIKTOK_WINDOW_DAYS
     return keyed.where(incomplete | (F.col("run") == F.col("last_run"))).drop("run", "last_run")
 
 
+def tiktok_result_metrics(pages: DataFrame) -> DataFrame:
+    """Unit costs, rates and completed video views of each row of the stored table.
+
+    They come from the report record that the row was appended from.  Values that
+    aren't plain numbers are null, whatever an earlier report had.
+    """
+    latest = tiktok_latest_rows(ap.tiktok_report_records(pages, metrics=RESULT_METRICS))
+    return latest.select(*TIKTOK_KEY, *RESULT_METRICS)
+
+
 def tiktok_merge_run(target: DataFrame, batch: DataFrame, run_day: dt.date, names: DataFrame,
                      days: int = config.TIKTOK_WINDOW_DAYS) -> DataFrame:
     """Apply one run to the stored table (the incremental form of ``tiktok_spend``).
@@ -272,6 +283,10 @@ def tiktok_campaign_names_job(spark: SparkSession, base: str) -> DataFrame:
     return ap.tiktok_campaign_names(_pages(spark, base))
 
 
+def tiktok_result_metrics_job(spark: SparkSession, base: str) -> DataFrame:
+    return tiktok_result_metrics(_pages(spark, base))
+
+
 def tiktok_spend_job(spark: SparkSession, base: str) -> DataFrame:
     pages = _pages(spark, base)
     # The parsed records feed the run numbering, the deleting-run lookup and

@@ -27,6 +27,7 @@ small tables (one row per run day) are the run calendar and its lookups.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ from bazaar import config
 from bazaar.functions.text import normalize_id, strip
 from bazaar.session import materialize
 from bazaar.functions.time import strip_timezone
-from bazaar.sources.attachments import (CONVERSIONS, FRAUD_STEMS, ROUTED_REPORTS_SQL, distinct_rows, file_stem,
+from bazaar.sources.attachments import (CONVERSIONS, FILE_KEY, FRAUD_STEMS, ROUTED_REPORTS_SQL, distinct_rows, file_stem,
                                         routed_reports, routed_rows)
 from bazaar.sources.tables import read_table
 
@@ -46,6 +47,9 @@ EVENT_COLUMNS = ["file_name", "row_no", "device_id", "event_time", "install_time
                  "campaign_id", "country_code", "app_id"]
 STORE_COLUMNS = ["device_id", "install_time", "blocked_reason", "blocked_sub_reason", "media_source",
                  "received_date"]
+#: Report columns behind an activation and their names in the attribution table.
+ATTRIBUTION_COLUMNS = {"attributed_touch_type": "touch_type", "campaign": "campaign", "agency": "partner",
+                       "af_siteid": "site_id", "af_adset_id": "adset_id", "af_adset": "adset"}
 # The ten report columns the clean table does not keep.
 UNUSED_COLUMNS = ["af_channel", "af_ad", "af_ad_id", "af_ad_type", "event_source", "region", "os_version",
                   "app_version", "sdk_version", "is_retargeting"]
@@ -217,11 +221,11 @@ def loaded_rows(events: DataFrame, spans: DataFrame) -> DataFrame:
     return events.join(status, ["device_id", "received_date"]).where(~F.col("flagged")).drop("flagged")
 
 
-def _key_history(loaded: DataFrame) -> DataFrame:
+def _key_history(loaded: DataFrame, values: Sequence[str] = CLEAN_COLUMNS[2:]) -> DataFrame:
     """Per (device, date): last upsert's values, first and last load day."""
     order = F.struct("received_date", "row_no")
     return loaded.groupBy("device_id", "date").agg(
-        F.max(F.struct(order.alias("o"), *[F.col(c) for c in CLEAN_COLUMNS[2:]])).alias("last"),
+        F.max(F.struct(order.alias("o"), *[F.col(c) for c in values])).alias("last"),
         F.min("received_date").alias("loaded_on"),
         F.max("received_date").alias("last_load"))
 
@@ -231,12 +235,31 @@ def _device_reach(spans: DataFrame) -> DataFrame:
 
 
 def clean_conversions(events: DataFrame, fraud: DataFrame, routes: DataFrame,
-                      retention: int = config.FRAUD_RETENTION_DAYS) -> DataFrame:
-    """The clean table after the last daily load."""
+                      retention: int = config.FRAUD_RETENTION_DAYS,
+                      values: Sequence[str] = CLEAN_COLUMNS[2:]) -> DataFrame:
+    """The clean table after the last daily load: ``device_id``, ``date`` and the
+    ``values`` of the last event written for them."""
     spans = flag_spans(fraud, run_calendar(routes), retention)
-    hist = _key_history(loaded_rows(events, spans)).join(_device_reach(spans), "device_id", "left")
+    hist = _key_history(loaded_rows(events, spans), values).join(_device_reach(spans), "device_id", "left")
     alive = hist.where(F.col("reach").isNull() | (F.col("reach") <= F.col("last_load")))
-    return alive.select("device_id", "date", *[F.col(f"last.{c}").alias(c) for c in CLEAN_COLUMNS[2:]])
+    return alive.select("device_id", "date", *[F.col(f"last.{c}").alias(c) for c in values])
+
+
+def clean_conversion_attribution(rows: DataFrame, events: DataFrame, fraud: DataFrame, routes: DataFrame,
+                                 retention: int = config.FRAUD_RETENTION_DAYS) -> DataFrame:
+    """Touch, campaign, partner, site and ad set behind each row of the clean table.
+
+    The replay carries only where a row stands (message, file, row number); the wide
+    columns are read for the rows that are left.  Nothing is filled in from earlier
+    rows of a device.  Text is trimmed, blank text stays ``''``.
+    """
+    place = [*FILE_KEY, "row_no"]
+    narrow = events.select("device_id", "date", "received_date", *place)
+    sources = clean_conversions(narrow, fraud, routes, retention, place)
+    wide = rows.select(*place, strip_timezone("attributed_touch_time").alias("touch_time"),
+                       *[strip(c).alias(name) for c, name in ATTRIBUTION_COLUMNS.items()])
+    # Copies of a row are one row; only those of the clean table are compared.
+    return distinct_rows(wide.join(sources, place)).drop(*place).select("device_id", "date", "touch_time", *ATTRIBUTION_COLUMNS.values())
 
 
 def late_flag_removals(events: DataFrame, fraud: DataFrame, routes: DataFrame,
@@ -364,6 +387,11 @@ def late_flag_removals_job(spark: SparkSession, base: str) -> DataFrame:
     return late_flag_removals(i.events, i.fraud, i.routes)
 
 
+def clean_conversion_attribution_job(spark: SparkSession, base: str) -> DataFrame:
+    i = _Inputs(spark, base)
+    return clean_conversion_attribution(i.rows, i.events, i.fraud, i.routes)
+
+
 def clean_activations_daily_job(spark: SparkSession, base: str) -> DataFrame:
     return clean_activations_daily(clean_conversions_job(spark, base))
 

@@ -8,6 +8,8 @@ silently turned into zeros.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from bazaar.functions.text import blank_to_null, is_blank, strip
 from bazaar.functions.time import parse_day
 from bazaar.operators.dedup import last_per_key
 from bazaar.operators.joins import merge_preferring
-from bazaar.operators.maintenance import replace_by_key, replace_by_key_sets
+from bazaar.operators.maintenance import replay_exports
 from bazaar.sources.sheets import sheet_frame
 from bazaar.sources.tables import read_table
 
@@ -241,37 +243,45 @@ def facebook_funnel(sheet_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return df.select("row_no", "day", "campaign_name", *[parse_money(c).alias(c) for c in values]), rejects
 
 
-def reload_tables(sheet_rows: DataFrame, stored: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
-    """New contents of the five marketing tables after today's exports.
+#: Stored tables that daily exports are loaded into, and the key that a load replaces by.
+RELOAD_KEYS = {"google_shopping": ["item_id", "date"], "google_search": ["campaign_name", "date"],
+               "facebook": ["date"], "site": ["date"]}
+
+
+def reload_tables(exports: dict[str, DataFrame], stored: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """New contents of the stored marketing tables after loading ``exports``.
 
-    Each table is reloaded by its natural key: the dictionary by id, the site
-    table by day, Shopping by item and date, Search by campaign and date and
-    Facebook by day.  With no stored tables the exports are the tables.
+    Exports restate the last days, so each load replaces what the earlier ones wrote
+    for its keys (``replay_exports``).  The tables have the exports' columns and
+    ``loaded_on``; a table without stored rows starts empty.
     """
-    fresh = {
-        "product_dictionary": product_dictionary(sheet_rows),
-        "site_daily": site_daily_max(sheet_rows),
-        "google_shopping": google_shopping_table(sheet_rows)[0],
-        "google_search": google_search_table(sheet_rows)[0],
-        "facebook": facebook_table(sheet_rows)[0],
-    }
-    keys = {"product_dictionary": ["id"], "site_daily": ["day"], "google_shopping": ["item_id", "date"],
-            "google_search": ["campaign_name", "date"], "facebook": ["day"]}
-    if not stored:
-        return fresh
     out = {}
-    for name, df in fresh.items():
-        if name in stored:
-            k = keys[name]
-            out[name] = replace_by_key_sets(stored[name], df, k) if len(k) > 1 else replace_by_key(stored[name], df, k)
-        else:
-            out[name] = df
+    for name, rows in exports.items():
+        old = (stored or {}).get(name)
+        if old is None:
+            old = rows.drop("first_export", "last_export").withColumn("loaded_on", F.lit(None).cast("date")).limit(0)
+        out[name] = replay_exports(old, rows, RELOAD_KEYS[name])
     return out
 
 
+def stored_days(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows, amount and last load of each date of the stored marketing tables, to see
+    which days are still provisional."""
+    parts = [table.groupBy(F.lit(name).alias("target"), "date").agg(
+        F.count("*").alias("stored_rows"), F.sum("amount").alias("amount"), F.max("loaded_on").alias("loaded_on"))
+        for name, table in tables.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def marketing_tables(sheet_rows: DataFrame) -> DataFrame:
     """Load summary of the daily reload: rows, rejects and date span per table."""
-    tables = reload_tables(sheet_rows)
+    tables = {
+        "product_dictionary": product_dictionary(sheet_rows),
+        "site_daily": site_daily_max(sheet_rows),
+        "google_shopping": google_shopping_table(sheet_rows)[0],
+        "google_search": google_search_table(sheet_rows)[0],
+        "facebook": facebook_table(sheet_rows)[0],
+    }
     rejects = google_shopping_table(sheet_rows)[1].unionByName(google_search_table(sheet_rows)[1]) \
         .unionByName(facebook_table(sheet_rows)[1])
     day_col = {"product_dictionary": None, "site_daily": "day", "google_shopping": "date",

@@ -8,6 +8,8 @@ a page is one row, and every record of a page is produced by ``explode``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -168,8 +170,9 @@ def _tiktok_elements(pages: DataFrame) -> DataFrame:
                           F.posexplode("list").alias("pos", "el"))
 
 
-def tiktok_report_records(pages: DataFrame, keep_position: bool = False) -> DataFrame:
-    """One row per report record of the counted pages, metrics as doubles."""
+def tiktok_report_records(pages: DataFrame, keep_position: bool = False,
+                          metrics: Sequence[str] = TIKTOK_METRICS) -> DataFrame:
+    """One row per report record of the counted pages, ``metrics`` as doubles."""
     el = _tiktok_elements(pages)
     dims, mets = F.col("el.dimensions"), F.col("el.metrics")
     cols = [
@@ -180,7 +183,7 @@ def tiktok_report_records(pages: DataFrame, keep_position: bool = False) -> Data
         F.try_element_at(dims, F.lit("ad_type")).alias("ad_type"),
         F.to_date(strip_timezone(F.try_element_at(dims, F.lit("stat_time_day")))).alias("stat_day"),
     ]
-    cols += [plain_unsigned_double(F.try_element_at(mets, F.lit(m))).alias(m) for m in TIKTOK_METRICS]
+    cols += [plain_unsigned_double(F.try_element_at(mets, F.lit(m))).alias(m) for m in metrics]
     cols.append(F.try_element_at(mets, F.lit("currency")).alias("currency"))
     if keep_position:
         cols += [F.col("page"), F.col("pos"), F.col("fetched_at")]

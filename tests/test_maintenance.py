@@ -1,9 +1,10 @@
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
 from bazaar.operators.maintenance import (append_with_retention, assign_ids, key_violations, replace_by_key,
-                                          replace_by_key_sets, replace_in_window, upsert)
+                                          replace_by_key_sets, replace_in_window, replay_exports, upsert)
 from helpers import rows
 
 TARGET = [("a", 1), ("a", 2), ("b", 1), ("b", 2), ("c", 1)]
@@ -78,3 +79,23 @@ def test_replace_in_window_with_natural_and_measure_keys(spark):
 def test_key_violations(spark):
     df = spark.createDataFrame([("a", 1), ("a", 1), ("b", 1)], "k string, d int")
     assert rows(key_violations(df, ["k", "d"])) == [("a", 1, 2)]
+
+
+def test_replayed_exports_equal_loading_each_in_turn(spark):
+    day, pick = dt.date(2026, 8, 1), random.Random(3)
+    forms = []  # (key, value, first day, last day); keys repeat, and some have gaps between their exports
+    for i in range(120):
+        first = pick.randint(0, 12)
+        forms.append((pick.choice("abcdefgh") if i % 9 else None, i, first, first + pick.randint(0, 5)))
+    table = [("a", -1, None), ("old", -2, None)]
+    for load in range(20):
+        brought = [(k, v, load) for k, v, first, last in forms if first <= load <= last]
+        table = [row for row in table if row[0] not in {k for k, _, _ in brought}] + brought
+    want = sorted(((k, v, None if load is None else day + dt.timedelta(load)) for k, v, load in table), key=repr)
+    exports = spark.createDataFrame([(k, v, day + dt.timedelta(a), day + dt.timedelta(b)) for k, v, a, b in forms],
+                                    "k string, v int, first_export date, last_export date")
+    stored = spark.createDataFrame([("a", -1, None), ("old", -2, None)], "k string, v int, loaded_on date")
+    once = replay_exports(stored, exports, ["k"])
+    assert rows(once) == want
+    assert rows(replay_exports(once, exports, ["k"])) == want
+    assert rows(replay_exports(once, exports.limit(0), ["k"])) == want

@@ -198,7 +198,7 @@ def test_late_flag_purges_loaded_row(spark):
     assert rows(store) == rows(step_store.select(*conversions.STORE_COLUMNS))
 
 
-def replay_conversions_in_python(events, fraud, days, retention=10):
+def replay_conversions_in_python(events, fraud, days, retention=10, columns=conversions.CLEAN_COLUMNS[2:]):
     """The daily load, literally, over collected rows."""
     clean, store = {}, []
     loaded_on, removed_on = {}, {}
@@ -219,7 +219,7 @@ def replay_conversions_in_python(events, fraud, days, retention=10):
         still = {f.match_id for f in store if f.match_id is not None}
         clean = {k: v for k, v in clean.items() if k[0] not in still}
     removed = {(k[0], k[1], loaded_on[k], removed_on[k]) for k in removed_on if k not in clean}
-    return ({(k[0], k[1]) + tuple(v[c] for c in conversions.CLEAN_COLUMNS[2:]) for k, v in clean.items()},
+    return ({(k[0], k[1]) + tuple(v[c] for c in columns) for k, v in clean.items()},
             sorted((tuple(f[c] for c in conversions.STORE_COLUMNS) for f in store), key=repr), removed)
 
 
@@ -237,3 +237,60 @@ def test_clean_conversions_closed_form_matches_daily_loads(spark, data_dir):
         assert rows(store) == want_store, sf
         assert set(rows(removed)) == want_removed, sf
 
+
+def test_attribution_comes_from_the_last_row_written(spark, data_dir):
+    for sf in ("sf0.001", "odd"):
+        df = spark.read.parquet(f"{data_dir}/{sf}/attribution_rows.parquet")
+        routes = routed_reports(df)
+        routed = routed_rows(df, routes)
+        events, fraud = conversions.activation_events(routed), conversions.fraud_rows(routed)
+        place = ["message_id", "file_name", "row_no"]
+        clean, _, _ = replay_conversions_in_python(events.collect(), fraud.collect(), sorted({r.received_date for r in routes.collect()}), columns=place)
+        source = {tuple(r[c] for c in place): r for r in df.collect()}
+        want = set()
+        for device, date, *at in clean:
+            row = source[tuple(at)]
+            want.add((device, date) + tuple(None if row[c] is None else row[c].strip() for c in conversions.ATTRIBUTION_COLUMNS))
+        got = conversions.clean_conversion_attribution(df, events, fraud, routes)
+        assert len(want) == got.count() > 0
+        assert set(rows(got.drop("touch_time"))) == want, sf
+
+
+def test_touch_times_keep_the_wall_clock(spark):
+    # Made-up report rows: an offset, blank text, and a second row of the device that wins.
+    head = "message_id string, received_at timestamp_ntz, file_name string, row_no long, appsflyer_id string, event_name string, "
+    text = ["event_time_dt", "install_time_dt", "attributed_touch_time", "attributed_touch_type", "app_id", "media_source", "country_code", "campaign_id",
+            "campaign", "agency", "af_siteid", "af_adset_id", "af_adset", "install_time", "fraud_reason", "fraud_sub_reason", "blocked_reason", "blocked_sub_reason"]
+
+    def row(n, device, touch, campaign):
+        values = {"event_time_dt": "2026-08-01 10:00:00", "attributed_touch_time": touch, "campaign": campaign, "agency": " "}
+        return ("m", dt.datetime(2026, 8, 2), "partner_exports-conversions_30_day_from_install_2026-08-02.csv", n, device,
+                conversions.ACTIVATION, *[values.get(c) for c in text])
+
+    df = spark.createDataFrame([row(1, "a", "2026-08-01 09:00:00+03:00", " One "), row(2, "b", "2026-08-01 09:00:00", "old"), row(3, "B ", " ", None)],
+                               head + ", ".join(f"{c} string" for c in text))
+    routes = routed_reports(df)
+    routed = routed_rows(df, routes)
+    got = conversions.clean_conversion_attribution(df, conversions.activation_events(routed), conversions.fraud_rows(routed), routes)
+    assert rows(got, ["device_id", "touch_time", "campaign", "partner"]) == [("a", dt.datetime(2026, 8, 1, 9), "One", ""), ("b", None, None, "")]
+
+
+def test_tiktok_result_metrics_follow_the_latest_report(spark):
+    # Made-up report records: the second run restates c1 with unreadable values.
+    def metrics(record, **values):
+        return {**record, "metrics": {**record["metrics"], **values}}
+
+    pages = [tiktok_page(1, "A", dt.date(2026, 8, 10), 1, dt.datetime(2026, 8, 10, 9), [
+                 metrics(rec("c1", "2026-08-09", "1.0"), cost_per_result="2.5", result_rate="0.1"),
+                 metrics(rec("c2", "2026-08-09", "1.0"), cost_per_result="4", video_views_p100="7")]),
+             tiktok_page(2, "A", dt.date(2026, 8, 11), 1, dt.datetime(2026, 8, 11, 9), [
+                 metrics(rec("c1", "2026-08-09", "1.0"), cost_per_result="-", result_rate="1e3", conversion_rate="8.33")])]
+    got = ads.tiktok_result_metrics(spark.createDataFrame(pages, PAGE_SCHEMA))
+    assert got.columns == ads.TIKTOK_KEY + ads.RESULT_METRICS
+    assert rows(got.drop("ad_type", "stat_day")) == [("c1", None, 8.33, None, None, None), ("c2", None, None, 4.0, None, 7.0)]
+
+
+def test_result_metrics_have_the_rows_of_the_stored_table(spark, data_dir):
+    pages = spark.read.parquet(f"{data_dir}/sf0.001/api_pages.parquet")
+    stored = ads.tiktok_spend(ap.tiktok_report_records(pages, keep_position=True), ap.tiktok_campaign_names(pages))
+    assert rows(ads.tiktok_result_metrics(pages), ads.TIKTOK_KEY) == rows(stored, ads.TIKTOK_KEY)
