@@ -2,6 +2,8 @@
 must end with the same tables as the batch jobs over the whole input."""
 
 import datetime as dt
+import glob
+import json
 import os
 import time
 
@@ -74,6 +76,27 @@ def test_tiktok_refresh_stream(spark, data_dir, tmp_dir):
     assert rows(got) == rows(want)
 
 
+def test_accounts_of_a_day_may_land_in_any_order(spark, tmp_dir):
+    # Made-up report pages: account B lands before A on both days, and a restart lies between.
+    def page(n, account, day, campaigns):
+        records = [{"dimensions": {"campaign_id": c, "ad_type": "X", "stat_time_day": "2026-08-09 00:00:00"}, "metrics": {"spend": str(n)}} for c in campaigns]
+        body = {"code": 0, "data": {"page_info": {"page": 1, "total_page": 1}, "list": records}}
+        return (n, ap.TIKTOK, ap.TIKTOK_REPORT, account, dt.date(2026, 8, day), 1, dt.datetime(2026, 8, day, n), 200, json.dumps(body))
+
+    pages = [page(1, "B", 9, ["b1", "b2"]), page(2, "A", 9, ["a1"]), page(3, "B", 10, ["b1"]), page(4, "A", 10, ["a1", "a2"]), page(5, "B", 11, ["b3"])]
+    schema = ("page_id long, source string, endpoint string, account string, request_day date, page int, "
+              "fetched_at timestamp_ntz, http_status int, body string")
+    spark.createDataFrame(pages, schema).coalesce(1).write.parquet(f"{tmp_dir}/table")
+    whole = spark.read.parquet(f"{tmp_dir}/table")
+    paths = land(glob.glob(f"{tmp_dir}/table/*.parquet")[0], "fetched_at", 5, f"{tmp_dir}/all")
+    for upto in (1, 3, 5):
+        staged(f"{tmp_dir}/feed", paths, upto)
+        got = run_tiktok_refresh(spark, f"{tmp_dir}/feed", f"{tmp_dir}/state")
+        seen = whole.where(F.col("page_id") <= upto)
+        want = ads.tiktok_spend(ap.tiktok_report_records(seen, keep_position=True), ap.tiktok_campaign_names(seen))
+        assert rows(got) == rows(want)
+
+
 def test_negative_reviews_stream(spark, data_dir, tmp_dir):
     table = f"{data_dir}/sf0.01/api_pages.parquet"
     paths = land(table, "fetched_at", 4, f"{tmp_dir}/all")
