@@ -24,6 +24,8 @@ from bazaar.llm.texts import read, small_side, stored, texts
 
 #: Words of a shingle and least similarity in percent.
 WORDS, PERCENT = 3, 90
+#: Which bytes are white space.
+SPACES = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 #: A row of a subset costs this part of a row of a group, whose list is longer.
 SUBSET_COST = 0.1
 #: Keys that a task holds before it passes them on.
@@ -36,7 +38,7 @@ MOST_BROADCAST = 2_000_000
 
 def shingles(data: bytes, strings: Substrings, words: int = WORDS) -> np.ndarray:
     """Sorted ids of a text's distinct word shingles; a shorter text is one shingle."""
-    space = np.isin(np.frombuffer(data, dtype="uint8"), np.frombuffer(b" \t\n\v\f\r", dtype="uint8"))
+    space = SPACES[np.frombuffer(data, dtype="uint8")]
     edges = np.flatnonzero(np.diff(np.concatenate(([True], space, [True])).astype("int8")))
     start, end = edges[::2], edges[1::2]
     if not len(start):
@@ -46,7 +48,8 @@ def shingles(data: bytes, strings: Substrings, words: int = WORDS) -> np.ndarray
     out = ids[:len(ids) - size + 1]
     for i in range(1, size):
         out = mix(out * np.uint64(FACTOR) + ids[i:len(ids) - size + 1 + i])
-    return np.unique(out)
+    out = np.sort(out)
+    return out[np.append(True, out[1:] != out[:-1])]
 
 
 def differences(size: int, percent: int) -> int:
