@@ -43,9 +43,9 @@ FILE_COLUMNS = ["file_name", "marketplace", "article", "barcode", "mp_sku", "man
 # Label of a product with no main warehouse receiving it.
 NO_WAREHOUSE = "Отсутствует"
 
-# Columns each marketplace report leaves out (the other marketplace's).
-WB_ONLY = ("wb_price", "wb_margin")
-OZON_ONLY = ("ozon_price", "ozon_margin")
+# Report columns about the marketplace itself; written under its name (wb_price).
+MARKETPLACE_COLUMNS = {"mp_sku": "sku", "mp_name": "name", "picture": "picture", "price": "price", "margin": "margin",
+                       "stock": "stock", "velocity": "velocity"}
 
 
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
@@ -222,16 +222,19 @@ def low_stock_report_frame(alerts: DataFrame, order_lines: DataFrame, stock_leve
 
 
 def split_by_marketplace(report: DataFrame) -> dict[str, DataFrame]:
-    """WB and OZON reports, each without the other marketplace's columns."""
-    wb = report.where(F.col("marketplace") == WB).drop(*[c for c in OZON_ONLY if c in report.columns])
-    oz = report.where(F.col("marketplace") == OZON).drop(*[c for c in WB_ONLY if c in report.columns])
-    return {WB: wb, OZON: oz}
+    """WB and OZON reports, each with its own marketplace's columns only."""
+    def own(marketplace: str) -> DataFrame:
+        names = {c: f"{marketplace.lower()}_{name}" for c, name in MARKETPLACE_COLUMNS.items()}
+        return report.where(F.col("marketplace") == marketplace).withColumnsRenamed(names)
+
+    return {WB: own(WB), OZON: own(OZON)}
 
 
 def write_low_stock_reports(report: DataFrame, out_dir: str) -> None:
-    """Write one CSV report per marketplace, earliest orders first."""
+    """Write one CSV report per marketplace, shortest cover first; missing values are
+    written as ``NaN``."""
     for mp, df in split_by_marketplace(report).items():
-        write_report(df.orderBy(F.col("order_ts").asc_nulls_first()), f"{out_dir}/{mp}")
+        write_report(df.drop("file_name").orderBy("cover", "article", "barcode"), f"{out_dir}/{mp}")
 
 
 def low_stock_by_manager(alerts: DataFrame) -> DataFrame:
@@ -356,38 +359,38 @@ def low_stock_report_full_job(spark: SparkSession, base: str) -> DataFrame:
                                   pricing.wb_margin_job(spark, base), pricing.ozon_margin_job(spark, base))
 
 
-def low_stock_report_files_job(spark: SparkSession, base: str) -> DataFrame:
-    """Rows of both written low-stock reports."""
+def _report_rows(spark: SparkSession, base: str, alerts: DataFrame) -> DataFrame:
     from bazaar.plans import pricing
 
     wb = pricing.wb_effective_price_job(spark, base).select(F.lit(WB).alias("marketplace"), F.col("wb_sku").alias("mp_sku"), F.col("effective_price").alias("price"))
     ozon = pricing.ozon_sku_price(pricing.ozon_latest_price_job(spark, base)) \
         .select(F.lit(OZON).alias("marketplace"), F.col("sku").alias("mp_sku"), F.col("p").alias("price"))
     margins = pricing.margins_by_product(pricing.wb_margin_job(spark, base), pricing.ozon_margin_job(spark, base))
-    return low_stock_files(_alerts(spark, base, LINE_DETAILS), read_table(spark, base, "order_lines"), read_table(spark, base, "stock_levels"),
+    return low_stock_files(alerts, read_table(spark, base, "order_lines"), read_table(spark, base, "stock_levels"),
                            read_table(spark, base, "product_catalog"), wb.unionByName(ozon), margins,
                            product_cards(read_table(spark, base, "card_info"), read_table(spark, base, "wb_cards")))
 
 
+def low_stock_report_files_job(spark: SparkSession, base: str) -> DataFrame:
+    """Rows of both written low-stock reports."""
+    return _report_rows(spark, base, _alerts(spark, base, LINE_DETAILS))
+
+
 def publish_low_stock(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
     """Compute the alert rows once, then write both marketplace reports and
     the manager digests from that stored copy.
 
-    The alert rows are written as a table under ``out_dir`` and read back, so
-    the reports and the digests reuse them instead of recomputing the plan
+    The alert rows and the report rows are written as tables under ``out_dir``
+    and read back, so the reports and the digests reuse them instead of recomputing the plan
     (and a lost executor does not send the job back to the raw tables).
     Returns the digests.
     """
-    from bazaar.plans import pricing
     from bazaar.sources.files import write_table
 
-    write_table(_alerts(spark, base), f"{out_dir}/alerts")
+    write_table(_alerts(spark, base, LINE_DETAILS), f"{out_dir}/alerts")
     alerts = spark.read.parquet(f"{out_dir}/alerts")
-    lines = read_table(spark, base, "order_lines")
-    stock = read_table(spark, base, "stock_levels")
-    report = low_stock_report_frame(alerts, lines, stock, pricing.wb_margin_job(spark, base),
-                                    pricing.ozon_margin_job(spark, base))
-    write_low_stock_reports(report, f"{out_dir}/reports")
+    write_table(_report_rows(spark, base, alerts), f"{out_dir}/report_rows")
+    write_low_stock_reports(spark.read.parquet(f"{out_dir}/report_rows"), f"{out_dir}/reports")
     digests, rejects = manager_digests(alerts, read_table(spark, base, "manager_contacts"), _pictures(spark, base))
     write_table(digests, f"{out_dir}/digests")
     write_table(rejects, f"{out_dir}/digest_rejects")

@@ -5,18 +5,16 @@ from bazaar.plans import low_stock
 from bazaar.plans.cards import card_status_report_job, write_card_status_report
 
 
-def test_marketplace_reports_leave_out_the_other_marketplace(spark, data_dir, tmp_dir):
-    report = low_stock.low_stock_report_full_job(spark, f"{data_dir}/sf0.01")
+def test_marketplace_reports_leave_out_the_other_marketplace(spark, tmp_dir):
+    # Made-up alert rows; the WB product has no picture and no price.
+    row = {"file_name": "f", "article": "A", "barcode": "b", "manager": "", "cover": 1.5, "stock": 3}
+    rows = [dict(row, marketplace="WB", mp_sku=11, price=None, picture=None), dict(row, marketplace="OZON", mp_sku=22, price=7.5, picture="p")]
+    report = spark.createDataFrame(rows, "file_name string, marketplace string, article string, barcode string, manager string, cover double, "
+                                         "stock long, mp_sku long, price double, picture string")
     low_stock.write_low_stock_reports(report, tmp_dir)
-    headers = {}
-    for mp in ("WB", "OZON"):
-        files = glob.glob(os.path.join(tmp_dir, mp, "*.csv"))
-        assert len(files) == 1
-        with open(files[0], encoding="utf-8") as f:
-            headers[mp] = f.readline().strip().split(",")
-    assert "wb_margin" in headers["WB"] and "ozon_margin" not in headers["WB"]
-    assert "ozon_margin" in headers["OZON"] and "wb_margin" not in headers["OZON"]
-    assert "main_warehouse" in headers["WB"]
+    lines = {mp: [line for f in glob.glob(os.path.join(tmp_dir, mp, "*.csv")) for line in open(f, encoding="utf-8").read().splitlines()] for mp in ("WB", "OZON")}
+    assert lines == {"WB": ["marketplace,article,barcode,manager,cover,wb_stock,wb_sku,wb_price,wb_picture", "WB,A,b,,1.5,3,11,NaN,NaN"],
+                     "OZON": ["marketplace,article,barcode,manager,cover,ozon_stock,ozon_sku,ozon_price,ozon_picture", "OZON,A,b,,1.5,3,22,7.5,p"]}
 
 
 def test_card_report_is_written_newest_first(spark, data_dir, tmp_dir):
@@ -31,9 +29,11 @@ def test_card_report_is_written_newest_first(spark, data_dir, tmp_dir):
 def test_publish_low_stock_writes_reports_and_digests(spark, data_dir, tmp_dir):
     digests = low_stock.publish_low_stock(spark, f"{data_dir}/sf0.01", tmp_dir)
     assert digests.count() > 0
-    assert glob.glob(os.path.join(tmp_dir, "reports", "WB", "*.csv"))
-    alerts = spark.read.parquet(os.path.join(tmp_dir, "alerts"))
-    assert alerts.count() == low_stock.low_stock_report_job(spark, f"{data_dir}/sf0.01").count()
+    want = low_stock.low_stock_report_files_job(spark, f"{data_dir}/sf0.01").groupBy("marketplace").count().collect()
+    for marketplace, n in want:
+        written = spark.read.option("header", True).csv(f"{tmp_dir}/reports/{marketplace}")
+        assert written.count() == n > 0
+        assert {"name", "brand", "main_warehouse", f"{marketplace.lower()}_picture"} <= set(written.columns)
 
 
 def test_publish_clean_conversions_and_review_report(spark, data_dir, tmp_dir):
