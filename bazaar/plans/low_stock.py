@@ -362,12 +362,9 @@ def low_stock_report_full_job(spark: SparkSession, base: str) -> DataFrame:
 def _report_rows(spark: SparkSession, base: str, alerts: DataFrame) -> DataFrame:
     from bazaar.plans import pricing
 
-    wb = pricing.wb_effective_price_job(spark, base).select(F.lit(WB).alias("marketplace"), F.col("wb_sku").alias("mp_sku"), F.col("effective_price").alias("price"))
-    ozon = pricing.ozon_sku_price(pricing.ozon_latest_price_job(spark, base)) \
-        .select(F.lit(OZON).alias("marketplace"), F.col("sku").alias("mp_sku"), F.col("p").alias("price"))
     margins = pricing.margins_by_product(pricing.wb_margin_job(spark, base), pricing.ozon_margin_job(spark, base))
     return low_stock_files(alerts, read_table(spark, base, "order_lines"), read_table(spark, base, "stock_levels"),
-                           read_table(spark, base, "product_catalog"), wb.unionByName(ozon), margins,
+                           read_table(spark, base, "product_catalog"), pricing.sku_prices_job(spark, base), margins,
                            product_cards(read_table(spark, base, "card_info"), read_table(spark, base, "wb_cards")))
 
 

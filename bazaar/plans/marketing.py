@@ -20,7 +20,7 @@ from bazaar.functions.time import parse_day
 from bazaar.operators.dedup import last_per_key
 from bazaar.operators.joins import merge_preferring
 from bazaar.operators.maintenance import replay_exports
-from bazaar.sources.sheets import sheet_frame
+from bazaar.sources.sheets import SHEET_RECORDS_SQL, sheet_frame, sheet_records
 from bazaar.sources.tables import read_table
 
 PRODUCT_FIELDS = ["id", "title", "asin", "link"]
@@ -42,12 +42,27 @@ FACEBOOK_FIELDS = {
     "Impressions": "impressions", "Link Clicks": "link_clicks", "CPC (All)": "cpc_all",
     "CTR (Link Click-Through Rate)": "ctr_link_pct",
 }
+#: Worksheets whose cells are dates, keys and numbers.
+VALUE_SHEETS = ("site_daily", "google_shopping", "google_search", "facebook")
 FUNNEL_FIELDS = {
     "Adds to Cart": "adds_to_cart", "Checkouts Initiated": "checkouts", "Frequency": "frequency",
     "CPM (Cost per 1,000 Impressions)": "cpm", "Cost per Purchase": "cost_per_purchase",
 }
 
 
+MARKETING_VALUE_REJECTS_SQL = """
+WITH c AS (SELECT *, trim(value, ' ' || chr(9) || chr(10) || chr(13)) AS t FROM (""" + SHEET_RECORDS_SQL + """)
+           WHERE sheet IN ('site_daily', 'google_shopping', 'google_search', 'facebook') AND column_name <> 'Campaign Name'),
+r AS (SELECT sheet, row_no, pos, column_name, value AS raw, CASE
+        WHEN column_name IN ('Day', 'segments.date') THEN
+          CASE WHEN NOT regexp_full_match(t, '[0-9]{4}-[0-9]{2}-[0-9]{2}') OR TRY_CAST(t AS DATE) IS NULL THEN 'date' END
+        WHEN column_name IN ('segments.product_item_id', 'campaign.name') THEN CASE WHEN t = '' THEN 'key' END
+        WHEN t <> '' AND NOT regexp_full_match(trim(regexp_replace(trim(regexp_replace(t, '[$,]', '', 'g')), '%$', '')),
+                                               '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)(e[+-]?[0-9]+)?', 'i') THEN 'number' END AS reason FROM c)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""
+
+
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
 SITE_DAILY_MAX_SQL = """
 WITH h AS (SELECT sheet, cells AS header FROM sheet_rows WHERE row_no = 0),
@@ -243,6 +258,21 @@ def facebook_funnel(sheet_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return df.select("row_no", "day", "campaign_name", *[parse_money(c).alias(c) for c in values]), rejects
 
 
+def marketing_value_rejects(sheet_rows: DataFrame) -> DataFrame:
+    """Cells that the site, Google and Facebook tables can't use, with the reason:
+    an unreadable ``date``, a blank ``key``, or text in place of a ``number``.
+
+    Currency signs, thousands separators and a final percent sign belong to a number;
+    blank numbers are missing values, not rejects.
+    """
+    cells = sheet_records(sheet_rows.where(F.col("sheet").isin(*VALUE_SHEETS))).where(F.col("column_name") != "Campaign Name")
+    number = strip(F.regexp_replace(strip(F.regexp_replace("value", "[$,]", "")), "%$", ""))
+    reason = F.when(F.col("column_name").isin("Day", "segments.date"), F.when(parse_day("value").isNull(), "date")) \
+        .when(F.col("column_name").isin("segments.product_item_id", "campaign.name"), F.when(is_blank("value"), "key")) \
+        .when(~is_blank("value") & parse_number(number).isNull(), "number")
+    return cells.select("sheet", "row_no", "pos", "column_name", F.col("value").alias("raw"), reason.alias("reason")).where("reason IS NOT NULL")
+
+
 #: Stored tables that daily exports are loaded into, and the key that a load replaces by.
 RELOAD_KEYS = {"google_shopping": ["item_id", "date"], "google_search": ["campaign_name", "date"],
                "facebook": ["date"], "site": ["date"]}
@@ -329,9 +359,11 @@ def marketing_tables_job(spark: SparkSession, base: str) -> DataFrame:
     return marketing_tables(_sheets(spark, base))
 
 
-def sheet_records_job(spark: SparkSession, base: str) -> DataFrame:
-    from bazaar.sources.sheets import sheet_records
+def marketing_value_rejects_job(spark: SparkSession, base: str) -> DataFrame:
+    return marketing_value_rejects(_sheets(spark, base))
 
+
+def sheet_records_job(spark: SparkSession, base: str) -> DataFrame:
     return sheet_records(_sheets(spark, base))
 
 

@@ -16,6 +16,7 @@ from bazaar import config
 from bazaar.functions.numbers import clamp
 from bazaar.functions.time import days_before
 from bazaar.operators.dedup import last_per_key
+from bazaar.operators.positions import with_positions
 from bazaar.plans.orders import ORDER, ORDER_LINES_CLEAN_SQL, OZON, WB, clean_units
 from bazaar.sources.tables import read_table
 
@@ -58,6 +59,23 @@ SELECT c.*, COALESCE(o, 0) AS ordered, COALESCE(b, 0) AS bought_out, COALESCE(r,
 FROM c LEFT JOIN u USING (sku)
 """
 
+SKU_ABC_CLASSES_SQL = """
+WITH l AS (""" + ORDER_LINES_CLEAN_SQL + """), w AS (""" + WB_EFFECTIVE_PRICE_SQL + """), o AS (""" + OZON_LATEST_PRICE_SQL + """),
+op AS (SELECT * FROM o WHERE fbo_sku IS NOT NULL
+       QUALIFY row_number() OVER (PARTITION BY fbo_sku ORDER BY actual_ts DESC, price DESC, product_id DESC) = 1),
+p AS (SELECT 'WB' AS marketplace, wb_sku AS mp_sku, effective_price AS price FROM w UNION ALL SELECT 'OZON', fbo_sku, price FROM op),
+u AS (SELECT marketplace, mp_sku, SUM(qty) AS qty FROM l WHERE operation = 'Заказ' GROUP BY 1, 2),
+r AS (SELECT u.*, CAST(qty AS DECIMAL(12,0)) * CAST(price AS DECIMAL(20,6)) AS revenue FROM u LEFT JOIN p USING (marketplace, mp_sku)),
+s AS (SELECT *, row_number() OVER w AS position, SUM(revenue) OVER (w ROWS UNBOUNDED PRECEDING) AS reached,
+             SUM(revenue) OVER (PARTITION BY marketplace) AS whole
+      FROM r WINDOW w AS (PARTITION BY marketplace ORDER BY revenue DESC NULLS LAST, mp_sku))
+SELECT marketplace, mp_sku, qty, revenue, position,
+       CASE WHEN revenue IS NOT NULL AND whole <> 0 THEN CAST(reached AS DOUBLE) / CAST(whole AS DOUBLE) END AS cum_share,
+       CASE WHEN revenue IS NULL OR whole = 0 THEN NULL WHEN (reached - revenue) * 100 < whole * 80 THEN 'A'
+            WHEN (reached - revenue) * 100 < whole * 95 THEN 'B' ELSE 'C' END AS abc_class
+FROM s
+"""
+
 
 def wb_effective_price(prices: DataFrame, as_of: dt.date = config.AS_OF, days: int = 3) -> DataFrame:
     """Latest recent WB price per card with the seller discount applied."""
@@ -153,6 +171,25 @@ def gross_profit_by_brand(order_lines: DataFrame, margins: DataFrame) -> DataFra
         F.sum(revenue).alias("revenue"), F.sum(revenue * F.col("margin").cast("double") / 100).alias("gross_profit"))
 
 
+def sku_abc_classes(order_lines: DataFrame, prices: DataFrame) -> DataFrame:
+    """Products of each marketplace by ordered revenue, split into classes.
+
+    Class A has the products before which less than 80 % of the marketplace's revenue
+    lies, B those up to 95 %.  ``prices`` has ``marketplace``, ``mp_sku`` and ``price``;
+    products without a price come last and have no class.
+    """
+    sku = ["marketplace", "mp_sku"]
+    units = clean_units(order_lines, [ORDER]).groupBy(*sku).agg(F.sum("qty").alias("qty"))
+    revenue = F.col("qty").cast("decimal(17,0)") * F.col("price").cast("decimal(20,6)")
+    rows = units.join(prices, sku, "left").select(*sku, "qty", revenue.cast("decimal(38,6)").alias("revenue"))
+    ranked = with_positions(rows, [F.desc_nulls_last("revenue"), F.asc("mp_sku")], ["marketplace"], {"reached": "revenue"})
+    whole = ranked.groupBy("marketplace").agg(F.sum("revenue").cast("decimal(38,6)").alias("whole"))
+    share = F.when(F.col("revenue").isNotNull() & (F.col("whole") != 0), F.col("reached").cast("double") / F.col("whole").cast("double"))
+    before = (F.col("reached") - F.col("revenue")) * 100
+    abc = F.when(before < F.col("whole") * 80, "A").when(before < F.col("whole") * 95, "B").otherwise("C")
+    return ranked.join(whole, "marketplace").select(*sku, "qty", "revenue", "position", share.alias("cum_share"), F.when(share.isNotNull(), abc).alias("abc_class"))
+
+
 def margin_share_drift(coefficients: DataFrame, order_lines: DataFrame) -> DataFrame:
     """Stored buyout and return shares of Ozon skus beside those of the order lines.
 
@@ -185,6 +222,17 @@ def ozon_margin_job(spark: SparkSession, base: str) -> DataFrame:
     return ozon_margin(read_table(spark, base, "margin_coefficients"), ozon_latest_price_job(spark, base))
 
 
+def sku_prices_job(spark: SparkSession, base: str) -> DataFrame:
+    """Today's price of each WB card and Ozon sku."""
+    wb = wb_effective_price_job(spark, base).select(F.lit(WB).alias("marketplace"), F.col("wb_sku").alias("mp_sku"), F.col("effective_price").alias("price"))
+    ozon = ozon_sku_price(ozon_latest_price_job(spark, base)).select(F.lit(OZON).alias("marketplace"), F.col("sku").alias("mp_sku"), F.col("p").alias("price"))
+    return wb.unionByName(ozon)
+
+
+def sku_abc_classes_job(spark: SparkSession, base: str) -> DataFrame:
+    return sku_abc_classes(read_table(spark, base, "order_lines"), sku_prices_job(spark, base))
+
+
 def gross_profit_by_brand_job(spark: SparkSession, base: str) -> DataFrame:
     margins = margins_by_product(wb_margin_job(spark, base), ozon_margin_job(spark, base))
     return gross_profit_by_brand(read_table(spark, base, "order_lines"), margins)
