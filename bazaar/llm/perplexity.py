@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.llm.texts import read, small_side, stored
+from bazaar.llm.toxic_words import toxic_words, uses
 
 #: Characters of an n-gram, and bits for each in the n-gram's number.
 ORDER, BITS = 3, 21
@@ -112,11 +113,12 @@ def judge(docs: DataFrame, labels: DataFrame, spread: float = SPREAD) -> DataFra
 
     A text is kept within ``ratio ** spread`` of its language's median on either
     side.  The exponent grows for short texts, whose mean surprise varies more.
-    ``keep`` is false for empty and null texts; a null language is one of its own.
+    ``keep`` is false for empty and null texts and for texts with a telling word of
+    the toxic ones (``toxic_words``); a null language is one of its own.
     Repeated rows are judged alike.  Without trusted documents nothing is known to
     be good or bad: all texts are equally likely and are kept.
     """
-    scores = small_side(perplexities(docs, labels), MOST_BROADCAST)
+    scores, telling = small_side(perplexities(docs, labels), MOST_BROADCAST), toxic_words(docs, labels)
     rows = docs.select(F.struct("*").alias("doc")).withColumns(text_key("doc.text"))
     scored = rows.join(scores, ["text_id", "mark"], "left").select("doc", F.coalesce("perplexity", F.lit(1.0)).alias("perplexity"))
     found = language_quantiles(scored.select(F.col("doc.lang").alias("lang"), "perplexity"))
@@ -125,8 +127,8 @@ def judge(docs: DataFrame, labels: DataFrame, spread: float = SPREAD) -> DataFra
     judged = scored.join(found, F.col("doc.lang").eqNullSafe(F.col("of_lang")), "left")
     n = F.coalesce(F.length("doc.text"), F.lit(0))
     reach = F.pow("ratio", F.lit(spread) * (1 + SHORT_TEXTS / F.sqrt(F.greatest(n, F.lit(1)))))
-    judged = judged.select("doc", "perplexity", (F.col("median") / reach).alias("lowest"), (F.col("median") * reach).alias("highest"), (n > 0).alias("has_text"))
-    keep = F.coalesce(F.col("perplexity").between(F.col("lowest"), F.col("highest")) & F.col("has_text"), F.lit(False))
+    judged = judged.select("doc", "perplexity", (F.col("median") / reach).alias("lowest"), (F.col("median") * reach).alias("highest"), ((n > 0) & ~uses("doc.text", telling)).alias("fit"))
+    keep = F.coalesce(F.col("perplexity").between(F.col("lowest"), F.col("highest")) & F.col("fit"), F.lit(False))
     return judged.select("doc", "perplexity", "lowest", "highest", keep.alias("keep"))
 
 
