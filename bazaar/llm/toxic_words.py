@@ -9,11 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bazaar.llm.texts import small_side, stored
+
 #: A telling word stands in at least this part and this number of a language's toxic
 #: texts, and in at most that part of the trusted texts of every language.
 TOXIC_SHARE, LEAST_TEXTS, TRUSTED_SHARE = 0.1, 5, 0.001
 #: Different telling words that make a text toxic; one alone may be chance.
 WORDS_NEEDED = 2
+#: Most labels that are broadcast to the texts.
+MOST_BROADCAST = 2_000_000
 
 
 def words(text: Column | str) -> Column:
@@ -31,6 +35,7 @@ def toxic_words(docs: DataFrame, labels: DataFrame) -> list[str]:
     """
     is_toxic = F.when(F.col("toxic") == 1, True).when(F.col("quality") == 1, False)
     known = labels.select(F.col("doc_id").alias("labelled_id"), is_toxic.alias("is_toxic")).where("is_toxic IS NOT NULL").distinct()
+    known = small_side(stored(known, "labelled-ids"), MOST_BROADCAST)
     texts = docs.where("text != ''").select("doc_id", "lang", "text", F.xxhash64("text").alias("text_id"))
     texts = texts.join(known, F.col("doc_id") == F.col("labelled_id")).select("lang", "text", "text_id", "is_toxic")
 
