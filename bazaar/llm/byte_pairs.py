@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,6 +14,8 @@ from bazaar.llm.texts import SPLIT_PATTERN, read, read_ranks, texts, tokenizer_f
 
 #: Distinct words that a task remembers before it starts afresh.
 REMEMBERED = 1_000_000
+#: Words of more bytes keep their pairs in a heap instead of searching all of them for each merge.
+LONG_WORD = 100
 RESULT = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
 
@@ -21,6 +24,8 @@ def fold(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     again until no pair of neighbours has a rank."""
     if word in ranks:
         return [ranks[word]]
+    if len(word) > LONG_WORD:
+        return fold_long(word, ranks)
     pieces, none = [word[i:i + 1] for i in range(len(word))], len(ranks)
     pairs = [ranks.get(a + b, none) for a, b in zip(pieces, pieces[1:])]
     while pairs and (least := min(pairs)) < none:
@@ -34,6 +39,36 @@ def fold(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[piece] for piece in pieces]
 
 
+def fold_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The ids that ``fold`` gives, in time that hardly grows faster than the word.
+
+    ``ends`` holds where the piece that starts at a byte ends, 0 if none starts there.
+    Pairs in the heap whose pieces have changed since are passed over.
+    """
+    size = len(word)
+    ends, before = list(range(1, size + 1)), list(range(-1, size - 1))
+    pairs = [(ranks[word[at:at + 2]], at, at + 2) for at in range(size - 1) if word[at:at + 2] in ranks]
+    heapq.heapify(pairs)
+    while pairs:
+        _, start, end = heapq.heappop(pairs)
+        middle = ends[start]
+        if not middle or middle == size or ends[middle] != end:
+            continue
+        ends[start], ends[middle] = end, 0
+        near = [(before[start], end)] if start else []
+        if end < size:
+            before[end] = start
+            near.append((start, ends[end]))
+        for a, b in near:
+            if (rank := ranks.get(word[a:b])) is not None:
+                heapq.heappush(pairs, (rank, a, b))
+    ids, at = [], 0
+    while at < size:
+        ids.append(ranks[word[at:ends[at]]])
+        at = ends[at]
+    return ids
+
+
 class Words(dict):
     """Ids of words as little-endian unsigned 32-bit integers, encoded when first asked for."""
 

@@ -19,10 +19,10 @@ from bazaar.llm.texts import read, texts
 
 #: Wide sums decide equality; each has this many bits.
 WIDE, WIDE_BITS = 4, 62
-#: Each lane word counts three bits of a paragraph's hash in lanes of 20 bits.
-LANE_WORDS, LANE_BITS, LANES = 20, 20, 3
-#: Buckets of consecutive ids that find the next document; their heads are broadcast.
-LEAST_BUCKET, MOST_BUCKETS = 4096, 1_000_000
+#: Each lane word counts two bits of a paragraph's hash in lanes of 31 bits, which no text can fill.
+LANE_WORDS, LANE_BITS, LANES = 30, 31, 2
+#: Buckets of ids that agree but for their last bits find the next document; their heads are broadcast.
+LEAST_BITS, MOST_BITS, BITS_STEP, MOST_BUCKETS = 12, 60, 3, 1_000_000
 
 _WIDE_MASK = (1 << WIDE_BITS) - 1
 _LANE_MASK = sum(1 << LANE_BITS * i for i in range(LANES))
@@ -30,8 +30,11 @@ _FULL_LANES = (1 << LANE_BITS * LANES) - 1
 
 
 def paragraphs(text: Column) -> Column:
-    """The non-empty lines of a text, cut at the ends of sentences."""
-    return F.filter(F.split(text, r"(?<=[.!?])\s+|\n+"), lambda p: p != "")
+    """The non-empty lines of a text, cut at the ends of sentences.
+
+    Full stops of scripts that write no space after them end a sentence too.
+    """
+    return F.filter(F.split(text, r"(?<=[.!?])\s+|(?<=[。！？।؟])|\n+"), lambda p: p != "")
 
 
 def add_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
@@ -86,16 +89,26 @@ def likeness(left: Column, right: Column) -> Column:
         F.greatest(F.lit(0.0), F.least(F.lit(1.0), (both - apart) / (both + apart))))
 
 
+def bucket_bits(docs: DataFrame) -> int:
+    """Number of last bits by which ids of one bucket may differ: the fewest that leave
+    no more than about ``MOST_BUCKETS`` buckets with documents in them.
+
+    Ranges of ids that no document has don't count, so a few outlying ids don't
+    widen the buckets of the others.
+    """
+    choices = range(LEAST_BITS, MOST_BITS + 1, BITS_STEP)
+    used = docs.agg(*(F.approx_count_distinct(F.shiftright("doc_id", bits)) for bits in choices)).first()
+    return next((bits for bits, n in zip(choices, used) if n <= MOST_BUCKETS), MOST_BITS)
+
+
 def in_buckets(docs: DataFrame) -> DataFrame:
-    """Documents by ``bucket`` of consecutive ids, each closed by a copy (``copy`` 1)
+    """Documents by ``bucket`` of neighbouring ids, each closed by a copy (``copy`` 1)
     of the row that follows it in descending order of ``doc_id``; the lowest bucket
     is followed by the first row of the highest.
 
-    At most ``MOST_BUCKETS`` small rows are broadcast to find those copies.
+    About ``MOST_BUCKETS`` small rows at most are broadcast to find those copies.
     """
-    low, high = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
-    width = max(LEAST_BUCKET, -(-((high or 0) - (low or 0) + 1) // MOST_BUCKETS))
-    bucket = F.floor((F.col("doc_id") - F.lit(low or 0)) / F.lit(width)).cast("long")
+    bucket = F.shiftright("doc_id", bucket_bits(docs))
     heads = docs.groupBy(bucket.alias("bucket")).agg(F.max("doc_id").alias("head"))
     ascending = Window.orderBy("bucket")
     last = F.min("bucket").over(Window.partitionBy())

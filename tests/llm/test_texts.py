@@ -98,6 +98,15 @@ def test_encoding_round_trip(documents, ranks, ranks_file):
     assert result(byte_pairs.encode_documents(documents(texts), ranks_file), "doc_id", "n_tokens", "ids_sha256", "decoded_sha256") == expected
 
 
+def test_encoding_of_long_words(ranks):
+    pick, encode = random.Random(8), encoder(ranks).encode_ordinary
+    for letters in ("ab", "aeinrst", "abcdefghijklmnopqrstuvwxyz", "éñ日本"):
+        for length in (101, 5000):
+            word = "".join(pick.choices(letters, k=length))
+            assert byte_pairs.fold_long(word.encode(), ranks) == encode(word)
+    assert len(byte_pairs.fold(b"ab" * 250_000, ranks)) == len(encode("ab" * 250_000))
+
+
 def test_edited_token_counts(ranks, monkeypatch):
     monkeypatch.setattr(token_counts, "LEAF", 30)
     pick, encode = random.Random(5), encoder(ranks).encode_ordinary
@@ -143,6 +152,40 @@ def test_fingerprints(documents):
     assert {r["near_next"] for r in found if r["doc_id"] in (1, 3)} == {1.0}
 
 
+def test_fingerprints_with_an_outlying_id(documents, monkeypatch):
+    docs = documents(["Some words."] * 300).withColumn("doc_id", F.when(F.col("doc_id") == 299, 10**15).otherwise(F.col("doc_id") * 1000))
+    monkeypatch.setattr(fingerprints, "MOST_BUCKETS", 100)
+    buckets = fingerprints.in_buckets(docs).where("copy = 0").groupBy("bucket").count()
+    assert buckets.agg(F.max("count")).first()[0] < 10
+    following = {r["doc_id"]: r["near_next"] for r in fingerprints.edited_fingerprints(docs).collect()}
+    assert len(following) == 300 and set(following.values()) == {1.0}
+
+
+def test_likeness_of_texts_with_very_many_equal_lines(spark):
+    """Sums of two texts of over a million equal lines each, ten of which differ."""
+    lines = fingerprints.add_fingerprint(spark.createDataFrame([("same", "other")], "a string, b string"), "a", "same")
+    lines = fingerprints.add_fingerprint(lines, "b", "other")
+    size = fingerprints.WIDE + fingerprints.LANE_WORDS
+
+    def times(column, n):
+        """The fingerprint of a text of ``n`` such lines."""
+        top = F.lit(1 << 62).cast("decimal(38,0)")
+        return F.transform(column, lambda x: F.pmod(x.cast("decimal(38,0)") * n, top).cast("long"))
+
+    many, few = 1_048_570, 10
+    one = fingerprints.combine(times(F.col("same"), many), times(F.col("same"), few))
+    two = fingerprints.combine(times(F.col("same"), many), times(F.col("other"), few))
+    found = lines.select(fingerprints.likeness(one, two), F.size("same")).first()
+    assert found[1] == 1 + size and 0.999 < found[0] < 1
+
+
+def test_fingerprints_of_text_without_spaces(documents):
+    sentences = [f"第{i}句话。" for i in range(60)]
+    texts = ["".join(sentences), "".join(sentences[::-1])]
+    found = result(fingerprints.edited_fingerprints(documents(texts)), "doc_id", "fingerprint")
+    assert found[0] == found[1]
+
+
 def test_licences(documents):
     texts = ["Released UNDER the MIT-License. under the mit license", "Apache License, Version 2.0", "CC BY-NC 4.0", "GNU General Public License, version 3", "mit license", None]
     found = result(licences.scan_licences(documents(texts)), "doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels")
