@@ -31,6 +31,12 @@ def test_page_text(spark):
     assert found == {1: (text, len(text)), 2: ("", 0), 3: ("", 0)}
 
 
+def test_attributes_with_quotes():
+    page = "<article><p title=Bob's>Hello from the <b title='a > b'>coast</b>.</p><p data-x=\"1\" title = \"<i>\">We'll stay.</p></article>"
+    blocks = html_text.Reader().read(page)
+    assert [b.text for b in blocks] == ["Hello from the coast.", "We'll stay."]
+
+
 def test_quality_on_labelled_documents(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
     rows = perplexity.judge(docs, labels).select("doc.doc_id", "keep").join(labels, "doc_id").where("toxic = 0").groupBy("quality").agg(F.avg(F.col("keep").cast("int")).alias("kept")).collect()
