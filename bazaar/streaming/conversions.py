@@ -4,7 +4,8 @@ Rows arrive in receive-time order, so a received day is complete once a row
 of a later day has arrived.  Each micro-batch applies all the days it
 completes at once, continuing the closed-form replay from the stored clean
 table and fraud store (``continue_loads``), and keeps the rows of the
-still-open day as pending state.  When the feed is
+still-open day as pending state.  Only event days that a batch can change are
+written again.  When the feed is
 exhausted the open day is applied to the returned tables without being
 committed, so a restart that brings more rows of that day still sees it
 whole.
@@ -17,9 +18,10 @@ from pyspark.sql import functions as F
 
 from bazaar.plans.conversions import (CLEAN_DDL, STORE_COLUMNS, STORE_STATE_DDL, activation_events,
                                       continue_loads, fraud_rows)
+from bazaar.session import materialize
 from bazaar.sources.attachments import routed_reports, routed_rows
 from bazaar.sources.tables import table_path
-from bazaar.streaming.state import VersionedTable, file_stream, stream_root
+from bazaar.streaming.state import DayTable, VersionedTable, days_of, file_stream, stream_root
 
 CLEAN_SCHEMA = CLEAN_DDL
 STORE_SCHEMA = STORE_STATE_DDL
@@ -28,11 +30,20 @@ STORE_SCHEMA = STORE_STATE_DDL
 APPLIED_SCHEMA = "day date"
 
 
-def _apply_days(clean: DataFrame, store: DataFrame, prior_day, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Apply every received day of ``rows`` after the state of ``prior_day``."""
-    routes = routed_reports(rows)
+def _apply_days(table: DayTable, store: DataFrame, prior_day, rows: DataFrame,
+                before: int | None = None) -> tuple[set[str], DataFrame, DataFrame]:
+    """Apply every received day of ``rows`` after the state of ``prior_day``.
+
+    Returns the event days that can change, their clean rows, and the fraud store.
+    Those are the days of new activations and of stored rows whose device has a
+    flag; no load reaches the rows of other days, so these aren't read in full.
+    """
+    routes = materialize(routed_reports(rows))
     routed = routed_rows(rows, routes)
-    return continue_loads(activation_events(routed), fraud_rows(routed), routes, clean, store, prior_day)
+    events, fraud = activation_events(routed), fraud_rows(routed)
+    flagged = fraud.select("device_id").unionByName(store.select("device_id")).distinct()
+    days = days_of(events.select("date"), table.read(before).join(flagged, "device_id", "left_semi").select("date"))
+    return days, *continue_loads(events, fraud, routes, table.read(before, days), store, prior_day)
 
 
 def run_clean_conversions(spark: SparkSession, source: str, root: str,
@@ -41,7 +52,7 @@ def run_clean_conversions(spark: SparkSession, source: str, root: str,
     schema = spark.read.parquet(source).schema
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     pending = VersionedTable(spark, f"{root}/pending", ddl)
-    clean_t = VersionedTable(spark, f"{root}/clean", CLEAN_SCHEMA)
+    clean_t = DayTable(spark, f"{root}/clean", CLEAN_SCHEMA, "date")
     store_t = VersionedTable(spark, f"{root}/store", STORE_SCHEMA)
     applied = VersionedTable(spark, f"{root}/applied", APPLIED_SCHEMA)
 
@@ -56,8 +67,8 @@ def run_clean_conversions(spark: SparkSession, source: str, root: str,
         prior = last_applied(batch_id)
         closed = rows.where(F.to_date("received_at") < F.lit(open_day)) if open_day is not None else None
         if closed is not None and not closed.isEmpty():
-            clean, store = _apply_days(clean_t.read(before=batch_id), store_t.read(before=batch_id), prior, closed)
-            clean_t.write(clean, batch_id)
+            days, clean, store = _apply_days(clean_t, store_t.read(before=batch_id), prior, closed, batch_id)
+            clean_t.write(clean, batch_id, days)
             store_t.write(store, batch_id)
             last = closed.select(F.max(F.to_date("received_at"))).first()[0]
             applied.write(spark.createDataFrame([(last,)], APPLIED_SCHEMA), batch_id)
@@ -70,7 +81,8 @@ def run_clean_conversions(spark: SparkSession, source: str, root: str,
     rows = pending.read()
     if rows.isEmpty():
         return clean_t.read(), store_t.read()
-    return _apply_days(clean_t.read(), store_t.read(), last_applied(), rows)
+    days, clean, store = _apply_days(clean_t, store_t.read(), last_applied(), rows)
+    return clean_t.read(without=days).unionByName(clean), store
 
 
 def stream_clean_conversions_job(spark: SparkSession, base: str) -> DataFrame:

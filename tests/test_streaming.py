@@ -19,6 +19,7 @@ from bazaar.sources.attachments import routed_reports, routed_rows
 from bazaar.streaming.conversions import run_clean_conversions
 from bazaar.streaming.orders import run_daily_orders
 from bazaar.streaming.pages import review_windows, run_negative_reviews, run_tiktok_refresh
+from bazaar.streaming.state import DayTable, days_of
 from helpers import rows
 
 
@@ -131,3 +132,20 @@ def test_very_late_order_line_counts_once(spark, tmp_dir):
         if i % 2:  # the stream starts again from its checkpoint
             result = run_daily_orders(spark, folder, os.path.join(tmp_dir, "state"))
     assert rows(result, ["order_date", "lines", "qty"]) == [(late.date(), 1, 5), (newest.date(), 3, 4)]
+
+
+def test_a_version_writes_only_the_given_days(spark, tmp_dir):
+    def made_up(*values):
+        return spark.createDataFrame([(dt.date.fromisoformat(d) if d else None, n) for d, n in values], "day date, n int")
+
+    table = DayTable(spark, f"{tmp_dir}/table", "day date, n int", "day")
+    assert table.read().count() == 0
+    first = made_up(("2026-01-01", 1), ("2026-01-02", 2), ("2026-01-03", 3), (None, 4))
+    table.write(first, 0, days_of(first.select("day")))
+    files = set(table.read(days={"2026-01-01"}).inputFiles())
+    for _ in range(2):  # a repeated batch leaves the same rows
+        table.write(made_up(("2026-01-02", 20), (None, 40)), 1, {"2026-01-02", "2026-01-03", "none"})
+        assert rows(table.read()) == rows(made_up(("2026-01-01", 1), ("2026-01-02", 20), (None, 40)))
+    assert set(table.read(days={"2026-01-01"}).inputFiles()) == files
+    assert rows(table.read(before=1)) == rows(first)
+    assert rows(table.read(without={"none", "2026-01-02"})) == rows(made_up(("2026-01-01", 1)))
