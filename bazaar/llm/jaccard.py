@@ -11,6 +11,7 @@ would cost more than its groups.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,9 +30,11 @@ SPACES = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 #: A row of a subset costs this part of a row of a group, whose list is longer.
 SUBSET_COST = 0.1
 #: Keys that a task holds before it passes them on.
-HELD_KEYS = 2_000_000
+HELD_KEYS = 500_000
 #: Documents of a block; a large cluster is compared block by block.
 BLOCK = 1024
+#: Sketches of a block; they are far smaller than texts.
+SKETCH_BLOCK = 16 * BLOCK
 #: Most documents whose cluster is broadcast to the texts.
 MOST_BROADCAST = 2_000_000
 
@@ -196,7 +199,8 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     pairs = candidates(docs, words, percent)
     pairs = pairs.join(nodes.select(F.col("doc_id").alias("a"), F.col("node").alias("left")), "a")
     pairs = pairs.join(nodes.select(F.col("doc_id").alias("b"), F.col("node").alias("right")), "b")
-    roots = components(link_clusters(docs, components(pairs.select(F.col("left").alias("a"), F.col("right").alias("b"))), words, percent))
+    clusters = components(pairs.select(F.col("left").alias("a"), F.col("right").alias("b")))
+    roots = components(link_clusters(docs, split_clusters(docs, clusters, words, percent), words, percent))
 
     # A class may have the id of a row that repeats with another text, so nodes are ids.
     named = classes.join(roots, "node", "left").select("same", F.coalesce("root", "node").alias("component"))
@@ -205,18 +209,87 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     return out.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), own).alias("component_id"))
 
 
+def sketches(ids: np.ndarray, percent: int) -> Iterator[tuple[int, bytes]]:
+    """Bands of a set's size and, for each, one bit for the parity of every bucket of ids.
+
+    Two sets differ in at least as many shingles as bits.  Sizes of linked sets are
+    within one band or neighbouring ones, so each set also joins the next band.
+    """
+    ratio = 100 / percent * 1.001
+    for band in range(own := int(math.log(len(ids), ratio)), own + 2):
+        bits = 64 * math.ceil(ratio ** (band + 1) / 64)
+        odd = np.bincount((ids % np.uint64(bits)).astype("int64"), minlength=bits) & 1
+        yield band, np.packbits(odd.astype("uint8")).tobytes()
+
+
+def sketch_links(found: list[bytes], size: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
+    """Links that connect all sets whose sketches don't rule out that they are similar."""
+    bits = np.frombuffer(b"".join(found), dtype="uint64").reshape(len(found), -1).T.copy()
+    left = np.ones(len(found), dtype=bool)
+    for start in range(len(found)):
+        front = [start] if left[start] else []
+        left[start] = False
+        while front:
+            at = front.pop()
+            differ = np.bitwise_count(bits ^ bits[:, at, None]).sum(axis=0, dtype="int64")
+            near = np.flatnonzero(left & ((100 + percent) * differ <= (100 - percent) * (size + size[at])))
+            left[near] = False
+            front.extend(near)
+            yield from ((start, i) for i in near)
+
+
+def with_blocks(clusters: DataFrame, most: int) -> DataFrame:
+    """Clusters ``node, root`` with the number of blocks of about ``most`` nodes that each needs."""
+    return clusters.join(clusters.groupBy("root").agg(F.ceil(F.count("*") / most).cast("int").alias("blocks")), "root")
+
+
+def block_pairs(members: DataFrame) -> DataFrame:
+    """The rows once for each pair of blocks, ``low`` and ``high``, that their own block is in."""
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    rows = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return rows.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")).drop("own", "other", "blocks")
+
+
+def split_clusters(docs: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:
+    """Clusters ``node, root`` of which the large ones are split where no link is possible.
+
+    Common phrases chain unrelated texts together, and such a cluster grows with the
+    corpus.  Comparing all of its texts would copy each of them to as many tasks as
+    there are blocks, so small sketches are compared first.
+    """
+    clusters = stored(with_blocks(clusters, BLOCK), "candidate-clusters")
+    small, large = clusters.where("blocks = 1").select("node", "root"), clusters.where("blocks > 1").select("node", "root")
+    if large.isEmpty():
+        return small
+    large = stored(with_blocks(large, SKETCH_BLOCK), "large-clusters")
+    members = docs.join(small_side(large, MOST_BROADCAST), F.col("doc_id") == F.col("node")).select("doc_id", "text", "root", "blocks")
+
+    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        strings = Substrings()
+        for batch in batches:
+            rows = []
+            for doc_id, text, root, blocks in batch.itertuples(index=False):
+                ids = shingles(text.encode("utf-8", "surrogatepass").lower(), strings, words)
+                rows += [(doc_id, root, blocks, len(ids), *found) for found in sketches(ids, percent)]
+            yield pd.DataFrame(rows, columns=["doc_id", "root", "blocks", "size", "band", "sketch"])
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        ids = group["doc_id"].to_numpy()
+        links = [(ids[b], ids[a]) for a, b in sketch_links(list(group["sketch"]), group["size"].to_numpy(), percent)]
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    found = block_pairs(members.mapInPandas(sketch, "doc_id long, root long, blocks int, size long, band int, sketch binary"))
+    return small.unionByName(components(found.groupBy("root", "band", "low", "high").applyInPandas(compare, "a long, b long")))
+
+
 def link_clusters(docs: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:
     """Links ``a, b`` that connect the similar documents of each cluster.
 
     Documents of a cluster are dealt into blocks, and each pair of blocks is
     compared by a task of its own.
     """
-    blocks = clusters.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    clusters = stored(clusters.join(blocks, "root"), "clusters")
-    members = docs.join(small_side(clusters, MOST_BROADCAST), F.col("doc_id") == F.col("node"))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    members = members.select("doc_id", "text", "root", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    members = members.select("doc_id", "text", "root", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    clusters = stored(with_blocks(clusters, BLOCK), "clusters")
+    members = block_pairs(docs.join(small_side(clusters, MOST_BROADCAST), F.col("doc_id") == F.col("node")).select("doc_id", "text", "root", "blocks"))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         strings = Substrings()

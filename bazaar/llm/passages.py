@@ -187,8 +187,11 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     return shared.where("NOT differ").select(columns).unionByName(copied).unionByName(refine(copy_blocks(docs, wanted)))
 
 
-def cut(data: pd.Series, runs: pd.Series) -> pd.DataFrame:
-    """The bytes that no window of the runs covers, and the number of runs taken out."""
+def cut(data: pd.Series, runs: pd.Series, whole: bool = False) -> pd.DataFrame:
+    """The bytes that no window of the runs covers, and the number of runs taken out.
+
+    ``whole`` drops what is left of characters that were cut apart.
+    """
     kept, spans = [], []
     for text, found in zip(data, runs):
         if found is None or not len(found):
@@ -202,29 +205,28 @@ def cut(data: pd.Series, runs: pd.Series) -> pd.DataFrame:
         gone = edges.cumsum()[:-1] > 0
         kept.append(np.frombuffer(text, dtype="uint8")[~gone].tobytes())
         spans.append(int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()))
+    if whole:
+        kept = [bytes(x).decode("utf-8", "ignore").encode() for x in kept]
     return pd.DataFrame({"kept": kept, "spans": spans})
 
 
-def whole_characters(data: str) -> Column:
-    """Bytes as text, without what is left of characters that were cut apart."""
-    def decode(batch: pd.Series) -> pd.Series:
-        return batch.map(lambda x: bytes(x).decode("utf-8", "ignore"))
-
-    return F.pandas_udf(decode, "string")(data)
+def cut_whole(data: pd.Series, runs: pd.Series) -> pd.DataFrame:
+    return cut(data, runs, whole=True)
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
+def without_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
     """``doc`` (each row as it was), ``data``, ``kept`` and ``spans``.
 
     ``data`` has the text's bytes, ``kept`` those that no repeated window covers and
     ``spans`` the number of runs taken out.  Texts shorter than a window and null or
-    empty ones stay as they are; all copies lose what is as long as a window.
+    empty ones stay as they are; all copies lose what is as long as a window.  With
+    ``whole_characters`` what is left of characters that were cut apart goes too.
     """
     packed = F.shiftleft(F.col("first").cast("long"), RUN_BITS) + F.col("windows")
     runs = repeated_runs(as_bytes(docs)).groupBy("doc_id", "mark").agg(F.collect_list(packed).alias("runs"))
     runs = small_side(stored(runs, "runs"), MOST_BROADCAST, "runs")
     rows = docs.select(F.struct("*").alias("doc")).select("doc", *(c.alias(n) for n, c in byte_columns("doc.doc_id", "doc.text").items()))
-    return rows.join(runs, ["doc_id", "mark"], "left").select("doc", "data", F.pandas_udf(cut, CUT)("data", "runs").alias("cut")).select("doc", "data", "cut.*")
+    return rows.join(runs, ["doc_id", "mark"], "left").select("doc", "data", F.pandas_udf(cut_whole if whole_characters else cut, CUT)("data", "runs").alias("cut")).select("doc", "data", "cut.*")
 
 
 def repeated_passages_job(spark: SparkSession, base: str) -> DataFrame:

@@ -35,7 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that stand more than once; ``n_chars`` follows."""
-    rows = passages.without_repeats(docs).select("doc.*", passages.whole_characters("kept").alias("_kept"))
+    rows = passages.without_repeats(docs, whole_characters=True).select("doc.*", F.col("kept").cast("string").alias("_kept"))
     left = {"text": F.col("_kept"), "n_chars": F.length("_kept").cast("long")}
     return rows.select(*(left[c].alias(c) if c in left else c for c in docs.columns))
 

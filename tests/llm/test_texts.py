@@ -75,6 +75,31 @@ def test_similar_documents(documents, limits, monkeypatch):
     assert found == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_unrelated_texts_of_a_cluster_are_split(spark, documents, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK", 10)
+    monkeypatch.setattr(jaccard, "SKETCH_BLOCK", 20)
+    pick = random.Random(5)
+    texts = [" ".join(str(pick.random()) for _ in range(pick.randint(20, 200))) for _ in range(40)]
+    texts += [f"{text} more" for text in texts[:3]]
+    clusters = spark.createDataFrame([(i, 0) for i in range(len(texts))] + [(100, 100), (101, 100)], "node long, root long")
+    found = jaccard.split_clusters(documents(texts), clusters, 3, 80)
+    assert result(found, "node", "root") == {**{i % 40: (i % 40,) for i in range(40, 43)}, **{i: (i % 40,) for i in range(40, 43)}, 100: (100,), 101: (100,)}
+
+
+@pytest.mark.parametrize("percent", [90, 80])
+def test_sketches_keep_linked_sets(percent):
+    numbers = np.random.default_rng(6)
+    for size in [*range(1, 40), 200, 500, 900] * 10:
+        left = np.unique(numbers.integers(0, 2 ** 63, size).astype("uint64"))
+        right = np.union1d(left[numbers.integers(0, size // 5 + 1):], numbers.integers(0, 2 ** 63, numbers.integers(0, size // 5 + 1)).astype("uint64"))
+        common = len(np.intersect1d(left, right))
+        if len(right) and 100 * common >= percent * (len(left) + len(right) - common):
+            one, other = (dict(jaccard.sketches(ids, percent)) for ids in (left, right))
+            shared = one.keys() & other.keys()
+            assert shared
+            assert all(list(jaccard.sketch_links([one[b], other[b]], np.array([len(left), len(right)]), percent)) for b in shared)
+
+
 @pytest.mark.parametrize("percent", [90, 80])
 def test_keys_of_linked_sets_meet(percent):
     numbers, linked, part = np.random.default_rng(4), 0, 100 // (100 - percent)
