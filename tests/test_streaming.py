@@ -55,9 +55,9 @@ def test_daily_orders_stream(spark, data_dir, tmp_dir):
     paths = land(table, "line_id", 4, f"{tmp_dir}/all")
     feed = f"{tmp_dir}/feed"
     staged(feed, paths, 2)
-    run_daily_orders(spark, feed, f"{tmp_dir}/state")
+    run_daily_orders(spark, feed, f"{tmp_dir}/state", max_files=1)
     staged(feed, paths, 4)
-    got = run_daily_orders(spark, feed, f"{tmp_dir}/state")
+    got = run_daily_orders(spark, feed, f"{tmp_dir}/state", max_files=1)
     lines = spark.read.parquet(table).where(F.col("operation") == "Заказ").dropDuplicates(["line_id"])
     want = lines.groupBy("marketplace", F.to_date("order_ts").alias("order_date")).agg(
         F.count(F.lit(1)).alias("lines"), F.sum(F.coalesce("qty", F.lit(0))).alias("qty"))
@@ -69,9 +69,9 @@ def test_tiktok_refresh_stream(spark, data_dir, tmp_dir):
     paths = land(table, "fetched_at", 5, f"{tmp_dir}/all")
     feed = f"{tmp_dir}/feed"
     staged(feed, paths, 3)
-    run_tiktok_refresh(spark, feed, f"{tmp_dir}/state")
+    run_tiktok_refresh(spark, feed, f"{tmp_dir}/state", max_files=1)
     staged(feed, paths, 5)
-    got = run_tiktok_refresh(spark, feed, f"{tmp_dir}/state")
+    got = run_tiktok_refresh(spark, feed, f"{tmp_dir}/state", max_files=1)
     pages = spark.read.parquet(table)
     want = ads.tiktok_spend(ap.tiktok_report_records(pages, keep_position=True), ap.tiktok_campaign_names(pages))
     assert rows(got) == rows(want)
@@ -92,7 +92,7 @@ def test_accounts_of_a_day_may_land_in_any_order(spark, tmp_dir):
     paths = land(glob.glob(f"{tmp_dir}/table/*.parquet")[0], "fetched_at", 5, f"{tmp_dir}/all")
     for upto in (1, 3, 5):
         staged(f"{tmp_dir}/feed", paths, upto)
-        got = run_tiktok_refresh(spark, f"{tmp_dir}/feed", f"{tmp_dir}/state")
+        got = run_tiktok_refresh(spark, f"{tmp_dir}/feed", f"{tmp_dir}/state", max_files=1)
         seen = whole.where(F.col("page_id") <= upto)
         want = ads.tiktok_spend(ap.tiktok_report_records(seen, keep_position=True), ap.tiktok_campaign_names(seen))
         assert rows(got) == rows(want)
@@ -101,7 +101,7 @@ def test_accounts_of_a_day_may_land_in_any_order(spark, tmp_dir):
 def test_negative_reviews_stream(spark, data_dir, tmp_dir):
     table = f"{data_dir}/sf0.01/api_pages.parquet"
     paths = land(table, "fetched_at", 4, f"{tmp_dir}/all")
-    got = run_negative_reviews(spark, f"{tmp_dir}/all", f"{tmp_dir}/state")
+    got = run_negative_reviews(spark, f"{tmp_dir}/all", f"{tmp_dir}/state", max_files=1)
     want = review_windows(ap.wb_review_records(spark.read.parquet(table)))
     assert rows(got) == rows(want)
 
@@ -111,9 +111,9 @@ def test_clean_conversions_stream(spark, data_dir, tmp_dir):
     paths = land(table, "received_at", 6, f"{tmp_dir}/all")
     feed = f"{tmp_dir}/feed"
     staged(feed, paths, 4)
-    run_clean_conversions(spark, feed, f"{tmp_dir}/state")
+    run_clean_conversions(spark, feed, f"{tmp_dir}/state", max_files=1)
     staged(feed, paths, 6)
-    clean, store = run_clean_conversions(spark, feed, f"{tmp_dir}/state")
+    clean, store = run_clean_conversions(spark, feed, f"{tmp_dir}/state", max_files=1)
     df = spark.read.parquet(table)
     routes = routed_reports(df)
     routed = routed_rows(df, routes)
@@ -130,10 +130,17 @@ def test_very_late_order_line_counts_once(spark, tmp_dir):
         lines = [(line, ORDER, at, "WB", qty) for line, at, qty in batch]
         spark.createDataFrame(lines, "line_id long, operation string, order_ts timestamp_ntz, marketplace string, qty long").coalesce(1).write.mode("append").parquet(folder)
         if i % 2:  # the stream starts again from its checkpoint
-            result = run_daily_orders(spark, folder, os.path.join(tmp_dir, "state"))
+            result = run_daily_orders(spark, folder, os.path.join(tmp_dir, "state"), max_files=1)
     assert rows(result, ["order_date", "lines", "qty"]) == [(late.date(), 1, 5), (newest.date(), 3, 4)]
 
 
+def test_landed_files_share_a_micro_batch(spark, data_dir, tmp_dir):
+    land(f"{data_dir}/sf0.001/order_lines.parquet", "line_id", 6, f"{tmp_dir}/all")
+    whole = run_daily_orders(spark, f"{tmp_dir}/all", f"{tmp_dir}/state")
+    assert len(glob.glob(f"{tmp_dir}/state/checkpoint/commits/[0-9]*")) == 1
+    assert rows(whole) == rows(run_daily_orders(spark, f"{tmp_dir}/all", f"{tmp_dir}/other", max_files=1))
+
+
 def test_a_version_writes_only_the_given_days(spark, tmp_dir):
     def made_up(*values):
         return spark.createDataFrame([(dt.date.fromisoformat(d) if d else None, n) for d, n in values], "day date, n int")
