@@ -47,7 +47,7 @@ def _apply_days(table: DayTable, store: DataFrame, prior_day, rows: DataFrame,
 
 
 def run_clean_conversions(spark: SparkSession, source: str, root: str,
-                          max_files: int = 1) -> tuple[DataFrame, DataFrame]:
+                          max_files: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Run the stream over everything available; return (clean table, store)."""
     schema = spark.read.parquet(source).schema
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
