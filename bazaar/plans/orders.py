@@ -9,6 +9,7 @@ possible.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -97,6 +98,10 @@ def marketplace_sku(wb_sku: Column | str = "wb_sku", ozon_sku: Column | str = "o
     return F.when(mp == WB, parse_sku(wb)).when(mp == OZON, parse_sku(oz))
 
 
+#: Most lines, on average, of which a task looks for copies.
+LINES_PER_TASK = 500_000
+
+
 def one_per_line(lines: DataFrame) -> DataFrame:
     """Rows sharing a line_id are copies of one line; keep one.
 
@@ -107,8 +112,15 @@ def one_per_line(lines: DataFrame) -> DataFrame:
     hash-partitioned by line_id once and de-duplicated inside each
     partition, which satisfies the aggregate without a second exchange.
     Callers project to the columns they need first.
+
+    A task holds the lines of its partition in memory, so the number of
+    partitions follows the number of lines once the default one leaves too many
+    in each.
     """
-    return lines.repartition("line_id").distinct()
+    parts = math.ceil(lines.count() / LINES_PER_TASK)
+    if parts <= lines.sparkSession.sparkContext.defaultParallelism:
+        return lines.repartition("line_id").distinct()
+    return lines.repartition(parts, "line_id").distinct()
 
 
 def checked_lines(order_lines: DataFrame) -> DataFrame:

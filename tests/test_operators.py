@@ -1,10 +1,13 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from bazaar.operators.aggregates import condition_matrix
 from bazaar.operators.dedup import first_per_key, last_per_key, nulls_last_key
 from bazaar.operators.joins import attach_account, join_on_numeric, merge_preferring, restrict_to
 from bazaar.operators.projections import conform_to, ensure_columns, merge_synonyms, require_columns
 from bazaar.operators.windows import batch_keys, group_total, join_strings, trend
+from bazaar.plans import orders
 from helpers import rows
 
 
@@ -87,3 +90,11 @@ def test_number_within_spans_buckets(spark):
     out = rows(number_within(df, "g", "k", bucket_width=1_000_000))
     want = [("E", 3, 1), ("E", 5, 2), ("E", 1_000_007, 3), ("E", 2_500_000, 4), (None, 4, 1), (None, 9, 2)]
     assert out == sorted(want, key=repr)
+
+
+def test_partitions_follow_the_number_of_lines(spark, monkeypatch):
+    monkeypatch.setattr(orders, "LINES_PER_TASK", 100)
+    lines = spark.range(4000).select(F.explode(F.array("id", "id")).alias("line_id"))
+    sizes = [row["count"] for row in orders.one_per_line(lines).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000
+    assert max(sizes) < 200
