@@ -187,11 +187,8 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     return shared.where("NOT differ").select(columns).unionByName(copied).unionByName(refine(copy_blocks(docs, wanted)))
 
 
-def cut(data: pd.Series, runs: pd.Series, whole: bool = False) -> pd.DataFrame:
-    """The bytes that no window of the runs covers, and the number of runs taken out.
-
-    ``whole`` drops what is left of characters that were cut apart.
-    """
+def cut(data: pd.Series, runs: pd.Series) -> pd.DataFrame:
+    """The bytes that no window of the runs covers, and the number of runs taken out."""
     kept, spans = [], []
     for text, found in zip(data, runs):
         if found is None or not len(found):
@@ -205,13 +202,13 @@ def cut(data: pd.Series, runs: pd.Series, whole: bool = False) -> pd.DataFrame:
         gone = edges.cumsum()[:-1] > 0
         kept.append(np.frombuffer(text, dtype="uint8")[~gone].tobytes())
         spans.append(int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()))
-    if whole:
-        kept = [bytes(x).decode("utf-8", "ignore").encode() for x in kept]
     return pd.DataFrame({"kept": kept, "spans": spans})
 
 
 def cut_whole(data: pd.Series, runs: pd.Series) -> pd.DataFrame:
-    return cut(data, runs, whole=True)
+    """The same without what is left of characters that were cut apart."""
+    out = cut(data, runs)
+    return out.assign(kept=[bytes(x).decode("utf-8", "ignore").encode() for x in out["kept"]])
 
 
 def without_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
