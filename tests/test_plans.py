@@ -3,6 +3,7 @@ scans prune columns and receive the filters."""
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -55,3 +56,18 @@ def test_low_stock_scans_are_pruned_and_filtered(spark, data_dir):
     schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema:")]
     assert "ReadSchema: struct<order_ts:timestamp_ntz>" in schemas
     assert not any("brand" in s or "warehouse" in s for s in schemas if "line_id" in s)
+
+
+# Jobs that look for copies of order lines.
+LINE_COPIES = {
+    "margin_share_drift": pricing.margin_share_drift_job,
+}
+
+
+@pytest.mark.parametrize("name", sorted(LINE_COPIES))
+def test_tasks_that_look_for_copies_stay_small(spark, data_dir, monkeypatch, name):
+    monkeypatch.setattr(orders, "LINES_PER_TASK", 5)
+    plan = plan_text(LINE_COPIES[name](spark, f"{data_dir}/sf0.001"))
+    by_line = re.findall(r"hashpartitioning\(line_id#\w+.*?, (\d+)\), (\w+)", plan)
+    assert by_line
+    assert all(how == "REPARTITION_BY_NUM" and int(parts) > spark.sparkContext.defaultParallelism for parts, how in by_line)
